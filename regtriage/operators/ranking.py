@@ -98,3 +98,25 @@ def rank_by_key(df: DataFrame, group_cols: list[str], key: str, name: str = "ran
     cond = [pos[c].eqNullSafe(starts[f"_rk_g_{c}"]) for c in group_cols]
     out = pos.join(starts, cond).withColumn(name, F.col("_rk_pos") - F.col("_rk_start"))
     return out.drop("_rk_pos", "_rk_start", "_rk_bucket", *[f"_rk_g_{c}" for c in group_cols])
+
+
+def cumulative_sums(df: DataFrame, order_cols: list, bucket_cols: list[str], value_cols: list[str],
+                    group_cols: list[str] | None = None, prefix: str = "cum_") -> DataFrame:
+    """Add ``<prefix><v>``: running sums of ``value_cols`` in the order of ``order_cols``, per group.
+
+    Inclusive of the current row.  Two levels as ``global_position``: bucket
+    totals (one row per group and bucket, broadcast) plus a window inside
+    each bucket.
+    """
+    group_cols = list(group_cols or [])
+    keys = [*group_cols, *bucket_cols]
+    totals = df.groupBy(*keys).agg(*[F.sum(v).alias(f"_cs_t_{v}") for v in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(k).alias(f"_cs_k_{k}") for k in keys], *[
+        F.coalesce(F.sum(f"_cs_t_{v}").over(before), F.lit(0)).alias(f"_cs_o_{v}") for v in value_cols])
+    cond = [df[k].eqNullSafe(offsets[f"_cs_k_{k}"]) for k in keys]
+    # One row per group and bucket: bounded by the bucket count times the groups.
+    joined = df.join(F.broadcast(offsets), cond)
+    inside = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    out = joined.withColumns({f"{prefix}{v}": F.col(f"_cs_o_{v}") + F.sum(v).over(inside) for v in value_cols})
+    return out.drop(*[f"_cs_k_{k}" for k in keys], *[f"_cs_o_{v}" for v in value_cols])
