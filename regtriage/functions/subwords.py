@@ -1,0 +1,43 @@
+"""Subword encoding of texts for a transformer relevance model.
+
+The tokenizer (a ``tokenizers`` JSON file) is loaded once per Python worker
+and applied to Arrow batches; truncation happens in the tokenizer and the
+padding to a fixed length in Spark, so results do not depend on batching.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MAX_TOKENS = 256
+
+
+def subword_ids(text: Column | str, tokenizer_file: str, max_len: int = MAX_TOKENS) -> Column:
+    """Token ids of each text (special tokens added), cut at ``max_len``; null text counts as ''."""
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from tokenizers import Tokenizer
+        tok = Tokenizer.from_file(tokenizer_file)
+        tok.no_padding()
+        tok.enable_truncation(max_len)
+        for s in batches:
+            enc = tok.encode_batch([t if isinstance(t, str) else "" for t in s])
+            yield pd.Series([e.ids for e in enc])
+
+    c = F.col(text) if isinstance(text, str) else text
+    return encode(c)
+
+
+def pad_to(ids: Column | str, max_len: int = MAX_TOKENS, pad_id: int = 0) -> list[Column]:
+    """``input_ids`` padded with ``pad_id`` to ``max_len`` and the matching ``attention_mask``."""
+    c = F.col(ids) if isinstance(ids, str) else ids
+    missing = F.greatest(F.lit(max_len) - F.size(c), F.lit(0))
+    padded = F.concat(c, F.array_repeat(F.lit(pad_id), missing))
+    mask = F.concat(F.array_repeat(F.lit(1), F.size(c)), F.array_repeat(F.lit(0), missing))
+    return [padded.alias("input_ids"), mask.alias("attention_mask")]

@@ -13,8 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("regtriage")
 
@@ -41,14 +40,14 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 
 def write_and_reload(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` (counting its rows on the way) and return the stored table.
+    """Write ``df``, log its row count and return the stored table.
 
-    The row count is taken with an ``Observation`` during the write, so
-    reporting it costs no second pass.
+    The count of a stored Parquet table comes from file footers, so
+    reporting it costs no second pass over the data.
     """
     spark = df.sparkSession
     path = path or new_output_path(spark, name)
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists").format(fmt).save(path)
-    log.info("table %s: %d rows written to %s", name, obs.get["n_rows"], path)
-    return spark.read.format(fmt).load(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
+    stored = spark.read.format(fmt).load(path)
+    log.info("table %s: %d rows written to %s", name, stored.count(), path)
+    return stored
