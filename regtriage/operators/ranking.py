@@ -40,6 +40,16 @@ def key_bucket(key: Column | str, num_buckets: int) -> Column:
     return F.shiftrightunsigned(key, _KEY_BITS - bits)
 
 
+def unique_key_bucket(key: Column | str, width: int = 4096) -> Column:
+    """Bucket of a unique integer key by fixed-width ranges (order-preserving).
+
+    Because the key is unique, no bucket holds more than ``width`` rows, so a
+    bucket is never hot; needs no pass over the data to set up.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    return F.floor(key / F.lit(width)).cast("long")
+
+
 def with_quantile_bucket(df: DataFrame, col: str, name: str, num_buckets: int | None = None) -> DataFrame:
     """Add ``name``: the bucket of numeric ``col`` between approximate quantiles.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regtriage.functions import text as tx
 from regtriage.operators.dedupe import keep_top_per_key, value_sets
-from regtriage.operators.ranking import global_position, with_quantile_bucket
+from regtriage.operators.ranking import global_position, unique_key_bucket
 from regtriage.sources.store import write_and_reload
 from regtriage.sources.tables import read_table
 
@@ -70,8 +70,10 @@ def unify_assessments(a: DataFrame, b: DataFrame, keep_raw: bool = False) -> Dat
     a2 = a2.select(F.lit("a").alias("source"), *_BODY)
     b2 = align_review_b(b).select(F.lit("b").alias("source"), *_BODY)
     u = a2.unionByName(b2)
-    u = with_quantile_bucket(u, "sheet_row", "_row_bucket")
-    u = global_position(u, ["source", "sheet_row"], ["source", "_row_bucket"], name="row_id")
+    # sheet_row is unique within a workbook, so fixed-width ranges of it are
+    # buckets of bounded size.
+    u = u.withColumn("_row_bucket", unique_key_bucket("sheet_row"))
+    u = global_position(u, ["source", "sheet_row"], ["source", "_row_bucket"], name="row_id").drop("_row_bucket")
     extra = []
     if keep_raw:
         u = u.withColumns({"raw_relevance": F.col("relevance"), "raw_area": F.col("area")})
