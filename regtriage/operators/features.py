@@ -133,9 +133,11 @@ def fit_tfidf(df: DataFrame, id_col: str, terms_col: str, max_features: int | No
     model, as in any MLlib vectoriser, and their size is the vocabulary size.
     """
     n_docs = df.count()
-    tf = term_counts(df, id_col, terms_col)
-    vocab = fit_vocabulary(tf, id_col, max_features)
-    rows = vocab.select("term", smoothed_idf(F.col("doc_count"), n_docs).alias("idf")).orderBy("term").collect()
+    stats = term_stats(term_counts(df, id_col, terms_col), id_col)
+    if max_features is not None:
+        stats = stats.orderBy(F.col("total_count").desc(), F.col("term").asc()).limit(max_features)
+    rows = stats.select("term", smoothed_idf(F.col("doc_count"), n_docs).alias("idf")).collect()
+    rows.sort(key=lambda r: r.term)
     return TfidfModel([r.term for r in rows], [float(r.idf) for r in rows], n_docs, sublinear, bigrams)
 
 

@@ -66,7 +66,8 @@ def boosted_trees(rounds: int = 300, rate: float = 0.1, depth: int = 6, multicla
     gbt = GBTClassifier(featuresCol=features, labelCol=label, maxIter=rounds, stepSize=rate, maxDepth=depth,
                         seed=SEED)
     if multiclass:
-        return OneVsRest(classifier=gbt, featuresCol=features, labelCol=label)
+        # The per-class models are independent: fit them concurrently.
+        return OneVsRest(classifier=gbt, featuresCol=features, labelCol=label, parallelism=4)
     return gbt
 
 
@@ -89,3 +90,18 @@ def predicted_score(df: DataFrame) -> Column:
     if "probability" in df.columns:
         return F.array_max(vector_to_array("probability"))
     return F.array_max(vector_to_array("rawPrediction"))
+
+
+def fit_all(estimators: dict, data: DataFrame, max_workers: int = 4) -> dict:
+    """Fit independent estimators concurrently, each on ``data`` or on its own table.
+
+    ``estimators`` maps a name to an estimator or to ``(estimator, table)``.
+    Each fit is a sequence of Spark jobs; running several at once keeps the
+    cluster busy while one model waits on its driver-side optimiser step.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    jobs = {name: (e if isinstance(e, tuple) else (e, data)) for name, e in estimators.items()}
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(jobs)))) as pool:
+        futures = {name: pool.submit(est.fit, table) for name, (est, table) in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -3,7 +3,8 @@
 ``row_number()`` over a window with no (or a low-cardinality) partition key
 runs in a single task.  These helpers number rows in two levels instead:
 cut the sort order into buckets with a deterministic, order-preserving bucket
-key, count each bucket, take running totals of the (small) bucket table, and
+key, count each bucket, take running totals of the (small) bucket table, join
+them back (adaptive execution broadcasts the totals when they are small) and
 number rows inside each bucket with a window partitioned by the bucket.  A hot
 group is thereby spread over many buckets and tasks.
 
@@ -78,9 +79,10 @@ def global_position(df: DataFrame, order_cols: list, bucket_cols: list[str], nam
     before = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*[F.col(c).alias(f"_gp_b_{c}") for c in bucket_cols],
                             F.coalesce(F.sum("_gp_n").over(before), F.lit(0)).alias("_gp_off"))
-    # One row per bucket: a table bounded by the bucket count, safe to broadcast.
+    # One row per bucket.  Adaptive execution broadcasts it when it is small;
+    # otherwise the join shuffles by bucket, which the window below reuses.
     cond = [df[c].eqNullSafe(offsets[f"_gp_b_{c}"]) for c in bucket_cols]
-    joined = df.join(F.broadcast(offsets), cond)
+    joined = df.join(offsets, cond)
     inside = Window.partitionBy(*bucket_cols).orderBy(*order_cols)
     return joined.withColumn(name, (F.col("_gp_off") + F.row_number().over(inside) - 1).cast("long")).drop(
         "_gp_off", *[f"_gp_b_{c}" for c in bucket_cols])
@@ -115,8 +117,7 @@ def cumulative_sums(df: DataFrame, order_cols: list, bucket_cols: list[str], val
     """Add ``<prefix><v>``: running sums of ``value_cols`` in the order of ``order_cols``, per group.
 
     Inclusive of the current row.  Two levels as ``global_position``: bucket
-    totals (one row per group and bucket, broadcast) plus a window inside
-    each bucket.
+    totals (one row per group and bucket) plus a window inside each bucket.
     """
     group_cols = list(group_cols or [])
     keys = [*group_cols, *bucket_cols]
@@ -125,8 +126,8 @@ def cumulative_sums(df: DataFrame, order_cols: list, bucket_cols: list[str], val
     offsets = totals.select(*[F.col(k).alias(f"_cs_k_{k}") for k in keys], *[
         F.coalesce(F.sum(f"_cs_t_{v}").over(before), F.lit(0)).alias(f"_cs_o_{v}") for v in value_cols])
     cond = [df[k].eqNullSafe(offsets[f"_cs_k_{k}"]) for k in keys]
-    # One row per group and bucket: bounded by the bucket count times the groups.
-    joined = df.join(F.broadcast(offsets), cond)
+    # One row per group and bucket; adaptive execution picks the join.
+    joined = df.join(offsets, cond)
     inside = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.withColumns({f"{prefix}{v}": F.col(f"_cs_o_{v}") + F.sum(v).over(inside) for v in value_cols})
     return out.drop(*[f"_cs_k_{k}" for k in keys], *[f"_cs_o_{v}" for v in value_cols])

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from regtriage.functions.tokens import tokenize, with_bigrams
 from regtriage.operators import features as fx
 from regtriage.plans.assessments import SUBJECT_TABLE_CTE, subjects_of
-from regtriage.sources.store import write_and_reload
+from regtriage.sources.store import stored_once
 
 
 def stored_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject table written once to the shared folder and read back.
 
     Jobs that scan the subject table several times (counts, ranks, joins)
-    start from the stored copy instead of recomputing it from the workbooks.
+    start from the stored copy instead of recomputing it from the workbooks;
+    the copy is written once per session and data folder.
     """
-    return write_and_reload(subjects_of(spark, data_dir), "subjects")
+    return stored_once(spark, "subjects", data_dir, lambda: subjects_of(spark, data_dir))
 
 
 def subject_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from regtriage.operators.features import CAPPED_VOCABULARY, TfidfModel, fit_tfid
 from regtriage.plans.features import stored_subjects
 from regtriage.plans.fulltext import fulltexts_of
 from regtriage.plans.splits import applicability_split, class_sizes, relevance_rows, relevance_split
-from regtriage.sources.store import write_and_reload
+from regtriage.sources.store import stored_once
 
 log = logging.getLogger("regtriage")
 SEED = sm.DEFAULT_SEED
@@ -51,9 +51,9 @@ def sorted_labels(df: DataFrame, label: str = "label") -> list:
 
 
 def featurize(train: DataFrame, test: DataFrame, max_features: int | None = None, sublinear: bool = False,
-              bigrams: bool = False) -> tuple[TfidfModel, DataFrame, DataFrame]:
+              bigrams: bool = False, id_col: str = "row_id") -> tuple[TfidfModel, DataFrame, DataFrame]:
     """Fit TF-IDF on the training rows and vectorise both sides (kept in memory for several fits)."""
-    model = fit_tfidf(train, "row_id", "terms", max_features, sublinear, bigrams)
+    model = fit_tfidf(train, id_col, "terms", max_features, sublinear, bigrams)
     return model, model.to_vectors(train, "terms").persist(), model.to_vectors(test, "terms").persist()
 
 
@@ -274,9 +274,14 @@ def relevance_mlp_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # Full-text experiments and model comparisons.
 
 
+def stored_fulltexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-text table, stored once per session and data folder."""
+    return stored_once(spark, "fulltexts", data_dir, lambda: fulltexts_of(spark, data_dir))
+
+
 def fulltext_applicability_data(spark: SparkSession, data_dir: str, bigrams: bool = False):
-    full = write_and_reload(fulltexts_of(spark, data_dir), "fulltexts")
-    rows = full.withColumn("row_id", F.xxhash64("link")).withColumn("label", F.col("applicable").cast("int"))
+    full = stored_fulltexts(spark, data_dir)
+    rows = full.withColumn("label", F.col("applicable").cast("int"))
     rows = sm.stratified_split(rows, "label", "link", Decimal("0.3"), SEED)
     rows = with_terms(encode(rows, [0, 1]), "text", bigrams)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
@@ -298,18 +303,16 @@ def fulltext_applicability_experiment(spark: SparkSession, data_dir: str,
                                       models=("logistic", "mlp", "forest")) -> DataFrame:
     """Per model: class reports at the tuned and at the default 0.5 cut-off, plain TF-IDF on full text."""
     train, test = fulltext_applicability_data(spark, data_dir)
-    tf_model, train_v, test_v = featurize(train, test)
+    tf_model, train_v, test_v = featurize(train, test, id_col="link")
     n_train = train_v.count()
+    w = sm.balanced_weights(class_sizes(train_v), "label").select("label", F.col("weight").alias("w"))
+    weighted = train_v.join(F.broadcast(w), "label").persist()
+    estimators = {name: ((md.forest(200, "w"), weighted) if name == "forest" else
+                         _binary_model(name, len(tf_model.vocabulary), n_train)) for name in models}
+    plain = md.fit_all(estimators, train_v)
     out = None
     for name in models:
-        fit_on = train_v
-        if name == "forest":
-            w = sm.balanced_weights(class_sizes(train_v), "label").select("label", F.col("weight").alias("w"))
-            fit_on = train_v.join(F.broadcast(w), "label")
-            est = md.forest(200, "w")
-        else:
-            est = _binary_model(name, len(tf_model.vocabulary), n_train)
-        scored = binary_scores(est.fit(fit_on), test_v).select("label", "score").persist()
+        scored = binary_scores(plain[name], test_v).select("label", "score").persist()
         tuned = float(M.best_f1_threshold(M.pr_curve(scored, "label", "score")).first()["threshold"])
         rep = threshold_report(scored, {"tuned": tuned, "default": 0.5}).withColumn("model", F.lit(name))
         out = rep if out is None else out.unionByName(rep)
@@ -333,12 +336,12 @@ BINARY_MODELS = ("logistic", "mlp", "forest", "boosted_trees")
 def compare_applicability_models(spark: SparkSession, data_dir: str, models=BINARY_MODELS) -> DataFrame:
     """Four binary models on one split and one capped sublinear feature matrix, ranked by tuned F1."""
     train, test = fulltext_applicability_data(spark, data_dir)
-    tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True)
+    tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True, id_col="link")
     n_train = train_v.count()
+    fitted = md.fit_all({name: _binary_model(name, len(tf_model.vocabulary), n_train) for name in models}, train_v)
     scored = None
     for order, name in enumerate(models):
-        est = _binary_model(name, len(tf_model.vocabulary), n_train)
-        s = binary_scores(est.fit(train_v), test_v).select(
+        s = binary_scores(fitted[name], test_v).select(
             F.lit(name).alias("model"), F.lit(order).alias("model_order"), "label", "score")
         scored = s if scored is None else scored.unionByName(s)
     scored = scored.persist()
@@ -357,26 +360,29 @@ def compare_applicability_models(spark: SparkSession, data_dir: str, models=BINA
 
 def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_MODELS) -> DataFrame:
     """Four multiclass models among applicable full texts, ranked by macro F1."""
-    full = write_and_reload(fulltexts_of(spark, data_dir), "fulltexts")
+    full = stored_fulltexts(spark, data_dir)
     rows = full.where(F.col("applicable") & F.col("relevance").isNotNull()).withColumn(
-        "row_id", F.xxhash64("link")).withColumn("label", F.col("relevance"))
+        "label", F.col("relevance"))
     labels = sorted_labels(rows)
     rows = sm.stratified_split(rows, "label", "link", Decimal("0.3"), SEED)
     rows = with_terms(encode(rows, labels), "text", bigrams=False)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True)
+    tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True, id_col="link")
     n_train, k = train_v.count(), len(labels)
-    preds = None
-    for order, name in enumerate(models):
+    estimators = {}
+    for name in models:
         if name == "logistic":
-            est = md.logistic(n_train, 2000)
+            estimators[name] = md.logistic(n_train, 2000)
         elif name == "mlp":
-            est = md.mlp(len(tf_model.vocabulary), (128, 64), k, 300)
+            estimators[name] = md.mlp(len(tf_model.vocabulary), (128, 64), k, 300)
         elif name == "forest":
-            est = md.forest(300)
+            estimators[name] = md.forest(300)
         else:
-            est = md.boosted_trees(multiclass=True)
-        p = est.fit(train_v).transform(test_v).select(
+            estimators[name] = md.boosted_trees(multiclass=True)
+    fitted = md.fit_all(estimators, train_v)
+    preds = None
+    for order, name in enumerate(models):
+        p = fitted[name].transform(test_v).select(
             F.lit(name).alias("model"), F.lit(order).alias("model_order"), "label",
             decode("prediction", labels).alias("predicted"))
         preds = p if preds is None else preds.unionByName(p)

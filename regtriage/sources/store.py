@@ -51,3 +51,23 @@ def write_and_reload(df: DataFrame, name: str, path: str | None = None, fmt: str
     stored = spark.read.format(fmt).load(path)
     log.info("table %s: %d rows written to %s", name, stored.count(), path)
     return stored
+
+
+# Stored intermediate tables of this session, by (session, name, data folder).
+_STORED: dict[tuple, str] = {}
+
+
+def stored_once(spark: SparkSession, name: str, data_dir: str, build) -> DataFrame:
+    """Write ``build()`` once per session and data folder, and reuse the stored copy.
+
+    Downstream jobs (splits, features, models) scan the subject or full-text
+    table several times; they all read one stored copy instead of each
+    recomputing it from the raw tables.
+    """
+    key = (id(spark), name, data_dir)
+    path = _STORED.get(key)
+    if path is None:
+        path = new_output_path(spark, name)
+        write_and_reload(build(), name, path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
