@@ -50,11 +50,30 @@ def sorted_labels(df: DataFrame, label: str = "label") -> list:
             if r[0] is not None]
 
 
+# Rows of sparse TF-IDF vectors per partition of a cached feature matrix.
+ROWS_PER_PARTITION = 50_000
+
+
+def sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache ``df`` in about ``n_rows / rows_per_partition`` partitions.
+
+    Iterative fits run one Spark job per optimiser step, so a small matrix
+    spread over many partitions pays task overhead on every step, while a
+    large one keeps the parallelism it needs.
+    """
+    target = max(1, -(-n_rows // rows_per_partition))
+    if df.rdd.getNumPartitions() > target:
+        df = df.coalesce(target)
+    return df.persist()
+
+
 def featurize(train: DataFrame, test: DataFrame, max_features: int | None = None, sublinear: bool = False,
               bigrams: bool = False, id_col: str = "row_id") -> tuple[TfidfModel, DataFrame, DataFrame]:
     """Fit TF-IDF on the training rows and vectorise both sides (kept in memory for several fits)."""
     model = fit_tfidf(train, id_col, "terms", max_features, sublinear, bigrams)
-    return model, model.to_vectors(train, "terms").persist(), model.to_vectors(test, "terms").persist()
+    train_v = sized(model.to_vectors(train, "terms"), model.n_docs)
+    test_v = sized(model.to_vectors(test, "terms"), model.n_docs)
+    return model, train_v, test_v
 
 
 def binary_scores(model, test_v: DataFrame) -> DataFrame:
@@ -199,8 +218,9 @@ def relevance_training_data(spark: SparkSession, data_dir: str):
     weights = sm.inverse_frequency_weights(class_sizes(over), "label", labels).select(
         "label", F.col("weight").alias("w"))
     train_rows = over.join(train.drop("label"), "row_id").join(F.broadcast(weights), "label")
-    train_v = tf_model.to_vectors(train_rows, "terms").persist()
-    others = tf_model.to_vectors(rows.where(F.col("split") != "train"), "terms").persist()
+    n_over = over.count()
+    train_v = sized(tf_model.to_vectors(train_rows, "terms"), n_over)
+    others = sized(tf_model.to_vectors(rows.where(F.col("split") != "train"), "terms"), tf_model.n_docs)
     return labels, tf_model, train_v, others, weights
 
 
