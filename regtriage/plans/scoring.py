@@ -18,6 +18,11 @@ from regtriage.sources.tables import read_table
 _TRAINED: dict[tuple[str, str], str] = {}
 
 
+def remember_bundle(kind: str, data_dir: str, path: str) -> None:
+    """Record a bundle trained from ``data_dir`` for later scoring jobs of this process."""
+    _TRAINED[(kind, data_dir)] = path
+
+
 def applicability_bundle(spark: SparkSession, data_dir: str, path: str | None = None) -> ApplicabilityBundle:
     """Load the bundle at ``path``; without one, train it from ``data_dir`` (once per process)."""
     if path is None:
@@ -25,9 +30,7 @@ def applicability_bundle(spark: SparkSession, data_dir: str, path: str | None =
         if key not in _TRAINED:
             from regtriage.sources.store import new_output_path
             from regtriage.plans.training import train_applicability
-            target = new_output_path(spark, "applicability-bundle")
-            train_applicability(spark, data_dir, target)
-            _TRAINED[key] = target
+            train_applicability(spark, data_dir, new_output_path(spark, "applicability-bundle"))
         path = _TRAINED[key]
     return ApplicabilityBundle.load(spark, path)
 
@@ -39,9 +42,7 @@ def relevance_bundle(spark: SparkSession, data_dir: str, path: str | None = None
         if key not in _TRAINED:
             from regtriage.sources.store import new_output_path
             from regtriage.plans.training import train_relevance
-            target = new_output_path(spark, "relevance-bundle")
-            train_relevance(spark, data_dir, target).collect()
-            _TRAINED[key] = target
+            train_relevance(spark, data_dir, new_output_path(spark, "relevance-bundle")).collect()
         path = _TRAINED[key]
     return RelevanceBundle.load(spark, path)
 

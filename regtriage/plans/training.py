@@ -169,6 +169,7 @@ def positive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Fit the subject applicability model, tune its threshold, report, save and verify the bundle."""
     from regtriage.plans.bundles import ApplicabilityBundle
+    from regtriage.plans.scoring import remember_bundle
     train, test = applicability_data(spark, data_dir, bigrams=True)
     tf_model, train_v, test_v = featurize(train, test, bigrams=True)
     n_train, n_test = train_v.count(), test_v.count()
@@ -182,6 +183,7 @@ def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | N
                                               "pred": F.col("pred").cast("string")}), "label", "pred").first()
     bundle = ApplicabilityBundle(tf_model, fitted, threshold)
     path = bundle.save(spark, bundle_path)
+    remember_bundle("applicability", data_dir, path)
     reloaded = ApplicabilityBundle.load(spark, path)
     again = reloaded.score(test.select("row_id", F.col("subject").alias("text")), "text")
     diff = again.join(pred, "row_id").where(F.col("applicable").cast("int") != F.col("pred")).count()
@@ -225,21 +227,33 @@ def relevance_training_data(spark: SparkSession, data_dir: str):
 
 
 def select_on_validation(train_v: DataFrame, valid_v: DataFrame, max_rounds: int = MAX_ROUNDS,
-                         patience: int = PATIENCE):
+                         patience: int = PATIENCE, concurrency: int = 4):
     """Fit with budgets 1, 2, … iterations; stop ``patience`` rounds past the best; keep the best.
 
-    Returns ``(history, best_model)`` with history ``(round, macro_f1)``.
+    Rounds are independent fits, so they run in concurrent batches of
+    ``concurrency``; the stopping rule is applied to the ordered results and
+    rounds past the stop are discarded.  Returns ``(history, best_model)``
+    with history ``(round, macro_f1)``.
     """
-    history, best_model, best_f1, best_round = [], None, None, 0
-    for r in range(1, max_rounds + 1):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def run(r):
         model = md.softmax(r, "w").fit(train_v)
-        pred = model.transform(valid_v)
-        f1 = M.macro_metrics(pred, "label_index", "prediction").first()["macro_f1"]
-        history.append((r, float(f1)))
-        if best_f1 is None or f1 > best_f1:
-            best_f1, best_round, best_model = f1, r, model
-        elif r - best_round >= patience:
-            break
+        f1 = M.macro_metrics(model.transform(valid_v), "label_index", "prediction").first()["macro_f1"]
+        return r, float(f1), model
+
+    history, best_model, best_f1, best_round = [], None, None, 0
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        r = 1
+        while r <= max_rounds:
+            batch = list(pool.map(run, range(r, min(r + concurrency, max_rounds + 1))))
+            for rnd, f1, model in batch:
+                history.append((rnd, f1))
+                if best_f1 is None or f1 > best_f1:
+                    best_f1, best_round, best_model = f1, rnd, model
+                elif rnd - best_round >= patience:
+                    return history, best_model
+            r += concurrency
     return history, best_model
 
 
@@ -267,6 +281,7 @@ def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None
     from pyspark.ml.functions import vector_to_array
 
     from regtriage.plans.bundles import RelevanceBundle
+    from regtriage.plans.scoring import remember_bundle
     labels, tf_model, train_v, others, weights = relevance_training_data(spark, data_dir)
     _, model = select_on_validation(train_v, others.where(F.col("split") == "validation"))
     test = model.transform(others.where(F.col("split") == "test"))
@@ -274,6 +289,7 @@ def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None
     cm = M.confusion_matrix(test, "label", "predicted", labels).collect()
     log.info("relevance confusion matrix: %s", [tuple(r) for r in cm])
     path = RelevanceBundle(tf_model, model, labels).save(spark, bundle_path)
+    remember_bundle("relevance", data_dir, path)
     log.info("relevance bundle saved to %s", path)
     rep = M.classification_report(test, "label", "predicted").where(F.col("label") != "accuracy")
     loss = M.weighted_log_loss(test.withColumn("logits", vector_to_array("rawPrediction")), "label", "logits",
