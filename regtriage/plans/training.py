@@ -87,7 +87,7 @@ def binary_scores(model, test_v: DataFrame) -> DataFrame:
 
 def applicability_data(spark: SparkSession, data_dir: str, bigrams: bool) -> tuple[DataFrame, DataFrame]:
     rows = applicability_split(stored_subjects(spark, data_dir))
-    rows = with_terms(encode(rows, [0, 1]), "subject", bigrams)
+    rows = with_terms(encode(rows, [0, 1]), "subject", bigrams).persist()
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -126,7 +126,7 @@ def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applica
     else:
         rows = with_terms(relevance_split(stored_subjects(spark, data_dir)), "subject", bigrams=False)
         labels = sorted(tx.RATED_CLASSES)
-        rows = encode(rows, labels)
+        rows = encode(rows, labels).persist()
         train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     _, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True)
     fitted = md.boosted_trees(multiclass=task != "applicability").fit(train_v)
@@ -144,7 +144,7 @@ def mlp_test_scores(spark: SparkSession, data_dir: str, preset: str = "applicabi
         rows = relevance_rows_any(stored_subjects(spark, data_dir))
         rows = sm.stratified_split(rows, "label", "row_id", Decimal("0.3"), SEED)
         labels, hidden = sorted(tx.RATED_CLASSES), (55, 30)
-        rows = with_terms(encode(rows, labels), "subject", bigrams=True)
+        rows = with_terms(encode(rows, labels), "subject", bigrams=True).persist()
         train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     tf_model, train_v, test_v = featurize(train, test, bigrams=True)
     fitted = md.mlp(len(tf_model.vocabulary), hidden, len(labels), 500).fit(train_v)
@@ -213,10 +213,10 @@ def relevance_training_data(spark: SparkSession, data_dir: str):
     """Split, oversampled training rows with class weights, and vectors for every split."""
     labels = sorted(tx.RATED_CLASSES)
     subjects = stored_subjects(spark, data_dir)
-    rows = encode(with_terms(relevance_split(subjects), "subject", bigrams=False), labels)
+    rows = encode(with_terms(relevance_split(subjects), "subject", bigrams=False), labels).persist()
     train = rows.where(F.col("split") == "train")
     tf_model = fit_tfidf(train, "row_id", "terms")
-    over = sm.oversample(train.select("row_id", "label"), "label", "row_id", SEED)
+    over = sm.oversample(train.select("row_id", "label"), "label", "row_id", SEED).persist()
     weights = sm.inverse_frequency_weights(class_sizes(over), "label", labels).select(
         "label", F.col("weight").alias("w"))
     train_rows = over.join(train.drop("label"), "row_id").join(F.broadcast(weights), "label")
@@ -319,7 +319,7 @@ def fulltext_applicability_data(spark: SparkSession, data_dir: str, bigrams: boo
     full = stored_fulltexts(spark, data_dir)
     rows = full.withColumn("label", F.col("applicable").cast("int"))
     rows = sm.stratified_split(rows, "label", "link", Decimal("0.3"), SEED)
-    rows = with_terms(encode(rows, [0, 1]), "text", bigrams)
+    rows = with_terms(encode(rows, [0, 1]), "text", bigrams).persist()
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -401,7 +401,7 @@ def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_M
         "label", F.col("relevance"))
     labels = sorted_labels(rows)
     rows = sm.stratified_split(rows, "label", "link", Decimal("0.3"), SEED)
-    rows = with_terms(encode(rows, labels), "text", bigrams=False)
+    rows = with_terms(encode(rows, labels), "text", bigrams=False).persist()
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True, id_col="link")
     n_train, k = train_v.count(), len(labels)
