@@ -30,9 +30,27 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return reader.parquet(folder)
 
 
+# Deduplication keeps one key per request id ever seen; RocksDB keeps that
+# state on local disk instead of the executor heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Choose the RocksDB state store unless the session already chose one.
+
+    Must happen before the query's first checkpoint; a checkpoint keeps the
+    provider it was started with.
+    """
+    current = spark.conf.get(_PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def start_triage_stream(requests: DataFrame, applicability: ApplicabilityBundle, relevance: RelevanceBundle,
                         sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the triage query: dedupe, score, append to ``sink`` with ``checkpoint``."""
+    use_disk_backed_state(requests.sparkSession)
     out = triage(accepted_requests(requests), applicability, relevance)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
