@@ -84,3 +84,18 @@ def test_clean_subject_laws(spark, sf001):
     again = df.select(A.tx.clean_subject("subject").alias("s2"), "subject")
     assert again.where(~F.col("s2").eqNullSafe(F.col("subject"))).count() == 0
     assert df.where(F.col("subject").rlike("[\r\n]|  ")).count() == 0
+
+
+REPORTS = [
+    ("assessment_conflicts", "ASSESSMENT_CONFLICTS_SQL"),
+    ("department_workload", "DEPARTMENT_WORKLOAD_SQL"),
+    ("fetch_retry_report", "FETCH_RETRY_REPORT_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPORTS, ids=[r[0] for r in REPORTS])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reports_match_reference_sql(spark, request, which, job, sql):
+    from regtriage.plans import reports as R
+    data_dir = request.getfixturevalue(which)
+    assert_same(getattr(R, job)(spark, data_dir), data_dir, getattr(R, sql))
