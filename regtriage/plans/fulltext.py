@@ -27,27 +27,32 @@ def usable(df: DataFrame) -> F.Column:
     return (F.col("status") == 200) & F.col("body").isNotNull()
 
 
-def choose_responses(log: DataFrame, kind: str, url_col: str = "url") -> DataFrame:
+def choose_responses(log: DataFrame, kind: str, url_col: str = "url", with_attempts: bool = True) -> DataFrame:
     """One response per requested URL: the latest usable attempt, else the latest attempt.
 
-    ``attempts`` counts distinct attempts (a replayed log row counts once).
+    ``attempts`` counts distinct attempts (a replayed log row counts once);
+    it is a narrow aggregate joined on the URL, left out when not wanted.
     The choice is a ``row_number() == 1`` window, which Spark trims to one
     row per URL and map task before shuffling the bodies.
     """
     d = log.withColumnRenamed(url_col, "url").withColumn("ok", F.coalesce(usable(log), F.lit(False)))
     w = Window.partitionBy("url").orderBy(F.col("ok").desc(), F.col("fetched_at").desc())
     chosen = d.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-    attempts = (d.select("url", "fetched_at").dropDuplicates(["url", "fetched_at"])
-                .groupBy("url").agg(F.count(F.lit(1)).alias("attempts")))
-    return chosen.join(attempts, "url").select(F.lit(kind).alias("kind"), *RESPONSE_COLUMNS[1:])
+    if with_attempts:
+        attempts = (d.select("url", "fetched_at").dropDuplicates(["url", "fetched_at"])
+                    .groupBy("url").agg(F.count(F.lit(1)).alias("attempts")))
+        chosen = chosen.join(attempts, "url")
+    else:
+        chosen = chosen.withColumn("attempts", F.lit(None).cast("long"))
+    return chosen.select(F.lit(kind).alias("kind"), *RESPONSE_COLUMNS[1:])
 
 
-def chosen_api(spark: SparkSession, data_dir: str) -> DataFrame:
-    return choose_responses(read_table(spark, data_dir, "api_responses"), "api", "request_url")
+def chosen_api(spark: SparkSession, data_dir: str, with_attempts: bool = False) -> DataFrame:
+    return choose_responses(read_table(spark, data_dir, "api_responses"), "api", "request_url", with_attempts)
 
 
-def chosen_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return choose_responses(read_table(spark, data_dir, "link_responses"), "link", "url")
+def chosen_links(spark: SparkSession, data_dir: str, with_attempts: bool = False) -> DataFrame:
+    return choose_responses(read_table(spark, data_dir, "link_responses"), "link", "url", with_attempts)
 
 
 def api_html(chosen_api_df: DataFrame) -> DataFrame:
@@ -84,11 +89,19 @@ def pdf_texts(chosen_links_df: DataFrame, page_reader: PageReader = simple_pdf_p
 
 
 def link_texts(chosen_links_df: DataFrame, page_reader: PageReader | None = simple_pdf_pages) -> DataFrame:
-    """Text per usable link response: HTML pages, plus PDFs when a reader is given."""
-    out = page_texts(chosen_links_df)
-    if page_reader is not None:
-        out = out.unionByName(pdf_texts(chosen_links_df, page_reader).select("url", "text"))
-    return out
+    """Text per usable link response: HTML pages, plus PDFs when a reader is given.
+
+    One pass over the chosen responses: only PDF bodies are handed to the
+    Python page reader (HTML rows pass a null), HTML stays in the JVM.
+    """
+    kinds = link_kinds(chosen_links_df)
+    is_pdf = F.col("kind") == "pdf"
+    html = F.when(~is_pdf, ex.page_text(ex.decode_body("body", "content_type")))
+    if page_reader is None:
+        return kinds.where(~is_pdf).select("url", html.alias("text"))
+    pages = kinds.select("url", "kind", "content_type", "body",
+                         pdf_pages(F.when(is_pdf, F.col("body")), page_reader).alias("pages"))
+    return pages.select("url", F.when(is_pdf, pdf_text("pages")).otherwise(html).alias("text"))
 
 
 def kept_notices(assessments: DataFrame, base_url: str = tx.DEFAULT_API_BASE) -> DataFrame:
@@ -153,8 +166,8 @@ def failure_summary(chosen: DataFrame) -> DataFrame:
 
 
 def chosen_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chosen response per URL of both fetch logs."""
-    return chosen_api(spark, data_dir).unionByName(chosen_links(spark, data_dir))
+    """The chosen response per URL of both fetch logs, with attempt counts."""
+    return chosen_api(spark, data_dir, True).unionByName(chosen_links(spark, data_dir, True))
 
 
 def api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +192,7 @@ def pdf_page_texts(spark: SparkSession, data_dir: str, page_reader: PageReader =
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return failure_summary(chosen_responses(spark, data_dir))
+    return failure_summary(chosen_api(spark, data_dir).unionByName(chosen_links(spark, data_dir)))
 
 
 def resolved_texts(spark: SparkSession, data_dir: str) -> DataFrame:

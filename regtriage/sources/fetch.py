@@ -120,7 +120,8 @@ def refetch_links(spark: SparkSession, assessments: DataFrame, api_log: str, lin
                   transport: Transport, timeout: float = FETCH_TIMEOUT) -> DataFrame:
     """Fetch only the kept links that still lack text; append the attempts to the link log."""
     from regtriage.sources.tables import API_RESPONSES_SCHEMA
-    api = choose_responses(spark.read.schema(API_RESPONSES_SCHEMA).parquet(api_log), "api", "request_url")
+    api = choose_responses(spark.read.schema(API_RESPONSES_SCHEMA).parquet(api_log), "api", "request_url",
+                           with_attempts=False)
     try:
         links = spark.read.schema(LINK_RESPONSES_SCHEMA).parquet(link_log)
     except Exception:
