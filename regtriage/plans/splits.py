@@ -61,12 +61,13 @@ def three_way_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def oversampled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows of the relevance split, every class drawn up to the largest class size."""
     train = relevance_split(stored_subjects(spark, data_dir)).where(F.col("split") == "train")
-    return sm.oversample(train.select("row_id", "label"), "label", "row_id", SEED)
+    # Oversampling scans its input several times (counts, ranks, draws): keep it.
+    return sm.oversample(train.select("row_id", "label").persist(), "label", "row_id", SEED)
 
 
 def shuffled_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oversampled training rows with a seeded permutation position."""
-    return sm.permutation(oversampled_train(spark, data_dir), ["label", "draw"], SEED).select(
+    return sm.permutation(oversampled_train(spark, data_dir).persist(), ["label", "draw"], SEED).select(
         "label", "draw", "row_id", "position")
 
 
