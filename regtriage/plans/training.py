@@ -55,13 +55,14 @@ ROWS_PER_PARTITION = 50_000
 
 
 def sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache ``df`` in about ``n_rows / rows_per_partition`` partitions.
+    """Cache ``df`` in about ``n_rows / rows_per_partition`` partitions, never fewer than the cores.
 
-    Iterative fits run one Spark job per optimiser step, so a small matrix
-    spread over many partitions pays task overhead on every step, while a
-    large one keeps the parallelism it needs.
+    Iterative fits run one Spark job per optimiser step: a matrix split into
+    far more partitions than it needs pays task overhead on every step, one
+    split into fewer than the cores leaves gradient work idle.
     """
-    target = max(1, -(-n_rows // rows_per_partition))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = max(cores, -(-n_rows // rows_per_partition))
     if df.rdd.getNumPartitions() > target:
         df = df.coalesce(target)
     return df.persist()
