@@ -12,7 +12,6 @@ only the sublinear variant needs a small per-row Python step.
 from __future__ import annotations
 
 import json
-import math
 import os
 from dataclasses import dataclass
 

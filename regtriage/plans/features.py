@@ -7,7 +7,6 @@ its ``row_id``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regtriage.functions.tokens import tokenize, with_bigrams
 from regtriage.operators import features as fx

@@ -21,7 +21,7 @@ from regtriage.operators import sampling as sm
 from regtriage.operators.features import CAPPED_VOCABULARY, TfidfModel, fit_tfidf
 from regtriage.plans.features import stored_subjects
 from regtriage.plans.fulltext import fulltexts_of
-from regtriage.plans.splits import applicability_split, class_sizes, relevance_rows, relevance_split
+from regtriage.plans.splits import applicability_split, class_sizes, relevance_split
 from regtriage.sources.store import stored_once
 
 log = logging.getLogger("regtriage")

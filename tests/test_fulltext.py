@@ -1,5 +1,3 @@
-import html
-import re
 from html.parser import HTMLParser
 
 import pytest

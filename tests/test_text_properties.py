@@ -2,7 +2,6 @@
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from regtriage.functions import text as tx
 from regtriage.functions.tokens import tokenize
