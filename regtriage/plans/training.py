@@ -77,6 +77,14 @@ def featurize(train: DataFrame, test: DataFrame, max_features: int | None = None
     return model, train_v, test_v
 
 
+def small_result(df: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Materialise a small report (a few rows per class or model) and release the job's caches."""
+    out = df.sparkSession.createDataFrame(df.collect(), df.schema)
+    for c in cached:
+        c.unpersist()
+    return out
+
+
 def binary_scores(model, test_v: DataFrame) -> DataFrame:
     pred = model.transform(test_v)
     return pred.withColumn("score", md.class1_score(pred))
@@ -196,6 +204,8 @@ def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | N
             ("precision_1", tp / (tp + fp) if tp + fp else 0.0), ("recall_1", best_recall(b)),
             ("f1_1", b["f1"]), ("macro_f1", macro["macro_f1"]), ("n_train", float(n_train)),
             ("n_test", float(n_test))]
+    for c in (train, test, train_v, test_v, scored):
+        c.unpersist()
     return spark.createDataFrame(rows, "metric string, value double")
 
 
@@ -298,7 +308,7 @@ def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None
     loss_row = loss.select(F.lit("loss").alias("label"), F.lit(None).cast("double").alias("precision"),
                            F.lit(None).cast("double").alias("recall"), F.col("loss").alias("f1"),
                            F.col("n").alias("support"))
-    return rep.unionByName(loss_row)
+    return small_result(rep.unionByName(loss_row), test, train_v, others)
 
 
 def relevance_mlp_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +363,8 @@ def fulltext_applicability_experiment(spark: SparkSession, data_dir: str,
         tuned = float(M.best_f1_threshold(M.pr_curve(scored, "label", "score")).first()["threshold"])
         rep = threshold_report(scored, {"tuned": tuned, "default": 0.5}).withColumn("model", F.lit(name))
         out = rep if out is None else out.unionByName(rep)
-    return out.select("model", "cutoff", "threshold", "label", "precision", "recall", "f1", "support")
+    return small_result(out.select("model", "cutoff", "threshold", "label", "precision", "recall", "f1", "support"),
+                        train, test, train_v, test_v, weighted)
 
 
 def threshold_report(scored: DataFrame, cutoffs: dict) -> DataFrame:
@@ -392,7 +403,8 @@ def compare_applicability_models(spark: SparkSession, data_dir: str, models=BINA
     cm = M.confusion_matrix(pred.where(F.col("model") == winner).withColumns(
         {"label": F.col("label").cast("string"), "pred": F.col("pred").cast("string")}), "label", "pred", ["0", "1"])
     log.info("best applicability model %s, confusion matrix %s", winner, [tuple(r) for r in cm.collect()])
-    return board.select("model", "accuracy", "f1", "threshold", "rank", "best")
+    return small_result(board.select("model", "accuracy", "f1", "threshold", "rank", "best"),
+                        board, scored, train, test, train_v, test_v)
 
 
 def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_MODELS) -> DataFrame:
@@ -431,4 +443,5 @@ def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_M
     log.info("best relevance model %s, confusion matrix %s, report %s", winner,
              [tuple(r) for r in M.confusion_matrix(w, "label", "predicted", labels).collect()],
              [tuple(r) for r in M.classification_report(w, "label", "predicted").collect()])
-    return board.select("model", "accuracy", "macro_f1", "rank", "best")
+    return small_result(board.select("model", "accuracy", "macro_f1", "rank", "best"),
+                        board, preds, rows, train_v, test_v)
