@@ -18,7 +18,16 @@ def tokenize(c: Column | str) -> Column:
 
 
 def with_bigrams(tokens: Column | str) -> Column:
-    """Tokens followed by each pair of adjacent tokens joined by one space."""
+    """Tokens followed by each pair of adjacent tokens joined by one space.
+
+    The token array is bound once as a lambda variable: referring to the
+    ``tokens`` expression inside the per-token lambda would re-run the
+    tokeniser for every token.
+    """
     t = F.col(tokens) if isinstance(tokens, str) else tokens
-    pairs = F.transform(t, lambda x, i: F.when(i > 0, F.concat_ws(" ", F.get(t, i - 1), x)))
-    return F.concat(t, F.array_compact(pairs))
+
+    def unigrams_and_bigrams(arr):
+        pairs = F.transform(arr, lambda x, i: F.when(i > 0, F.concat_ws(" ", F.get(arr, i - 1), x)))
+        return F.concat(arr, F.array_compact(pairs))
+
+    return F.element_at(F.transform(F.array(t), unigrams_and_bigrams), 1)
