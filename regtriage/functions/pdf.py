@@ -12,11 +12,12 @@ import zlib
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regtriage.functions.text import collapse_whitespace
+from regtriage.workers import ship_package
 
 PageReader = Callable[[bytes], list]
 
@@ -81,6 +82,9 @@ def simple_pdf_pages(data: bytes) -> list[str]:
 
 def pdf_pages(body: Column | str, page_reader: PageReader = simple_pdf_pages) -> Column:
     """Page texts of PDF bodies (Arrow-batched); a body the reader rejects gives null."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def _pages(bodies: pd.Series) -> pd.Series:

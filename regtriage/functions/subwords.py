@@ -10,15 +10,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regtriage.workers import ship_package
+
 MAX_TOKENS = 256
 
 
 def subword_ids(text: Column | str, tokenizer_file: str, max_len: int = MAX_TOKENS) -> Column:
     """Token ids of each text (special tokens added), cut at ``max_len``; null text counts as ''."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

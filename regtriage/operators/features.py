@@ -21,6 +21,8 @@ from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regtriage.workers import ship_package
+
 # Vocabulary cap of the capped presets.
 CAPPED_VOCABULARY = 10_000
 
@@ -91,6 +93,7 @@ class TfidfModel:
         cv = CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol=terms_col, outputCol="_tf")
         out = cv.transform(df)
         if self.sublinear:
+            ship_package(df.sparkSession)
             out = out.withColumn("_tf", _sublinear_udf()("_tf"))
         scale = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_tf", outputCol="_tfidf")
         out = Normalizer(p=2.0, inputCol="_tfidf", outputCol=output_col).transform(scale.transform(out))

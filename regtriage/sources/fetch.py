@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from regtriage.functions import text as tx
 from regtriage.plans.fulltext import kept_notices, refetch_candidates, choose_responses
 from regtriage.sources.tables import LINK_RESPONSES_SCHEMA
+from regtriage.workers import ship_package
 
 # A transport takes (url, timeout seconds) and returns (status, content type,
 # body bytes); it raises on a failed attempt.
@@ -64,6 +65,7 @@ def http_transport(headers: dict | None = None) -> Transport:
 def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIMEOUT,
           num_partitions: int | None = None, attempt_col: str | None = None) -> DataFrame:
     """One log row per requested ``(kind, url)``: status, content type, body, error, time, attempt."""
+    ship_package(requests.sparkSession)
     n = num_partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     cols = ["kind", "url"] + ([attempt_col] if attempt_col else [])
     reqs = requests.select(*cols).repartition(n, "url")

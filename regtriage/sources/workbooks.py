@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from regtriage.workers import ship_package
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 _REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -120,5 +122,6 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, glob:
                     rows.append(rec)
             yield pd.DataFrame(rows, columns=out_schema.fieldNames())
 
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
     return files.mapInPandas(parse, out_schema)
