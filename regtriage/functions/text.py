@@ -151,10 +151,17 @@ def route_request(
 
 
 def argmax_label(scores: Column | str, labels) -> Column:
-    """Class name at the first maximum of a score array (ties go to the earlier class)."""
-    s = _col(scores)
-    pos = F.array_position(s, F.array_max(s))
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), pos.cast("int"))
+    """Class name at the first maximum of a score array (ties go to the earlier class).
+
+    The scores are bound once as a lambda variable, so an expensive score
+    expression (a model's output) is evaluated a single time.
+    """
+    names = F.array(*[F.lit(x) for x in labels])
+
+    def pick(a):
+        return F.element_at(names, F.array_position(a, F.array_max(a)).cast("int"))
+
+    return F.element_at(F.transform(F.array(_col(scores)), pick), 1)
 
 
 # Levels and captions shown by the triage desk view per relevance word.
