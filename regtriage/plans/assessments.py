@@ -280,7 +280,7 @@ def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the stored tables registered as views
+# Expected results as DuckDB SQL over the stored tables registered as views
 # under their own names.  Tests compare the jobs above with these.
 
 _WS = "(" + "||".join(f"chr({ord(c)})" for c in tx.PY_WHITESPACE) + ")"

@@ -67,7 +67,7 @@ def subject_tfidf_sublinear(spark: SparkSession, data_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected results as DuckDB SQL.
 
 TOKENS_SQL_EXPR = r"regexp_extract_all(lower(coalesce(subject, '')), '[\p{L}\p{N}_]{2,}')"
 

@@ -230,7 +230,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the stored logs registered as views.
+# Expected results as DuckDB SQL over the stored logs registered as views.
 
 CHOSEN_RESPONSES_CTE = """
 WITH logs AS (

@@ -70,7 +70,7 @@ def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Expected results as DuckDB SQL.
 
 ASSESSMENT_CONFLICTS_SQL = f"""
 WITH ua AS ({UNIFIED_ASSESSMENTS_SQL}),

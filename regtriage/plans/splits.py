@@ -85,7 +85,7 @@ def applicability_class_weights(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  Split membership is open, but per-class
+# Expected results as DuckDB SQL.  Split membership is open, but per-class
 # counts are fixed by the quota rule, so the weights can be stated exactly.
 
 

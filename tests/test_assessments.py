@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
 
@@ -95,7 +95,7 @@ REPORTS = [
 
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[r[0] for r in REPORTS])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_reports_match_reference_sql(spark, request, which, job, sql):
+def test_reports_match_expected_sql(spark, request, which, job, sql):
     from regtriage.plans import reports as R
     data_dir = request.getfixturevalue(which)
     assert_same(getattr(R, job)(spark, data_dir), data_dir, getattr(R, sql))
