@@ -1,9 +1,9 @@
 """Make this package importable by the Python workers of a Spark application.
 
 Functions that run Python on executors (Arrow UDFs, ``mapInPandas``) refer to
-this package's code.  A cluster where the package is installed needs nothing;
-otherwise the package is zipped once per application and shipped with
-``addPyFile``, as ``spark-submit --py-files`` would.
+this package's code.  The package is zipped once per application and shipped
+with ``addPyFile``, as ``spark-submit --py-files`` would; where it is already
+installed on the workers this is harmless.
 """
 
 from __future__ import annotations
