@@ -22,7 +22,7 @@ from regtriage.operators.features import CAPPED_VOCABULARY, TfidfModel, fit_tfid
 from regtriage.plans.features import stored_subjects
 from regtriage.plans.fulltext import fulltexts_of
 from regtriage.plans.splits import applicability_split, class_sizes, relevance_split
-from regtriage.sources.store import stored_once
+from regtriage.sources.store import stored_once, write_and_reload
 
 log = logging.getLogger("regtriage")
 SEED = sm.DEFAULT_SEED
@@ -85,6 +85,14 @@ def small_result(df: DataFrame, *cached: DataFrame) -> DataFrame:
     return out
 
 
+def stored_scores(df: DataFrame, name: str, *cached: DataFrame) -> DataFrame:
+    """Write per-row scores to the shared folder, release the job's caches, return the stored copy."""
+    out = write_and_reload(df, name)
+    for c in cached:
+        c.unpersist()
+    return out
+
+
 def binary_scores(model, test_v: DataFrame) -> DataFrame:
     pred = model.transform(test_v)
     return pred.withColumn("score", md.class1_score(pred))
@@ -106,7 +114,8 @@ def logistic_test_scores(spark: SparkSession, data_dir: str, max_iter: int = 100
     _, train_v, test_v = featurize(train, test)
     fitted = md.logistic(train_v.count(), max_iter).fit(train_v)
     out = binary_scores(fitted, test_v)
-    return out.select("row_id", "label", "score", M.apply_threshold("score", 0.5).alias("prediction"))
+    return stored_scores(out.select("row_id", "label", "score", M.apply_threshold("score", 0.5).alias("prediction")),
+                         "logistic-scores", train_v, test_v)
 
 
 def forest_test_scores(spark: SparkSession, data_dir: str, preset: str = "weighted") -> DataFrame:
@@ -120,7 +129,8 @@ def forest_test_scores(spark: SparkSession, data_dir: str, preset: str = "weight
     _, train_v, test_v = featurize(train, test, max_features=CAPPED_VOCABULARY)
     trees = 200 if preset == "weighted" else 300
     out = binary_scores(md.forest(trees, weight_col).fit(train_v), test_v)
-    return out.select("row_id", "label", "score", M.apply_threshold("score", 0.5).alias("prediction"))
+    return stored_scores(out.select("row_id", "label", "score", M.apply_threshold("score", 0.5).alias("prediction")),
+                         "forest-scores", train_v, test_v)
 
 
 def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applicability") -> DataFrame:
@@ -140,8 +150,9 @@ def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applica
     _, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True)
     fitted = md.boosted_trees(multiclass=task != "applicability").fit(train_v)
     pred = fitted.transform(test_v)
-    return pred.select("row_id", F.col("label").cast("string").alias("label"),
-                       decode("prediction", labels).alias("prediction"), md.predicted_score(pred).alias("score"))
+    return stored_scores(pred.select("row_id", F.col("label").cast("string").alias("label"),
+                                     decode("prediction", labels).alias("prediction"),
+                                     md.predicted_score(pred).alias("score")), "boosted-scores", train_v, test_v)
 
 
 def mlp_test_scores(spark: SparkSession, data_dir: str, preset: str = "applicability") -> DataFrame:
@@ -159,8 +170,9 @@ def mlp_test_scores(spark: SparkSession, data_dir: str, preset: str = "applicabi
     fitted = md.mlp(len(tf_model.vocabulary), hidden, len(labels), 500).fit(train_v)
     pred = fitted.transform(test_v)
     score = md.class1_score(pred) if preset == "applicability" else md.predicted_score(pred)
-    return pred.select("row_id", F.col("label").cast("string").alias("label"),
-                       decode("prediction", labels).alias("prediction"), score.alias("score"))
+    return stored_scores(pred.select("row_id", F.col("label").cast("string").alias("label"),
+                                     decode("prediction", labels).alias("prediction"), score.alias("score")),
+                         "mlp-scores", train_v, test_v)
 
 
 def relevance_rows_any(subjects: DataFrame) -> DataFrame:
@@ -283,8 +295,9 @@ def weighted_classifier_scores(spark: SparkSession, data_dir: str, rounds: int =
     from pyspark.ml.functions import vector_to_array
     pred = model.transform(others)
     scores = vector_to_array("probability")
-    return pred.select("row_id", "split", "label", scores.alias("scores"),
-                       tx.argmax_label(scores, labels).alias("prediction"))
+    return stored_scores(pred.select("row_id", "split", "label", scores.alias("scores"),
+                                     tx.argmax_label(scores, labels).alias("prediction")),
+                         "weighted-classifier-scores", train_v, others)
 
 
 def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
