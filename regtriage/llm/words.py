@@ -28,6 +28,8 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters and digits, for words without punctuation.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -66,8 +68,13 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Locate and hash all words; ``fold_case`` first lower-cases A-Z."""
+def find_words(
+    data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, separators: np.ndarray = _IS_SPACE
+) -> Words:
+    """Locate and hash all words; ``fold_case`` first lower-cases A-Z.
+
+    ``separators`` says for each byte value whether it parts words.
+    """
     global _powers, _inverse_powers
     n = len(data)
     if len(_powers) <= n:
@@ -78,7 +85,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
         )
     if fold_case:
         data = _LOWER[data]
-    inside = ~_IS_SPACE[data]
+    inside = ~separators[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) if n else inside
