@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtriage.llm.decontamination import find_contamination
+from regtriage.llm.license_scan import scan_licenses
 from regtriage.llm.near_duplicates import near_duplicate_groups
 from regtriage.llm.repeated_passages import remove_repeated_passages
 from regtriage.llm.secret_scan import scan_secrets
@@ -53,6 +54,11 @@ def repeated_passage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(_table(spark, data_dir, "documents")).drop("kept_text")
 
 
+def license_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents state."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
+
+
 def source_mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mixture of all documents in which small sources are lifted."""
     return mix_sources(_table(spark, data_dir, "documents"))
