@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,72 +67,89 @@ def _features(texts: pa.Array) -> pa.Array:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word buckets of each text, and of its counterfactual (null where nothing was replaced)."""
     for batch in batches:
-        swapped = pa.array([counterfactual(t.as_py() or "") for t in batch["text"]], pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [batch["toxic"], _features(batch["text"]), _features(swapped)], ["toxic", "words", "swapped"]
-        )
+        for k in range(0, batch.num_rows, 256):
+            part = batch.slice(k, 256)
+            texts = [t.as_py() or "" for t in part["text"]]
+            swapped = [counterfactual(t) for t in texts]
+            changed = pa.array([t != s for t, s in zip(texts, swapped)])
+            words = _features(pa.array([s if c else "" for s, c in zip(swapped, changed.to_pylist())], pa.string()))
+            yield pa.RecordBatch.from_arrays(
+                [part["toxic"], _features(part["text"]), pc.if_else(changed, words, None)], ["toxic", "words", "swapped"]
+            )
+
+
+def _log_ratios(words: np.ndarray, toxic: np.ndarray, texts: tuple[float, float]) -> np.ndarray:
+    """How much likelier each bucket is in toxic texts; 0 for words in fewer than three texts."""
+    counts = [np.bincount(words[m], minlength=1 << BUCKET_BITS) for m in (toxic, ~toxic)]
+    ratio = np.log((counts[0] + 0.1) / (texts[0] + 0.2)) - np.log((counts[1] + 0.1) / (texts[1] + 0.2))
+    ratio[counts[0] + counts[1] < 3] = 0
+    return ratio
 
 
 def fit_toxicity(
-    texts: DataFrame, most_examples: int = 20_000, fairness: float = 1.0, ridge: float = 1e-3, steps: int = 150
+    documents: DataFrame, labels: DataFrame, most_examples: int = 10_000, fairness: float = 1.0,
+    ridge: float = 1e-3, steps: int = 150,
 ) -> ToxicityModel:
-    """Fit on ``texts`` (doc_id, text, toxic 0 or 1).
+    """Fit on ``documents`` (doc_id, text) and their ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``most_examples`` rows are used, chosen by a hash of their doc_id;
-    only their word buckets reach the driver.  ``fairness`` weighs the squared
+    At most ``most_examples`` labels are used, chosen by a hash of their doc_id;
+    only word buckets reach the Spark driver.  ``fairness`` weighs the squared
     score differences of counterfactual pairs.  Without examples of both classes
-    the model scores every text with their share of toxic ones (0 without any).
+    every text gets a score near the one class there is, or near 0.
     """
-    ship_package(texts.sparkSession)
-    chosen = texts.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
-    table = chosen.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
+    ship_package(documents.sparkSession)
+    chosen = (
+        labels.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
+        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    )
+    table = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
         _examples, "toxic int, words array<int>, swapped array<int>"
     ).toArrow()
-    labels = table["toxic"].to_numpy().astype(float)
-    size = 1 << BUCKET_BITS
-    if not 0 < labels.sum() < len(labels):
-        return ToxicityModel(np.zeros(size, np.float32), 20.0 if labels.sum() else -20.0)
-
-    def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
-        column = table[name].combine_chunks()
-        return np.repeat(np.arange(len(labels)), column.value_lengths().to_numpy()), column.flatten().to_numpy()
-
-    (row, word), (other_row, other_word) = flat("words"), flat("swapped")
-    toxic = labels[row] > 0
-    positive, negative = (np.bincount(word[m], minlength=size) for m in (toxic, ~toxic))
-    ratio = np.log((positive + 0.1) / (labels.sum() + 0.2)) - np.log((negative + 0.1) / ((1 - labels).sum() + 0.2))
-    ratio[positive + negative < 3] = 0
-
-    # Differences between each text and its counterfactual, as a sparse matrix.
-    drow, dword = np.concatenate([row, other_row]), np.concatenate([word, other_word])
-    dsign = np.concatenate([np.ones(len(row)), -np.ones(len(other_row))])
-    changed = np.bincount(np.concatenate([[], drow]).astype(int), dsign * (dword + 1.0) ** 2, len(labels)) != 0
-    drow, dword, dsign = (x[changed[drow]] for x in (drow, dword, dsign))
-
-    used, column = np.unique(word, return_inverse=True)
-    dcolumn = np.minimum(np.searchsorted(used, dword), len(used) - 1)
-    dsign = np.where(used[dcolumn] == dword, dsign, 0.0)
-    scale, dscale = ratio[word], ratio[dword] * dsign
-    u, bias, n = np.full(len(used), 0.1), float(np.log(labels.mean() / (1 - labels.mean()))), len(labels)
-    mean, square, bias_mean, bias_square = np.zeros_like(u), np.zeros_like(u), 0.0, 0.0
+    labelled = table["toxic"].to_numpy().astype(np.float32)
+    n, size, toxic_texts = len(labelled), 1 << BUCKET_BITS, float(labelled.sum())
+    if not 0 < toxic_texts < n:
+        return ToxicityModel(np.zeros(size, np.float32), 20.0 if toxic_texts else -20.0)
+
+    def flat(column: pa.ChunkedArray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+        return np.repeat(rows, lengths), pc.list_flatten(column).to_numpy()
+
+    everything = np.arange(n, dtype=np.int32)
+    row, word = flat(table["words"], everything)
+    ratio = _log_ratios(word, labelled[row] > 0, (toxic_texts, n - toxic_texts))
+    telling = ratio[word] != 0
+    row, word = row[telling], word[telling]
+    scale = ratio[word].astype(np.float32)
+    # Counterfactual pairs: the words of a text count +1 and those of its copy -1.
+    pairs = np.flatnonzero(pc.is_valid(table["swapped"]).to_numpy())
+    paired = np.isin(row, pairs)
+    copy_row, copy_word = flat(table["swapped"], everything)
+    pair_row, pair_word = np.concatenate([row[paired], copy_row]), np.concatenate([word[paired], copy_word])
+    pair_scale = ratio[pair_word] * np.repeat([1.0, -1.0], [int(paired.sum()), len(copy_row)])
+    # From here on, words are counted by their place among the telling ones.
+    used = np.flatnonzero(ratio)
+    place = np.zeros(size, np.int32)
+    place[used] = np.arange(len(used))
+    word, pair_word, size = place[word], place[pair_word], len(used)
+
+    # Adam on the scaled weights, the bias last.
+    u = np.append(np.full(size, 0.1), np.log(toxic_texts / (n - toxic_texts)))
+    mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        score = bias + np.bincount(row, u[column] * scale, n)
-        error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
-        gap = np.bincount(drow, u[dcolumn] * dscale, n)
-        gradient = (
-            np.bincount(column, error[row] * scale, len(u)) / n + ridge * u
-            + 2 * fairness * np.bincount(dcolumn, gap[drow] * dscale, len(u)) / n
+        score = u[-1] + np.bincount(row, u[word] * scale, n)
+        error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labelled
+        gap = np.bincount(pair_row, u[pair_word] * pair_scale, n)
+        gradient = np.bincount(word, error[row] * scale, size) + 2 * fairness * np.bincount(
+            pair_word, gap[pair_row] * pair_scale, size
         )
-        slope = error.mean()
+        gradient = np.append(gradient / n + ridge * u[:-1], error.mean())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        bias_mean, bias_square = 0.9 * bias_mean + 0.1 * slope, 0.99 * bias_square + 0.01 * slope**2
-        rate = 0.05 / (1 - 0.9**step)
-        u -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        bias -= rate * bias_mean / (np.sqrt(bias_square / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(size, np.float32)
-    weights[used] = u * ratio[used]
-    return ToxicityModel(weights, bias)
+        u -= 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    weights = np.zeros(len(ratio), np.float32)
+    weights[used] = u[:-1] * ratio[used]
+    return ToxicityModel(weights, float(u[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -161,5 +179,4 @@ def held_out(doc_id: str = "doc_id"):
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents that are not held out."""
-    labelled = labels.where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(documents.select("doc_id", "text").join(labelled, "doc_id"))
+    return fit_toxicity(documents, labels.where(~held_out()))
