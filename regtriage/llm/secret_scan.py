@@ -38,7 +38,7 @@ _PAIR = re.compile(
     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'#;,<>(){}\[\]]++))"""
 )
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
-_PLACEHOLDER = re.compile(r"(?i)change|example|placeholder|dummy|your|\$|%|\*|xxx|none|null|true|false|//")
+_PLACEHOLDER = re.compile(r"(?i)^[\[<{]|change|example|placeholder|dummy|your|\$|%|\*|xxx|none|null|true|false|//")
 
 # How surely a part of a name means a credential.
 SENSITIVE = {

@@ -91,9 +91,9 @@ def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(candidates) and len(queries):
-            width = max(map(len, [*candidates["vector"], *queries["vector"]]))
+            width = max(map(len, [*candidates["vector"], *queries["query"]]))
             tree = KdTree(candidates["vec_id"].to_numpy(), matrix(candidates["vector"], width))
-            for query_id, floor, query in zip(queries["query_id"], queries["floor"], matrix(queries["vector"], width)):
+            for query_id, floor, query in zip(queries["query_id"], queries["floor"], matrix(queries["query"], width)):
                 ids, scores = tree.search(query_id, query, k, floor)
                 out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
@@ -125,7 +125,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     shards = 1 + vectors.count() // SHARD_ROWS
     blocks = 1 + queries.count() // QUERY_ROWS
     shard, block = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    asked = queries.select(F.col("vec_id").alias("query_id"), "vector", block.alias("block"))
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), block.alias("block"))
     every_block, every_shard = (F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>") for n in (blocks, shards))
 
     def searched(tasks: DataFrame, chosen: Callable[[Column, Column], Column]) -> DataFrame:
@@ -147,7 +147,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
         reached = found.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
         others = F.filter(every_shard, lambda s: F.col("block") % shards != s)
         tasks = asked.join(reached, "query_id", "left").select(
-            "query_id", "vector", "block", F.explode(others).alias("shard"),
+            "query_id", "query", "block", F.explode(others).alias("shard"),
             F.when(F.col("n") == k, F.col("least")).otherwise(F.lit(_LOWEST)).alias("floor"),
         )
         found = found.unionByName(searched(tasks, lambda s, b: b % shards != s))
