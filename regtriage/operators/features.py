@@ -141,12 +141,3 @@ def fit_tfidf(df: DataFrame, id_col: str, terms_col: str, max_features: int | No
     rows = stats.select("term", smoothed_idf(F.col("doc_count"), n_docs).alias("idf")).collect()
     rows.sort(key=lambda r: r.term)
     return TfidfModel([r.term for r in rows], [float(r.idf) for r in rows], n_docs, sublinear, bigrams)
-
-
-def vector_weights(df: DataFrame, id_col: str, features_col: str, vocabulary: list) -> DataFrame:
-    """Long form of sparse vectors: ``(id, term, weight)`` for the non-zero entries."""
-    from pyspark.ml.functions import vector_to_array
-    arr = df.select(id_col, F.posexplode(vector_to_array(features_col)).alias("i", "weight"))
-    voc = df.sparkSession.createDataFrame(list(enumerate(vocabulary)), "i int, term string")
-    return arr.where(F.col("weight") != 0).join(voc, "i").select(id_col, "term", "weight")
-

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regtriage.functions import text as tx
-from regtriage.operators.dedupe import keep_top_per_key, value_sets
+from regtriage.operators.dedupe import keep_top_per_key, one_hot_flags, value_sets
 from regtriage.operators.ranking import global_position, unique_key_bucket
-from regtriage.sources.store import write_and_reload
-from regtriage.sources.tables import read_table
+from regtriage.sources.store import new_output_path, write_and_reload
+from regtriage.sources.tables import read_table, stored_table
 
 # Workbook B headers renamed onto workbook A's.
 REVIEW_B_RENAMES = {
@@ -164,14 +164,39 @@ def subjects_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return subject_table(assessments_of(spark, data_dir))
 
 
-def unified_assessments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unify the two workbooks, write the assessment table and return it as stored."""
-    return write_and_reload(assessments_of(spark, data_dir), "assessments")
+def unified_assessments_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Unify the two workbooks, write the assessment table to ``path`` (by default a new folder) and return it."""
+    return write_and_reload(assessments_of(spark, data_dir), "assessments", path)
 
 
-def subject_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the subject table, write it (its row count is logged) and return it as stored."""
-    return write_and_reload(subjects_of(spark, data_dir), "subjects")
+def subject_table_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the subject table, write it to ``path`` (by default a new folder) and return it as stored."""
+    return write_and_reload(subjects_of(spark, data_dir), "subjects", path)
+
+
+def department_columns_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the subject table with one 0/1 column ``Area_<department>`` each; return it in long form.
+
+    The departments are those of all assessments but placeholders, so one that no
+    kept notice concerns has a column too.  Their number is that of the columns.
+    """
+    kept = drop_placeholders(assessments_of(spark, data_dir))
+    areas = sorted(r.area for r in kept.select("area").where("area is not null").distinct().collect())
+    subjects = write_and_reload(subjects_of(spark, data_dir), "subjects").select(
+        "link", "subject", "applicable", "relevance", "areas"
+    )
+    # Departments may differ only in case, and so may their columns.
+    sensitive = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        one_hot_flags(subjects, "areas", areas, "Area_").drop("areas").write.parquet(
+            path or new_output_path(spark, "department-columns")
+        )
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", sensitive)
+    flags = [F.struct(F.lit(f"Area_{a}").alias("area_column"), F.array_contains("areas", a).cast("int").alias("flag")) for a in areas]
+    empty = F.array().cast("array<struct<area_column:string,flag:int>>")
+    return subjects.select("link", F.inline(F.array(*flags) if flags else empty))
 
 
 def aligned_review_b(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +206,7 @@ def aligned_review_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of workbook A that workbook B also has after renaming, with A's positions."""
-    rows = common_columns(*_workbooks(spark, data_dir))
+    rows = common_columns(*(stored_table(spark, data_dir, name) for name in ("review_a", "review_b")))
     return spark.createDataFrame(rows, "position int, column_name string")
 
 

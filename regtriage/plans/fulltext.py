@@ -114,7 +114,9 @@ def resolve_text(kept: DataFrame, api_text: DataFrame, link_text: DataFrame) ->
     """Prefer the API text; fall back to the link's text when the API gave null or ''."""
     a = api_text.select(F.col("url").alias("_api_url"), F.col("text").alias("api_text"))
     lk = link_text.select(F.col("url").alias("_link_url"), F.col("text").alias("link_text"))
-    j = (kept.join(a, kept["api_url"] == a["_api_url"], "left")
+    # Notices without an API address match nothing; a key of their own spreads them over all tasks.
+    key = F.coalesce(kept["api_url"], F.concat(F.lit("none "), kept["link"]))
+    j = (kept.join(a, key == a["_api_url"], "left")
          .join(lk, F.col("link") == lk["_link_url"], "left"))
     use_api = F.col("api_text").isNotNull() & (F.col("api_text") != "")
     return j.withColumns({
@@ -209,9 +211,9 @@ def fulltexts_of(spark: SparkSession, data_dir: str, page_reader: PageReader = s
                           chosen_links(spark, data_dir), page_reader)
 
 
-def fulltext_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the full-text table from the stored logs, write it and return it as stored."""
-    return write_and_reload(fulltexts_of(spark, data_dir), "fulltexts")
+def fulltext_table_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the full-text table from the stored logs, write it to ``path`` (by default a new folder) and return it."""
+    return write_and_reload(fulltexts_of(spark, data_dir), "fulltexts", path)
 
 
 def links_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,40 +13,6 @@ from regtriage.functions import text as tx
 from regtriage.plans.bundles import ApplicabilityBundle, RelevanceBundle
 from regtriage.sources.tables import read_table
 
-# Bundles trained in this process, by training data folder, so that several
-# scoring jobs over the same data share one training run.
-_TRAINED: dict[tuple[str, str], str] = {}
-
-
-def remember_bundle(kind: str, data_dir: str, path: str) -> None:
-    """Record a bundle trained from ``data_dir`` for later scoring jobs of this process."""
-    _TRAINED[(kind, data_dir)] = path
-
-
-def applicability_bundle(spark: SparkSession, data_dir: str, path: str | None = None) -> ApplicabilityBundle:
-    """Load the bundle at ``path``; without one, train it from ``data_dir`` (once per process)."""
-    if path is None:
-        key = ("applicability", data_dir)
-        if key not in _TRAINED:
-            from regtriage.sources.store import new_output_path
-            from regtriage.plans.training import train_applicability
-            train_applicability(spark, data_dir, new_output_path(spark, "applicability-bundle"))
-        path = _TRAINED[key]
-    return ApplicabilityBundle.load(spark, path)
-
-
-def relevance_bundle(spark: SparkSession, data_dir: str, path: str | None = None) -> RelevanceBundle:
-    """Load the bundle at ``path``; without one, train it from ``data_dir`` (once per process)."""
-    if path is None:
-        key = ("relevance", data_dir)
-        if key not in _TRAINED:
-            from regtriage.sources.store import new_output_path
-            from regtriage.plans.training import train_relevance
-            train_relevance(spark, data_dir, new_output_path(spark, "relevance-bundle")).collect()
-        path = _TRAINED[key]
-    return RelevanceBundle.load(spark, path)
-
-
 def accepted_requests(requests: DataFrame) -> DataFrame:
     """Requests with a non-blank text, stripped; a redelivered request counts once."""
     r = requests.withColumn("text", tx.py_strip("text")).where(F.length("text") > 0)
@@ -60,20 +26,19 @@ def triage(requests: DataFrame, applicability: ApplicabilityBundle, relevance: R
                          *tx.verdict_columns("relevance", "applicable"))
 
 
-def score_applicability_job(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
+def score_applicability_job(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+    """Applicability of every stored request, by the bundle saved at ``bundle_path``."""
     reqs = accepted_requests(read_table(spark, data_dir, "scoring_requests"))
-    return applicability_bundle(spark, data_dir, bundle_path).score(reqs, "text").select(
-        "request_id", "score", "applicable")
+    return ApplicabilityBundle.load(spark, bundle_path).score(reqs, "text").select("request_id", "score", "applicable")
 
 
-def score_relevance_job(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
+def score_relevance_job(spark: SparkSession, data_dir: str, bundle_path: str) -> DataFrame:
+    """Relevance of every stored request, by the bundle saved at ``bundle_path``."""
     reqs = accepted_requests(read_table(spark, data_dir, "scoring_requests"))
-    return relevance_bundle(spark, data_dir, bundle_path).score(reqs, "text").select(
-        "request_id", "scores", "relevance")
+    return RelevanceBundle.load(spark, bundle_path).score(reqs, "text").select("request_id", "scores", "relevance")
 
 
-def triage_batch_job(spark: SparkSession, data_dir: str, applicability_path: str | None = None,
-                     relevance_path: str | None = None) -> DataFrame:
+def triage_batch_job(spark: SparkSession, data_dir: str, applicability_path: str, relevance_path: str) -> DataFrame:
+    """Both predictions and the verdicts for every stored request."""
     reqs = accepted_requests(read_table(spark, data_dir, "scoring_requests"))
-    return triage(reqs, applicability_bundle(spark, data_dir, applicability_path),
-                  relevance_bundle(spark, data_dir, relevance_path))
+    return triage(reqs, ApplicabilityBundle.load(spark, applicability_path), RelevanceBundle.load(spark, relevance_path))

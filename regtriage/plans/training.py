@@ -133,6 +133,11 @@ def forest_test_scores(spark: SparkSession, data_dir: str, preset: str = "weight
                          "forest-scores", train_v, test_v)
 
 
+def plain_forest_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unweighted random forest of 300 trees for applicability."""
+    return forest_test_scores(spark, data_dir, "plain")
+
+
 def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applicability") -> DataFrame:
     """Boosted trees (300 rounds, rate 0.1, depth 6) on capped sublinear TF-IDF.
 
@@ -190,7 +195,6 @@ def positive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Fit the subject applicability model, tune its threshold, report, save and verify the bundle."""
     from regtriage.plans.bundles import ApplicabilityBundle
-    from regtriage.plans.scoring import remember_bundle
     train, test = applicability_data(spark, data_dir, bigrams=True)
     tf_model, train_v, test_v = featurize(train, test, bigrams=True)
     n_train, n_test = train_v.count(), test_v.count()
@@ -204,7 +208,6 @@ def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | N
                                               "pred": F.col("pred").cast("string")}), "label", "pred").first()
     bundle = ApplicabilityBundle(tf_model, fitted, threshold)
     path = bundle.save(spark, bundle_path)
-    remember_bundle("applicability", data_dir, path)
     reloaded = ApplicabilityBundle.load(spark, path)
     again = reloaded.score(test.select("row_id", F.col("subject").alias("text")), "text")
     diff = again.join(pred, "row_id").where(F.col("applicable").cast("int") != F.col("pred")).count()
@@ -305,7 +308,6 @@ def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None
     from pyspark.ml.functions import vector_to_array
 
     from regtriage.plans.bundles import RelevanceBundle
-    from regtriage.plans.scoring import remember_bundle
     labels, tf_model, train_v, others, weights = relevance_training_data(spark, data_dir)
     _, model = select_on_validation(train_v, others.where(F.col("split") == "validation"))
     test = model.transform(others.where(F.col("split") == "test"))
@@ -313,7 +315,6 @@ def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None
     cm = M.confusion_matrix(test, "label", "predicted", labels).collect()
     log.info("relevance confusion matrix: %s", [tuple(r) for r in cm])
     path = RelevanceBundle(tf_model, model, labels).save(spark, bundle_path)
-    remember_bundle("relevance", data_dir, path)
     log.info("relevance bundle saved to %s", path)
     rep = M.classification_report(test, "label", "predicted").where(F.col("label") != "accuracy")
     loss = M.weighted_log_loss(test.withColumn("logits", vector_to_array("rawPrediction")), "label", "logits",
@@ -324,6 +325,16 @@ def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None
     return small_result(rep.unionByName(loss_row), test, train_v, others)
 
 
+def relevance_mlp_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relevance network (55, 30) on rated subjects, scored on held-out rows."""
+    return mlp_test_scores(spark, data_dir, "relevance")
+
+
+def relevance_boosted_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-versus-rest boosted trees for relevance, scored on held-out rows."""
+    return boosted_test_scores(spark, data_dir, "relevance")
+
+
 def relevance_mlp_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated subjects, bigram TF-IDF, network (55, 30): per-class report on the 70/30 split."""
     pred = mlp_test_scores(spark, data_dir, "relevance")

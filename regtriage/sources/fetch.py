@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from regtriage.functions import text as tx
 from regtriage.plans.fulltext import kept_notices, refetch_candidates, choose_responses
-from regtriage.sources.tables import LINK_RESPONSES_SCHEMA
+from regtriage.sources.tables import LINK_RESPONSES_SCHEMA, stored_files
 from regtriage.workers import ship_package
 
 # A transport takes (url, timeout seconds) and returns (status, content type,
@@ -29,13 +30,11 @@ from regtriage.workers import ship_package
 Transport = Callable[[str, float], tuple]
 
 FETCH_TIMEOUT = 20.0
-# Request headers of the notice API client.
-API_HEADERS = {
-    "User-Agent": "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) "
-                  "Chrome/115.0.0.0 Safari/537.36",
-    "Accept": "application/json, text/plain, */*",
-}
-LINK_HEADERS = {"User-Agent": "Mozilla/5.0"}
+# Request headers; callers with other needs pass their own to ``http_transport``.
+LINK_HEADERS = {"User-Agent": "regtriage/1.0"}
+API_HEADERS = {**LINK_HEADERS, "Accept": "application/json, text/plain, */*"}
+# Responses that a task holds before it hands them on.
+HELD_RESPONSES = 16
 
 LOG_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), *LINK_RESPONSES_SCHEMA.fields])
 
@@ -48,12 +47,15 @@ class HttpError(Exception):
         self.status, self.content_type, self.body = status, content_type, body
 
 
-def http_transport(headers: dict | None = None) -> Transport:
-    """GET with ``urllib``; error statuses raise ``HttpError`` with the response kept."""
+def http_transport(headers: dict | None = None, referer: Callable[[str], str] | None = None) -> Transport:
+    """GET with ``urllib``; error statuses raise ``HttpError`` with the response kept.
+
+    ``referer`` gives the page that a requested address belongs to, for servers that ask for it.
+    """
     hdrs = dict(headers or LINK_HEADERS)
 
     def get(url: str, timeout: float):
-        req = urllib.request.Request(url, headers=hdrs)
+        req = urllib.request.Request(url, headers={**hdrs, "Referer": referer(url)} if referer else hdrs)
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, resp.headers.get("Content-Type"), resp.read()
@@ -62,6 +64,12 @@ def http_transport(headers: dict | None = None) -> Transport:
     return get
 
 
+def site_of(url: str) -> str:
+    """The start page of an address's site, as the page that a request comes from."""
+    parts = urllib.parse.urlsplit(url)
+    return f"{parts.scheme}://{parts.netloc}/"
+
+
 def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIMEOUT,
           num_partitions: int | None = None, attempt_col: str | None = None) -> DataFrame:
     """One log row per requested ``(kind, url)``: status, content type, body, error, time, attempt."""
@@ -71,7 +79,7 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIME
     reqs = requests.select(*cols).repartition(n, "url")
 
     def run(batches):
-        for pdf in batches:
+        for pdf in (b.iloc[k:k + HELD_RESPONSES] for b in batches for k in range(0, len(b), HELD_RESPONSES)):
             out = []
             for rec in pdf.to_dict("records"):
                 status = ctype = body = err = None
@@ -83,7 +91,7 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIME
                     err = f"{type(e).__name__}: {e}"
                 out.append({"kind": rec["kind"], "url": rec["url"], "status": status, "content_type": ctype,
                             "body": body, "error": err,
-                            "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                            "fetched_at": dt.datetime.now(dt.timezone.utc),
                             "attempt": int(rec[attempt_col]) if attempt_col else 1})
             yield pd.DataFrame(out, columns=LOG_SCHEMA.fieldNames())
 
@@ -112,7 +120,7 @@ def fetch_notice_texts(spark: SparkSession, assessments: DataFrame, api_log: str
     Both logs are appended to; the link step reads the stored API log, so the
     API is never asked twice for the same run.
     """
-    api_transport = api_transport or http_transport(API_HEADERS)
+    api_transport = api_transport or http_transport(API_HEADERS, site_of)
     link_transport = link_transport or http_transport(LINK_HEADERS)
     append_log(fetch(api_requests(assessments), api_transport, timeout), api_log, "api")
     refetch_links(spark, assessments, api_log, link_log, link_transport, timeout)
@@ -124,10 +132,9 @@ def refetch_links(spark: SparkSession, assessments: DataFrame, api_log: str, lin
     from regtriage.sources.tables import API_RESPONSES_SCHEMA
     api = choose_responses(spark.read.schema(API_RESPONSES_SCHEMA).parquet(api_log), "api", "request_url",
                            with_attempts=False)
-    try:
-        links = spark.read.schema(LINK_RESPONSES_SCHEMA).parquet(link_log)
-    except Exception:
-        links = spark.createDataFrame([], LINK_RESPONSES_SCHEMA)
+    # Only a log that does not exist yet counts as empty; one that cannot be read is an error.
+    links = (spark.read.schema(LINK_RESPONSES_SCHEMA).parquet(link_log) if stored_files(spark, link_log)
+             else spark.createDataFrame([], LINK_RESPONSES_SCHEMA))
     todo = refetch_candidates(assessments, api, links).select(
         F.lit("link").alias("kind"), F.col("link").alias("url"), (F.col("attempts") + 1).alias("attempt"))
     attempts = fetch(todo, transport, timeout, attempt_col="attempt")

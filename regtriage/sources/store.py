@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regtriage.sources.tables import SCHEMAS, stored_files, table_path
+
 log = logging.getLogger("regtriage")
 
 
@@ -53,18 +55,20 @@ def write_and_reload(df: DataFrame, name: str, path: str | None = None, fmt: str
     return stored
 
 
-# Stored intermediate tables of this session, by (session, name, data folder).
+# Stored intermediate tables of this session, by session, name and source files.
 _STORED: dict[tuple, str] = {}
 
 
 def stored_once(spark: SparkSession, name: str, data_dir: str, build) -> DataFrame:
-    """Write ``build()`` once per session and data folder, and reuse the stored copy.
+    """Write ``build()`` once per session and state of the source tables, and reuse the stored copy.
 
     Downstream jobs (splits, features, models) scan the subject or full-text
     table several times; they all read one stored copy instead of each
-    recomputing it from the raw tables.
+    recomputing it from the raw tables.  A source file that was added, removed
+    or rewritten since then leads to a new copy.
     """
-    key = (id(spark), name, data_dir)
+    sources = tuple(stored_files(spark, table_path(data_dir, table)) for table in SCHEMAS if table != "scoring_requests")
+    key = (spark.sparkContext.applicationId, name, data_dir, sources)
     path = _STORED.get(key)
     if path is None:
         path = new_output_path(spark, name)

@@ -1,7 +1,8 @@
 """Declared schemas and readers of the workload's stored tables.
 
-Every source is read with an explicit schema so that a changed upstream
-export fails loudly instead of being silently re-typed.
+Every source is read with an explicit schema.  Spark fills a column that the
+stored table lacks with nulls, so the readers check for missing columns first
+and raise an error that names them.
 """
 
 from __future__ import annotations
@@ -65,9 +66,32 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One stored Parquet table with the columns it really has."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def require_columns(stored: DataFrame, schema: T.StructType, name: str) -> None:
+    """Raise ``ValueError`` naming the columns of ``schema`` that a stored table lacks."""
+    missing = [c for c in schema.fieldNames() if c not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}; it has {', '.join(stored.columns)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    """Read one stored Parquet table with its declared schema; missing columns are an error."""
+    stored = stored_table(spark, data_dir, name)
+    if name not in SCHEMAS:
+        return stored
+    require_columns(stored, SCHEMAS[name], name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stored_files(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """(path, size, modification time) of a stored table's files; empty where there is none."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return ()
+    found = files.listStatus(location)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found))

@@ -10,15 +10,12 @@ exactly once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from regtriage.plans.bundles import ApplicabilityBundle, RelevanceBundle
-from regtriage.plans.scoring import accepted_requests, applicability_bundle, relevance_bundle, triage
-from regtriage.sources.store import new_output_path
-from regtriage.sources.tables import SCORING_REQUESTS_SCHEMA
+from regtriage.plans.scoring import accepted_requests, triage
+from regtriage.sources.tables import SCORING_REQUESTS_SCHEMA, require_columns, table_path
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -58,11 +55,17 @@ def start_triage_stream(requests: DataFrame, applicability: ApplicabilityBundle,
     return writer.start()
 
 
-def triage_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triage the stored request table as a stream to completion and return the sink's rows."""
-    base = new_output_path(spark, "triage-stream")
-    stream = request_stream(spark, data_dir, "scoring_requests.parquet")
-    q = start_triage_stream(stream, applicability_bundle(spark, data_dir), relevance_bundle(spark, data_dir),
-                            os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
-    q.awaitTermination()
-    return spark.read.parquet(os.path.join(base, "sink"))
+def triage_stream_job(spark: SparkSession, data_dir: str, applicability_path: str, relevance_path: str,
+                      sink: str, checkpoint: str) -> DataFrame:
+    """Triage the requests stored so far as a stream and return the sink's rows.
+
+    A later call with the same ``sink`` and ``checkpoint`` scores only requests
+    that arrived since.
+    """
+    path = table_path(data_dir, "scoring_requests")
+    require_columns(spark.read.parquet(path), SCORING_REQUESTS_SCHEMA, "scoring_requests")
+    # As a pattern, the path may name one file or a folder of part files.
+    requests = request_stream(spark, f"{path[:-1]}[{path[-1]}]")
+    start_triage_stream(requests, ApplicabilityBundle.load(spark, applicability_path),
+                        RelevanceBundle.load(spark, relevance_path), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)

@@ -137,3 +137,16 @@ def test_refetch_list_has_no_text(spark, sf001):
     assert listed.join(full, "link").where(~F.col("never_fetched") & F.col("last_error").isNull()).count() >= 0
     assert listed.where(F.col("never_fetched") != (F.col("attempts") == 0)).count() == 0
     assert listed.select("link").distinct().count() == listed.count()
+
+
+def test_rare_charsets_references_and_quoted_marks(spark):
+    # Made-up pages.
+    rows = [("text/html; charset=windows-1252", "“a” – b".encode("cp1252"), "“a” – b"),
+            ("text/html; charset=utf-16", "ação".encode("utf-16"), "ação"),
+            ("text/html; charset=nonsense", "ação".encode(), "ação"),
+            ("text/html", b"it&apos;s &#150; &amp;apos;", "it's – &apos;"),
+            ("text/html", b'<p title="a > b" class=x>c</p><a b=it\'s>d</a><i c=\'x\'>e</i>', "c d e"),
+            ("text/html", b'<p title="a>c</p> d', "c d")]
+    df = spark.createDataFrame([(t, bytearray(b), w) for t, b, w in rows], "t string, b binary, want string")
+    got = df.select("want", ex.page_text(ex.decode_body("b", "t")).alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]

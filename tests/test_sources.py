@@ -2,7 +2,6 @@ import os
 import tempfile
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,14 +109,3 @@ def test_refetch_only_missing_links(spark, sf001):
     new = after.where(F.col("fetched_at") > F.lit("2026-01-01")).select(F.col("url").alias("link"))
     assert sorted(r.link for r in new.collect()) == sorted(r.link for r in listed.collect())
     assert spark.read.schema(LINK_RESPONSES_SCHEMA).parquet(link_log).count() == before + n
-
-
-def test_subwords_are_padded(spark, odd):
-    pytest.importorskip("tokenizers")
-    try:
-        X.default_tokenizer_file()
-    except RuntimeError:
-        pytest.skip("no tokenizer file")
-    rows = X.subject_subwords(spark, odd).collect()
-    assert rows and all(len(r.input_ids) == 256 and len(r.attention_mask) == 256 for r in rows)
-    assert all(sum(r.attention_mask) == sum(1 for m in r.attention_mask if m) for r in rows)
