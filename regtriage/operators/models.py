@@ -85,6 +85,11 @@ def class1_score(df: DataFrame) -> Column:
     return F.col("prediction").cast("double")
 
 
+def class_scores(pred: DataFrame) -> Column:
+    """One score per class, in the order of the class indices: probabilities where the model has them."""
+    return vector_to_array("probability" if "probability" in pred.columns else "rawPrediction")
+
+
 def predicted_score(df: DataFrame) -> Column:
     """Score of the predicted class: its probability, or the largest raw score."""
     if "probability" in df.columns:

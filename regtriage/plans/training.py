@@ -155,9 +155,11 @@ def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applica
     _, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True)
     fitted = md.boosted_trees(multiclass=task != "applicability").fit(train_v)
     pred = fitted.transform(test_v)
-    return stored_scores(pred.select("row_id", F.col("label").cast("string").alias("label"),
-                                     decode("prediction", labels).alias("prediction"),
-                                     md.predicted_score(pred).alias("score")), "boosted-scores", train_v, test_v)
+    score = (md.predicted_score(pred).alias("score") if task == "applicability"
+             else md.class_scores(pred).alias("scores"))
+    return stored_scores(pred.select("row_id", F.col("label").cast("string").alias("label"), score,
+                                     decode("prediction", labels).alias("prediction")),
+                         "boosted-scores", train_v, test_v)
 
 
 def mlp_test_scores(spark: SparkSession, data_dir: str, preset: str = "applicability") -> DataFrame:
@@ -174,9 +176,9 @@ def mlp_test_scores(spark: SparkSession, data_dir: str, preset: str = "applicabi
     tf_model, train_v, test_v = featurize(train, test, bigrams=True)
     fitted = md.mlp(len(tf_model.vocabulary), hidden, len(labels), 500).fit(train_v)
     pred = fitted.transform(test_v)
-    score = md.class1_score(pred) if preset == "applicability" else md.predicted_score(pred)
-    return stored_scores(pred.select("row_id", F.col("label").cast("string").alias("label"),
-                                     decode("prediction", labels).alias("prediction"), score.alias("score")),
+    score = md.class1_score(pred).alias("score") if preset == "applicability" else md.class_scores(pred).alias("scores")
+    return stored_scores(pred.select("row_id", F.col("label").cast("string").alias("label"), score,
+                                     decode("prediction", labels).alias("prediction")),
                          "mlp-scores", train_v, test_v)
 
 
