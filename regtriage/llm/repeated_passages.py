@@ -5,7 +5,7 @@ by a window that also starts in a document with a smaller doc_id is removed.
 
 1. Candidates: each window is named by the smallest hash among the short
    shingles inside it.  Equal windows have equal names, and neighbouring windows
-   mostly share theirs, so a fifth of the positions stands for all of them.
+   mostly share theirs, so a quarter of the positions stands for all of them.
    Windows whose name occurs in one text only cannot recur.
 2. Confirmation: the remaining windows are grouped by their own hash, which
    gives the first document of each recurring passage.
@@ -32,7 +32,8 @@ from regtriage.sources.store import new_output_path
 from regtriage.workers import ship_package
 
 WINDOW = 13
-ANCHOR = 5
+# Words of the shingles that name windows: long enough to recur rarely by chance.
+ANCHOR = 7
 # Every window contains one of the pieces into which a passage is cut.
 PIECE = (WINDOW + 1) // 2
 # Characters that spell one word for the automaton; enough for 64**4 different words.
@@ -67,8 +68,7 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts.append(last - first)
                 digests.append(_digest(text[ends[row] : ends[row + 1]].split()))
                 found = named[first : max(first, last - WINDOW + 1)]
-                # Neighbouring windows mostly have the same name; rare repeats further on do no harm.
-                names.append(found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found)
+                names.append(np.unique(found))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests), ints(names, pa.int64())],
             ["doc_id", "n_words", "sha256", "names"],
@@ -211,7 +211,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     # Names that occur in more than one text, and the windows that carry them.
     marks = long_enough.join(firsts.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("names").alias("name"))
-    recurring = marks.groupBy("name").agg(F.min("doc_id").alias("l"), F.max("doc_id").alias("h")).where("l < h")
+    recurring = marks.groupBy("name").agg(F.count("*").alias("texts")).where("texts > 1")
     marked = marks.join(recurring.select("name"), "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
     windows = stored(
         texts.join(marked, "doc_id").mapInArrow(
