@@ -22,8 +22,11 @@ from regtriage.workers import ship_package
 PageReader = Callable[[bytes], list]
 
 _STREAM = re.compile(rb"<<(.*?)>>\s*stream\r?\n(.*?)\r?\n?endstream", re.S)
-_TOKEN = re.compile(rb"\((?:\\.|[^\\)])*\)|\[(?:\\.|[^\]])*\]|T\*|Tj|TJ|Td|TD|'|\"|ET", re.S)
-_STRING = re.compile(rb"\((?:\\.|[^\\)])*\)", re.S)
+# What this reader cannot turn into text: encryption, fonts with glyph numbers, packed objects.
+_BEYOND = re.compile(rb"/Encrypt|/Identity-H|/ObjStm")
+_NO_CONTENT = re.compile(rb"/Image|/Length1|/XRef|/Metadata|/FontFile")
+_TOKEN = re.compile(rb"\(|<<.*?>>|<[0-9A-Fa-f\s]*>|(?<![\w/])(?:T\*|Td|TD|ET)(?!\w)|'|\"", re.S)
+_BRACKET = re.compile(rb"\\.|[()]", re.S)
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f",
             b"(": b"(", b")": b")", b"\\": b"\\"}
 
@@ -51,32 +54,52 @@ def _unescape(raw: bytes) -> str:
     return out.decode("latin-1")
 
 
+def _string_end(content: bytes, at: int) -> int:
+    """Where the string that began before ``at`` ends; brackets inside it come in pairs."""
+    depth = 1
+    for m in _BRACKET.finditer(content, at):
+        depth += {b"(": 1, b")": -1}.get(m.group(), 0)
+        if not depth:
+            return m.end()
+    raise ValueError("unfinished string")
+
+
+def _shown_text(content: bytes) -> str:
+    lines, current, at = [], [], 0
+    while m := _TOKEN.search(content, at):
+        token, at = m.group(), m.end()
+        if token == b"(":
+            at = _string_end(content, at)
+            current.append(_unescape(content[m.end():at - 1]))
+        elif token.startswith(b"<"):
+            if not token.startswith(b"<<"):
+                digits = b"".join(token[1:-1].split()).decode()
+                current.append(bytes.fromhex(digits + "0" * (len(digits) % 2)).decode("latin-1"))
+        elif current:
+            lines.append("".join(current))
+            current = []
+    return "\n".join([*lines, "".join(current)] if current else lines)
+
+
 def simple_pdf_pages(data: bytes) -> list[str]:
     """Text of each content stream of a PDF, lines separated by newlines.
 
-    Raises ``ValueError`` for a file that is not a complete PDF.
+    Raises ``ValueError`` for a file that is not a complete PDF or holds what
+    this reader does not understand, so that no notice gets half a text.
     """
     if not data.startswith(b"%PDF-") or b"%%EOF" not in data[-1024:]:
         raise ValueError("not a complete PDF")
+    if _BEYOND.search(data):
+        raise ValueError("this PDF needs a fuller page reader")
     pages = []
-    for m in _STREAM.finditer(data):
-        head, body = m.group(1), m.group(2)
+    for head, content in _STREAM.findall(data):
+        if _NO_CONTENT.search(head):
+            continue
         if b"FlateDecode" in head:
-            body = zlib.decompress(body)
-        lines, current = [], []
-        for tok in _TOKEN.finditer(body):
-            t = tok.group(0)
-            if t.startswith(b"("):
-                current.append(_unescape(t[1:-1]))
-            elif t.startswith(b"["):
-                current.extend(_unescape(s.group(0)[1:-1]) for s in _STRING.finditer(t))
-            elif t in (b"T*", b"Td", b"TD", b"'", b'"', b"ET"):
-                if current:
-                    lines.append("".join(current))
-                    current = []
-        if current:
-            lines.append("".join(current))
-        pages.append("\n".join(lines))
+            content = zlib.decompress(content)
+        elif b"/Filter" in head:
+            raise ValueError("unknown filter")
+        pages.append(_shown_text(content))
     return pages
 
 

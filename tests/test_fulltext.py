@@ -118,6 +118,17 @@ def test_pdf_reader_and_text(spark):
     assert got == {"u1": "Crédito) rural linha dois fim", "u2": None}
 
 
+def test_pdf_reader_keeps_whole_strings_or_refuses():
+    # Made-up PDFs.
+    def pdf(content, head=b""):
+        return b"%PDF-1.4\n1 0 obj << " + head + b" >> stream\n" + content + b"\nendstream endobj\n%%EOF\n"
+
+    assert simple_pdf_pages(pdf(b"BT (a (b) c) Tj T* <4F 6C E1> Tj T* [(d) -20 (e)] TJ ET")) == ["a (b) c\nOlá\nde"]
+    for unreadable in (pdf(b"BT (a (b) Tj ET"), pdf(b"x", b"/Filter /LZWDecode"), pdf(b"<0001> Tj") + b"/Identity-H %%EOF"):
+        with pytest.raises(ValueError):
+            simple_pdf_pages(unreadable)
+
+
 def test_fulltext_table_rules(spark, sf001):
     full = FT.fulltexts_of(spark, sf001)
     resolved = FT.resolved_texts(spark, sf001)
@@ -134,7 +145,9 @@ def test_fulltext_table_rules(spark, sf001):
 def test_refetch_list_has_no_text(spark, sf001):
     listed = FT.links_to_refetch(spark, sf001)
     full = FT.fulltexts_of(spark, sf001)
-    assert listed.join(full, "link").where(~F.col("never_fetched") & F.col("last_error").isNull()).count() >= 0
+    without_pdfs = FT.resolved_texts(spark, sf001).where(F.length("text") > 0)
+    assert listed.count() > 0 and full.count() > 0
+    assert listed.join(without_pdfs, "link", "left_semi").count() == 0
     assert listed.where(F.col("never_fetched") != (F.col("attempts") == 0)).count() == 0
     assert listed.select("link").distinct().count() == listed.count()
 
