@@ -58,6 +58,10 @@ def common_columns(a: DataFrame, b: DataFrame) -> list[tuple[int, str]]:
     return [(i, c) for i, c in enumerate(a.columns) if c in b_names]
 
 
+# Parts into which the rows of one very frequent join key are dealt.
+SALTS = 64
+
+
 def unify_assessments(a: DataFrame, b: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Union the two workbooks into one assessment table.
 
@@ -107,8 +111,13 @@ def subject_table(assessments: DataFrame) -> DataFrame:
     """
     kept = drop_placeholders(assessments).withColumn("subject", tx.clean_subject("subject"))
     top = top_per_link(kept)
-    areas = area_sets(kept).withColumnRenamed("subject", "_area_subject")
-    joined = top.join(areas, top["subject"].eqNullSafe(areas["_area_subject"]), "left")
+    # All notices without a subject share one key, so it is dealt over SALTS parts.
+    no_subject = F.col("subject").isNull()
+    salts = F.when(no_subject, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    areas = area_sets(kept).select(F.col("subject").alias("_area_subject"), "areas", F.explode(salts).alias("_area_salt"))
+    top = top.withColumn("_salt", F.when(no_subject, F.pmod("row_id", F.lit(SALTS))).otherwise(0).cast("int"))
+    same = top["subject"].eqNullSafe(areas["_area_subject"]) & (top["_salt"] == areas["_area_salt"])
+    joined = top.join(areas, same, "left")
     return joined.select(
         "row_id", "link", "subject", "applicable", "relevance",
         F.coalesce("areas", F.array().cast("array<string>")).alias("areas"),
