@@ -41,8 +41,11 @@ def pr_curve(df: DataFrame, label: str, score: str, by: list[str] | None = None,
     per_score = with_quantile_bucket(per_score.withColumn("_neg_t", -F.col("threshold")), "_neg_t", "_pr_b",
                                      num_buckets)
     cum = cumulative_sums(per_score, [F.col("threshold").desc()], ["_pr_b"], ["pos", "neg"], by)
-    totals = df.groupBy(*by).agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("_p"))
-    out = cum.join(totals, by)
+    positives = F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("_p")
+    if user_by:
+        out = cum.join(df.groupBy(*by).agg(positives), by)
+    else:  # joining on the constant group would be a cartesian product
+        out = cum.withColumn("_p", F.lit(df.agg(positives).first()[0] or 0))
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     fn = F.col("_p") - tp
     return out.select(*user_by, "threshold", tp.alias("tp"), fp.alias("fp"), fn.alias("fn"),

@@ -83,3 +83,13 @@ def test_weighted_log_loss(spark):
 
 def test_roc_auc(spark, scored):
     assert M.roc_auc(scored, "label", "score") == pytest.approx(4.5 / 6)
+
+
+def test_pr_curve_joins_no_constant_group(spark, scored):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = M.pr_curve(scored, "label", "score")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
