@@ -7,6 +7,7 @@ its ``row_id``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regtriage.functions.tokens import tokenize, with_bigrams
 from regtriage.operators import features as fx
@@ -62,8 +63,9 @@ def subject_tfidf_sublinear(spark: SparkSession, data_dir: str,
     """Capped sublinear TF-IDF weights of subject unigrams in long form."""
     docs, tf = _corpus(spark, data_dir)
     vocab = fx.fit_vocabulary(tf, "row_id", max_features)
-    idf = fx.fit_idf(tf, "row_id", docs.count(), vocab)
-    return fx.tfidf_long(tf.join(vocab.select("term"), "term"), "row_id", idf, sublinear=True)
+    idf = vocab.select("term", fx.smoothed_idf(F.col("doc_count"), docs.count()).alias("idf"))
+    # At most max_features rows: broadcast, so that common terms are no hot join keys.
+    return fx.tfidf_long(tf, "row_id", F.broadcast(idf), sublinear=True)
 
 
 # ---------------------------------------------------------------------------
