@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regtriage.operators.ranking import default_buckets, rank_by_key, seeded_key
+from regtriage.sources.store import write_and_reload
 
 DEFAULT_SEED = 42
 
@@ -67,9 +68,9 @@ def three_way_split(df: DataFrame, label: str, id_col: str, seed: int = DEFAULT_
     The second stage puts ``ceil(0.5·m)`` held-out rows in ``test`` and the
     rest in ``validation``.
     """
-    # The first stage feeds both outputs and the second stage's counts: keep it.
-    first = stratified_split(df, label, id_col, held_out, seed, ("train", "held_out"), split_col,
-                             salt="split").persist()
+    # The first stage feeds both outputs and the second stage's counts: store it.
+    first = write_and_reload(stratified_split(df, label, id_col, held_out, seed, ("train", "held_out"), split_col,
+                                              salt="split"), "first-split")
     train = first.where(F.col(split_col) == "train")
     rest = stratified_split(first.where(F.col(split_col) == "held_out").drop(split_col), label, id_col,
                             test_of_held_out, seed, ("validation", "test"), split_col, salt="holdout")

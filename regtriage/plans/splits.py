@@ -14,6 +14,7 @@ from regtriage.functions import text as tx
 from regtriage.operators import sampling as sm
 from regtriage.plans.assessments import SUBJECT_TABLE_CTE
 from regtriage.plans.features import stored_subjects
+from regtriage.sources.store import write_and_reload
 
 SEED = sm.DEFAULT_SEED
 TEST_SHARE = Decimal("0.3")
@@ -61,13 +62,13 @@ def three_way_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def oversampled_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows of the relevance split, every class drawn up to the largest class size."""
     train = relevance_split(stored_subjects(spark, data_dir)).where(F.col("split") == "train")
-    # Oversampling scans its input several times (counts, ranks, draws): keep it.
-    return sm.oversample(train.select("row_id", "label").persist(), "label", "row_id", SEED)
+    # Oversampling scans its input several times (counts, ranks, draws): store it.
+    return sm.oversample(write_and_reload(train.select("row_id", "label"), "train-rows"), "label", "row_id", SEED)
 
 
 def shuffled_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oversampled training rows with a seeded permutation position."""
-    return sm.permutation(oversampled_train(spark, data_dir).persist(), ["label", "draw"], SEED).select(
+    return sm.permutation(write_and_reload(oversampled_train(spark, data_dir), "draws"), ["label", "draw"], SEED).select(
         "label", "draw", "row_id", "position")
 
 

@@ -19,6 +19,7 @@ from regtriage.operators import metrics as M
 from regtriage.operators import models as md
 from regtriage.operators import sampling as sm
 from regtriage.operators.features import CAPPED_VOCABULARY, TfidfModel, fit_tfidf
+from regtriage.operators.ranking import seeded_key
 from regtriage.plans.features import stored_subjects
 from regtriage.plans.fulltext import fulltexts_of
 from regtriage.plans.splits import applicability_split, class_sizes, relevance_split
@@ -50,6 +51,18 @@ def sorted_labels(df: DataFrame, label: str = "label") -> list:
             if r[0] is not None]
 
 
+# Labelled rows that a model is fitted on at most.  They bound the vocabulary, the
+# model and each pass of a fit; evaluation and scoring use all rows.
+FIT_ROWS = 200_000
+
+
+def fit_rows(rows: DataFrame, id_col: str = "row_id", most: int = FIT_ROWS) -> DataFrame:
+    """The training rows of a split; where there are more than ``most``, a seeded sample of about that many."""
+    train = rows.where(F.col("split") == "train")
+    share = most / max(train.count(), 1)
+    return train if share >= 1 else train.where(seeded_key(SEED, F.lit("fit"), id_col) < int(share * 2**63))
+
+
 # Rows of sparse TF-IDF vectors per partition of a cached feature matrix.
 ROWS_PER_PARTITION = 50_000
 
@@ -104,8 +117,8 @@ def binary_scores(model, test_v: DataFrame) -> DataFrame:
 
 def applicability_data(spark: SparkSession, data_dir: str, bigrams: bool) -> tuple[DataFrame, DataFrame]:
     rows = applicability_split(stored_subjects(spark, data_dir))
-    rows = with_terms(encode(rows, [0, 1]), "subject", bigrams).persist()
-    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    rows = write_and_reload(with_terms(encode(rows, [0, 1]), "subject", bigrams), "applicability-rows")
+    return fit_rows(rows), rows.where(F.col("split") == "test")
 
 
 def logistic_test_scores(spark: SparkSession, data_dir: str, max_iter: int = 1000) -> DataFrame:
@@ -150,8 +163,8 @@ def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applica
     else:
         rows = with_terms(relevance_split(stored_subjects(spark, data_dir)), "subject", bigrams=False)
         labels = sorted(tx.RATED_CLASSES)
-        rows = encode(rows, labels).persist()
-        train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+        rows = write_and_reload(encode(rows, labels), "relevance-rows")
+        train, test = fit_rows(rows), rows.where(F.col("split") == "test")
     _, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True)
     fitted = md.boosted_trees(multiclass=task != "applicability").fit(train_v)
     pred = fitted.transform(test_v)
@@ -171,8 +184,8 @@ def mlp_test_scores(spark: SparkSession, data_dir: str, preset: str = "applicabi
         rows = relevance_rows_any(stored_subjects(spark, data_dir))
         rows = sm.stratified_split(rows, "label", "row_id", Decimal("0.3"), SEED)
         labels, hidden = sorted(tx.RATED_CLASSES), (55, 30)
-        rows = with_terms(encode(rows, labels), "subject", bigrams=True).persist()
-        train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+        rows = write_and_reload(with_terms(encode(rows, labels), "subject", bigrams=True), "relevance-rows")
+        train, test = fit_rows(rows), rows.where(F.col("split") == "test")
     tf_model, train_v, test_v = featurize(train, test, bigrams=True)
     fitted = md.mlp(len(tf_model.vocabulary), hidden, len(labels), 500).fit(train_v)
     pred = fitted.transform(test_v)
@@ -221,7 +234,7 @@ def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | N
             ("precision_1", tp / (tp + fp) if tp + fp else 0.0), ("recall_1", best_recall(b)),
             ("f1_1", b["f1"]), ("macro_f1", macro["macro_f1"]), ("n_train", float(n_train)),
             ("n_test", float(n_test))]
-    for c in (train, test, train_v, test_v, scored):
+    for c in (train_v, test_v, scored):
         c.unpersist()
     return spark.createDataFrame(rows, "metric string, value double")
 
@@ -241,10 +254,11 @@ def relevance_training_data(spark: SparkSession, data_dir: str):
     """Split, oversampled training rows with class weights, and vectors for every split."""
     labels = sorted(tx.RATED_CLASSES)
     subjects = stored_subjects(spark, data_dir)
-    rows = encode(with_terms(relevance_split(subjects), "subject", bigrams=False), labels).persist()
-    train = rows.where(F.col("split") == "train")
+    rows = encode(with_terms(relevance_split(subjects), "subject", bigrams=False), labels)
+    rows = write_and_reload(rows, "relevance-rows")
+    train = fit_rows(rows)
     tf_model = fit_tfidf(train, "row_id", "terms")
-    over = sm.oversample(train.select("row_id", "label"), "label", "row_id", SEED).persist()
+    over = write_and_reload(sm.oversample(train.select("row_id", "label"), "label", "row_id", SEED), "oversampled-rows")
     weights = sm.inverse_frequency_weights(class_sizes(over), "label", labels).select(
         "label", F.col("weight").alias("w"))
     train_rows = over.join(train.drop("label"), "row_id").join(F.broadcast(weights), "label")
@@ -289,6 +303,8 @@ def validation_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation macro F1 per training round and the round kept."""
     _, _, train_v, others, _ = relevance_training_data(spark, data_dir)
     history, _ = select_on_validation(train_v, others.where(F.col("split") == "validation"))
+    train_v.unpersist()
+    others.unpersist()
     best = max(history, key=lambda h: (h[1], -h[0]))[0]
     return spark.createDataFrame([(r, f, r == best) for r, f in history], "round int, macro_f1 double, best boolean")
 
@@ -356,8 +372,8 @@ def fulltext_applicability_data(spark: SparkSession, data_dir: str, bigrams: boo
     full = stored_fulltexts(spark, data_dir)
     rows = full.withColumn("label", F.col("applicable").cast("int"))
     rows = sm.stratified_split(rows, "label", "link", Decimal("0.3"), SEED)
-    rows = with_terms(encode(rows, [0, 1]), "text", bigrams).persist()
-    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    rows = write_and_reload(with_terms(encode(rows, [0, 1]), "text", bigrams), "fulltext-rows")
+    return fit_rows(rows, "link"), rows.where(F.col("split") == "test")
 
 
 def _binary_model(name: str, n_features: int, n_train: int, plain_trees: int = 300):
@@ -390,7 +406,7 @@ def fulltext_applicability_experiment(spark: SparkSession, data_dir: str,
         rep = threshold_report(scored, {"tuned": tuned, "default": 0.5}).withColumn("model", F.lit(name))
         out = rep if out is None else out.unionByName(rep)
     return small_result(out.select("model", "cutoff", "threshold", "label", "precision", "recall", "f1", "support"),
-                        train, test, train_v, test_v, weighted)
+                        train_v, test_v, weighted)
 
 
 def threshold_report(scored: DataFrame, cutoffs: dict) -> DataFrame:
@@ -430,7 +446,7 @@ def compare_applicability_models(spark: SparkSession, data_dir: str, models=BINA
         {"label": F.col("label").cast("string"), "pred": F.col("pred").cast("string")}), "label", "pred", ["0", "1"])
     log.info("best applicability model %s, confusion matrix %s", winner, [tuple(r) for r in cm.collect()])
     return small_result(board.select("model", "accuracy", "f1", "threshold", "rank", "best"),
-                        board, scored, train, test, train_v, test_v)
+                        board, scored, train_v, test_v)
 
 
 def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_MODELS) -> DataFrame:
@@ -440,8 +456,8 @@ def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_M
         "label", F.col("relevance"))
     labels = sorted_labels(rows)
     rows = sm.stratified_split(rows, "label", "link", Decimal("0.3"), SEED)
-    rows = with_terms(encode(rows, labels), "text", bigrams=False).persist()
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    rows = write_and_reload(with_terms(encode(rows, labels), "text", bigrams=False), "fulltext-rows")
+    train, test = fit_rows(rows, "link"), rows.where(F.col("split") == "test")
     tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True, id_col="link")
     n_train, k = train_v.count(), len(labels)
     estimators = {}
@@ -470,4 +486,4 @@ def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_M
              [tuple(r) for r in M.confusion_matrix(w, "label", "predicted", labels).collect()],
              [tuple(r) for r in M.classification_report(w, "label", "predicted").collect()])
     return small_result(board.select("model", "accuracy", "macro_f1", "rank", "best"),
-                        board, preds, rows, train_v, test_v)
+                        board, preds, train_v, test_v)

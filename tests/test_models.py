@@ -50,3 +50,17 @@ def test_weighted_classifier_scores(spark, sf001):
     assert {r.split for r in rows} == {"validation", "test"}
     subjects = stored_subjects(spark, sf001)
     assert subjects.count() > 0
+
+
+def test_fit_rows_are_bounded(spark):
+    rows = spark.range(4000).selectExpr("id AS row_id", "if(id % 4 = 0, 'test', 'train') AS split")
+    assert T.fit_rows(rows).count() == 3000
+    some = T.fit_rows(rows, most=1000)
+    assert 850 < some.count() < 1150
+    assert some.where("split != 'train'").count() == 0
+
+
+def test_no_cached_table_is_left(spark, sf001):
+    spark.catalog.clearCache()
+    T.logistic_test_scores(spark, sf001, max_iter=5)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
