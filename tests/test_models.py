@@ -64,3 +64,17 @@ def test_no_cached_table_is_left(spark, sf001):
     spark.catalog.clearCache()
     T.logistic_test_scores(spark, sf001, max_iter=5)
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_fulltext_experiment_tunes_its_cutoff(spark, sf001):
+    report = T.fulltext_applicability_experiment(spark, sf001, models=("logistic",)).collect()
+    f1 = {(r.cutoff, r.label): r.f1 for r in report}
+    assert set(f1) == {(c, k) for c in ("tuned", "default") for k in ("0", "1", "accuracy")}
+    assert f1["tuned", "1"] >= f1["default", "1"] - 1e-6
+    assert {r.threshold for r in report if r.cutoff == "default"} == {0.5}
+
+
+def test_comparison_of_applicability_models(spark, sf001):
+    board = T.compare_applicability_models(spark, sf001, models=("logistic", "mlp")).collect()
+    assert {(r.model, r["rank"]) for r in board} in ({("logistic", 1), ("mlp", 2)}, {("logistic", 2), ("mlp", 1)})
+    assert [r.f1 for r in board if r.best] == [max(r.f1 for r in board)]
