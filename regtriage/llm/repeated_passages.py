@@ -153,7 +153,7 @@ def _strip_block(documents: pd.DataFrame, passages: pd.DataFrame) -> pd.DataFram
     automaton.make_automaton()
 
     rows, unknown = [], _letters(0)
-    for doc_id, text in zip(documents["doc_id"], documents["text"]):
+    for doc_id, text in documents[["doc_id", "text"]].drop_duplicates().itertuples(index=False):
         words = text.encode().split()
         spelling = "".join([spelled.get(w, unknown) for w in words])
         covered = np.zeros(len(words) + 1, np.int64)
@@ -179,8 +179,8 @@ def _strip_block(documents: pd.DataFrame, passages: pd.DataFrame) -> pd.DataFram
                     covered[end + ahead] -= 1
         gone = np.cumsum(covered[:-1]) > 0
         kept = [w for w, out in zip(words, gone.tolist()) if not out]
-        rows.append((doc_id, len(words) - len(kept), _digest(kept), b" ".join(kept)))
-    return pd.DataFrame(rows, columns=["doc_id", "n_removed", "sha256", "kept_text"])
+        rows.append((doc_id, _digest(words), len(words) - len(kept), _digest(kept), b" ".join(kept)))
+    return pd.DataFrame(rows, columns=["doc_id", "sha256", "n_removed", "kept", "kept_text"]).drop_duplicates(["doc_id", "sha256"])
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     unchanged; the digest is that of the kept words joined by single spaces.  A
     null, empty or blank text has no words.  A text of fewer than ``WINDOW``
     words has no window and stays whole.  Rows without a doc_id have no earlier
-    document and stay whole.  Of texts with the same words only the first is
+    document and stay whole.  Repeated rows get the same result each.  Of texts with the same words only the first is
     searched for passages; the others lose all their words, as each of their
     windows starts in the first.  An empty table gives an empty result.
     """
@@ -243,13 +243,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     stripped = (
         texts.join(later, "doc_id", "left_semi").select(block, "doc_id", "text").groupBy("block")
         .cogroup(passages.groupBy("block"))
-        .applyInPandas(_strip_block, "doc_id long, n_removed long, sha256 string, kept_text binary")
+        .applyInPandas(_strip_block, "doc_id long, sha256 string, n_removed long, kept string, kept_text binary")
     )
-    stripped = stored(stripped, "stripped").select("doc_id", "n_removed", F.col("sha256").alias("kept"), "kept_text")
+    stripped = stored(stripped, "stripped")
     copied = firsts.where("copies > 1").select("sha256", F.col("doc_id").alias("first_copy"))
     copy = F.coalesce(F.col("first_copy") < F.col("doc_id"), F.lit(False))
     return (
-        named.drop("names").join(stripped, "doc_id", "left").join(copied, "sha256", "left")
+        named.drop("names").join(stripped, ["doc_id", "sha256"], "left").join(copied, "sha256", "left")
         .select(
             "doc_id", "n_words",
             F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).cast("long").alias("n_removed"),
