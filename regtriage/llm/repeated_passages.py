@@ -7,8 +7,9 @@ by a window that also starts in a document with a smaller doc_id is removed.
    shingles inside it.  Equal windows have equal names, and neighbouring windows
    mostly share theirs, so a quarter of the positions stands for all of them.
    Windows whose name occurs in one text only cannot recur.
-2. Confirmation: the remaining windows are grouped by their own hash, which
-   gives the first document of each recurring passage.
+2. Confirmation: neighbouring windows with the same name form a run.  Runs are
+   grouped by the hashes of their windows, and the windows of distinct runs by
+   their own, which gives the first document of each recurring passage.
 3. Location: documents are dealt into blocks of bounded size.  Each block gets
    the passages that occur in it, cut from their first documents, compiles them
    into an Aho-Corasick automaton over words and streams its documents through.
@@ -75,35 +76,56 @@ def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Position and hash of each document's windows that have a recurring name."""
+def _candidate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's windows that have a recurring name, in runs of neighbours that share it.
+
+    ``place`` is the first window of a run and ``hashes`` are those of its windows.
+    """
+    longest = WINDOW - ANCHOR + 1
     for batch in batches:
-        places, hashes, row = [], [], 0
+        rows, places, begins, hashes = [], [], [], []
+        row = total = 0
         for _, data, offsets in text_slices(batch["text"]):
             words = find_words(data, offsets)
             named, whole = _window_names(words.hash), window_hashes(words.hash, WINDOW).view(np.int64)
             for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
                 last = max(first, last - WINDOW + 1)
-                recurring = batch["names"][row].values.to_numpy()
-                at = np.flatnonzero(np.isin(named[first:last], recurring))
-                places.append(at)
-                hashes.append(whole[first:last][at])
+                at = np.flatnonzero(np.isin(named[first:last], batch["names"][row].values.to_numpy()))
+                name = named[first + at]
+                apart = np.flatnonzero((np.diff(at) > 1) | (name[1:] != name[:-1])) + 1
+                lengths = np.diff(np.concatenate([[0], apart, [len(at)]]))
+                # A name that repeats within a few words could make a run of any length.
+                within = np.arange(len(at)) - np.repeat(np.concatenate([[0], apart]), lengths)
+                begin = np.flatnonzero(within % longest == 0)
+                rows.append(np.full(len(begin), row))
+                places.append(at[begin])
+                begins.append(total + begin)
+                hashes.append(whole[first + at])
+                total += len(at)
                 row += 1
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], ints(places, pa.int32()), ints(hashes, pa.int64())], ["doc_id", "places", "hashes"]
-        )
+        if total:
+            ends = pa.array(np.append(np.concatenate(begins), total).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["doc_id"].take(pa.array(np.concatenate(rows))),
+                    pa.array(np.concatenate(places).astype(np.int32)),
+                    pa.ListArray.from_arrays(ends, pa.array(np.concatenate(hashes))),
+                ],
+                ["doc_id", "place", "hashes"],
+            )
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the text of runs of overlapping windows out of their first document."""
+    """Cut the text of overlapping windows out of their first document."""
     for batch in batches:
         cut = []
-        for text, places in zip(batch["text"], batch["places"]):
-            words, at = text.as_py().encode().split(), np.sort(places.values.to_numpy())
+        for text, spans in zip(batch["text"], batch["spans"]):
+            words = text.as_py().encode().split()
+            at = np.unique(np.concatenate([np.arange(s["place"], s["place"] + s["n"]) for s in spans.as_py()]))
             runs = np.split(at, np.flatnonzero(np.diff(at) > 1) + 1)
             cut.append([b" ".join(words[run[0] : run[-1] + WINDOW]) for run in runs])
         yield pa.RecordBatch.from_arrays(
-            [batch["block"], batch["first_doc"], pa.array(cut, pa.list_(pa.binary()))], ["block", "first_doc", "passages"]
+            [batch["block"], batch["doc_id"], pa.array(cut, pa.list_(pa.binary()))], ["block", "first_doc", "passages"]
         )
 
 
@@ -209,35 +231,37 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     long_enough = named.where(F.col("doc_id").isNotNull() & (F.col("n_words") >= WINDOW))
     firsts = long_enough.groupBy("sha256").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
-    # Names that occur in more than one text, and the windows that carry them.
+    # Names that occur in more than one text, and the runs of windows that carry them.
     marks = long_enough.join(firsts.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("names").alias("name"))
     recurring = marks.groupBy("name").agg(F.count("*").alias("texts")).where("texts > 1")
     marked = marks.join(recurring.select("name"), "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
-    windows = stored(
-        texts.join(marked, "doc_id").mapInArrow(
-            _candidate_windows, "doc_id long, places array<int>, hashes array<long>"
-        ).where("size(places) > 0"),
-        "windows",
-    ).select("doc_id", F.explode(F.arrays_zip("places", "hashes")).alias("w")).select("doc_id", "w.places", "w.hashes")
-
-    # The first document of each recurring window, and the later ones that hold it.
-    origin = windows.groupBy("hashes").agg(
-        F.min(F.struct("doc_id", "places")).alias("origin"), F.max("doc_id").alias("latest")
-    ).where("origin.doc_id < latest")
-    repeats = stored(
-        windows.join(origin, "hashes").where("doc_id > origin.doc_id")
-        .groupBy("doc_id", F.col("origin.doc_id").alias("first_doc"))
-        .agg(F.collect_set("origin.places").alias("places")),
-        "repeats",
+    runs = stored(
+        texts.join(marked, "doc_id").mapInArrow(_candidate_runs, "doc_id long, place int, hashes array<long>"), "runs"
+    ).withColumn("run", F.xxhash64("hashes"))
+
+    # A run that an earlier document has too is one repeat.  In the document where
+    # a run is new, its windows can still be old ones in other surroundings; they
+    # are compared one by one, each as it stands in the first document of a run.
+    first = F.min("doc_id").alias("first_doc"), F.min_by("place", "doc_id").alias("first_place")
+    new_runs = stored(runs.groupBy("run").agg(*first, F.first("hashes").alias("hashes")), "new-runs")
+    sizes = new_runs.select("run", "first_doc", F.col("first_place").alias("place"), F.size("hashes").alias("n"))
+    old_runs = runs.select("doc_id", "run").join(sizes, "run").where("doc_id > first_doc").drop("run")
+    windows = new_runs.select(F.col("first_doc").alias("doc_id"), "first_place", F.posexplode("hashes").alias("k", "window")).select(
+        "doc_id", (F.col("first_place") + F.col("k")).alias("place"), "window"
+    )
+    new_windows = windows.groupBy("window").agg(*first, F.max("doc_id").alias("latest")).where("first_doc < latest")
+    old_windows = windows.drop("place").join(new_windows, "window").where("doc_id > first_doc").select(
+        "doc_id", "first_doc", F.col("first_place").alias("place"), F.lit(1).alias("n")
     )
+    repeats = stored(old_runs.unionByName(old_windows), "repeats")
 
     later = repeats.select("doc_id").distinct()
     words = named.join(later, "doc_id", "left_semi").agg(F.sum("n_words")).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.lit(1 + words // BLOCK_WORDS)).alias("block")
+    # The texts are joined under the same column names as below, so that Spark shuffles them once for both.
     passages = (
-        repeats.select(block, "first_doc", F.explode("places").alias("place"))
-        .groupBy("block", "first_doc").agg(F.collect_set("place").alias("places"))
-        .join(texts.withColumnRenamed("doc_id", "first_doc"), "first_doc").select("block", "first_doc", "text", "places")
+        repeats.groupBy(block, "first_doc").agg(F.collect_set(F.struct("place", "n")).alias("spans"))
+        .withColumnRenamed("first_doc", "doc_id").join(texts, "doc_id").select("block", "doc_id", "text", "spans")
         .mapInArrow(_passages, "block long, first_doc long, passages array<binary>")
     )
     stripped = (
