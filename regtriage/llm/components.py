@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regtriage.sources.store import new_output_path
+from regtriage.llm.steps import stored
 
 
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
@@ -16,18 +16,11 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     edge list never grows, each step is one aggregation and one join, and each
     round is written out, so a lost executor costs a re-read.
     """
-    spark = edges.sparkSession
-
-    def stored(df: DataFrame) -> DataFrame:
-        path = new_output_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    links = stored(edges.where("a <> b").select(high.alias("a"), low.alias("b")).distinct())
+    links = stored(edges.where("a <> b").select(high.alias("a"), low.alias("b")).distinct(), name)
     before = state(links)
     while before[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -35,7 +28,7 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
         large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = stored(small.unionByName(smallest.withColumnRenamed("m", "b")).distinct())
+        links = stored(small.unionByName(smallest.withColumnRenamed("m", "b")).distinct(), name)
         after = state(links)
         if after == before:
             break

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regtriage.llm.components import connected_components
+from regtriage.llm.steps import stored
 from regtriage.llm.words import find_words, ints, text_slices, window_hashes
-from regtriage.sources.store import new_output_path
 from regtriage.workers import ship_package
 
 SHINGLE = 5
@@ -138,13 +138,6 @@ def _inverted_lists(postings: DataFrame) -> DataFrame:
 
 def near_duplicate_links(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     """(node, component) of the linked documents among ``sketches``, one row per distinct set."""
-    spark = documents.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = new_output_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     kept = F.size("sketch")
     postings = sketches.select(
         F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), kept.alias("kept"),
@@ -216,14 +209,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     doc_id.  A row without doc_id keeps a null component_id and is kept.  An
     empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     documents = documents.select("doc_id", "text")
-    path = new_output_path(spark, "sketches")
-    documents.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, set_key binary, sketch array<long>"
-    ).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = stored(
+        documents.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, sketch array<long>"), "sketches"
+    )
     classes = (
         sketches.where("n_shingles > 0").groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

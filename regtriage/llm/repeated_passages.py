@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regtriage.llm.steps import stored
 from regtriage.llm.words import find_words, ints, text_slices, window_hashes
-from regtriage.sources.store import new_output_path
 from regtriage.workers import ship_package
 
 WINDOW = 13
@@ -216,15 +216,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     searched for passages; the others lose all their words, as each of their
     windows starts in the first.  An empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     texts = documents.select("doc_id", "text")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = new_output_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     named = stored(
         texts.mapInArrow(_names, "doc_id long, n_words long, sha256 string, names array<long>"), "window-names"
     )
@@ -234,7 +228,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     # Names that occur in more than one text, and the runs of windows that carry them.
     marks = long_enough.join(firsts.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("names").alias("name"))
     recurring = marks.groupBy("name").agg(F.count("*").alias("texts")).where("texts > 1")
-    marked = marks.join(recurring.select("name"), "name").groupBy("doc_id").agg(F.collect_set("name").alias("names"))
+    marked = stored(
+        marks.join(recurring.select("name"), "name").groupBy("doc_id").agg(F.collect_set("name").alias("names")), "recurring-names"
+    )
     runs = stored(
         texts.join(marked, "doc_id").mapInArrow(_candidate_runs, "doc_id long, place int, hashes array<long>"), "runs"
     ).withColumn("run", F.xxhash64("hashes"))
