@@ -82,7 +82,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     shaped = list(found)
     for start, end in named_literals(text):
-        if not any(a < end and start < b for a, b, _ in shaped):
+        if not any(a <= start and end <= b for a, b, _ in shaped):
             found.append((start, end, "named"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
