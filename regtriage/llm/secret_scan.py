@@ -38,7 +38,19 @@ _PAIR = re.compile(
     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'#;,<>(){}\[\]]++))"""
 )
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
-_PLACEHOLDER = re.compile(r"(?i)^[\[<{]|change|example|placeholder|dummy|your|\$|%|\*|xxx|none|null|true|false|//")
+# Whole values that stand for a credential: variables, format fields, names in
+# brackets, runs of x or *, and addresses without a part that could be a key.
+_TEMPLATE = re.compile(
+    r"""\$\{[\w.:-]+\}|\$\([^()]*\)|\$(?:[A-Za-z_]+(?:\.[A-Za-z_]+|-)?|[A-Z_][A-Z0-9_]*)|%[a-z]|%\(\w+\)[a-z]|%[A-Za-z_]+%"""
+    r"""|\{\{[^{}]*\}\}|\{[\w.:-]*\}|<[\w.:/-]+>|\[[\w.:-]+\]|[xX*._-]+|\*+[A-Za-z]+\*+"""
+    r"""|https?://(?!\S*[A-Za-z0-9]{20})[^\s@?]+"""
+)
+# Words that say "put your own here", perhaps with others and a short number.
+_STAND_IN = "placeholder|undefined|changeme|changeit|example|replace|change|insert|dummy|false|your|none|null|true|todo"
+_PLACEHOLDER = re.compile(
+    rf"(?i)(?=.*(?:{_STAND_IN}))(?:(?>{_STAND_IN}|credentials?|passphrase|password|passwd|access|client|secret|string|token"
+    r"|value|admin|auth|here|pass|this|user|with|api|key|the|pwd|db|id|in|it|me|my|to)[\s._-]*+)++\d{0,3}"
+)
 
 # How surely a part of a name means a credential.
 SENSITIVE = {
@@ -57,7 +69,7 @@ def name_weight(name: str) -> float:
 
 def literal_strength(value: str) -> float:
     """0 for placeholders and short or plain words, up to 1 for 40 bits of entropy or more."""
-    if len(value) < 8 or " " in value or _PLACEHOLDER.search(value) or value.isalpha():
+    if len(value) < 8 or " " in value or value.isalpha() or _TEMPLATE.fullmatch(value) or _PLACEHOLDER.fullmatch(value):
         return 0.0
     counts = Counter(value).values()
     return min(1.0, -sum(n * math.log2(n / len(value)) for n in counts) / 40)
