@@ -1,8 +1,8 @@
 """Secrets in texts: known shapes, and literals assigned to sensitive names.
 
 Three patterns find values of known shape.  Beyond them, assignments in source
-code and configuration (``name = "value"``, ``"name": 'value'``, ``name: value``)
-are read as pairs of a name and a literal.  Names that hold a literal are
+code and configuration (``name = "value"``, ``"name": 'value'``, ``name: value``,
+``name: type = "value"``) are read as pairs of a name and a literal.  Names that hold a literal are
 followed through later assignments (``KEY = "..."`` and then ``password = KEY``),
 and each literal is scored by the most sensitive name that it reaches and by how
 much it looks like a real credential.
@@ -31,10 +31,18 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-# A name, an assignment sign, and a quoted or bare value.  Possessive
-# quantifiers keep the search linear on very long words and lines.
+# The type in ``name: type = value`` (Python, TypeScript, Rust) and ``name type = value`` (Go).
+_TYPE = r"""(?:&(?:'\w++[ \t]++)?+)?+[A-Za-z_][\w.]*+(?:\[[^\]\n]{0,80}\]++|<[^>\n]{0,80}>++)*+\??+"""
+_TYPED = (
+    rf"""(?:[ \t]*+:[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+"""
+    r"""|(?<!\bconst)(?<!\bvar)(?<!\blet)[ \t]++(?:\*|\[\d*\])*+(?:string|byte|rune)\b)[ \t]*+"""
+    # Without spaces around it, the sign may be the end of a bare value in Base64.
+    r"""(?:=(?=[ \t]*+["'])|(?<=[ \t])=(?=[ \t]))"""
+)
+# A name, perhaps a type, an assignment sign, and a quoted or bare value.
+# Possessive quantifiers keep the search linear on very long words and lines.
 _PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|:|=(?!=))[ \t]*+"""
+    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?(?:{_TYPED}|[ \t]*+(?::=|=>|:|=(?!=)))[ \t]*+"""
     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'#;,<>(){}\[\]]++))"""
 )
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
