@@ -37,8 +37,8 @@ def _hashes(text: str) -> np.ndarray:
     return find_words(data, np.array([0, len(data)]), fold_case=True).hash
 
 
-def _grams(hashes: np.ndarray) -> np.ndarray:
-    return np.unique(window_hashes(hashes, min(GRAM, len(hashes)))) if len(hashes) else hashes
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    return np.unique(window_hashes(hashes, size))
 
 
 class ItemIndex:
@@ -60,8 +60,11 @@ class ItemIndex:
         self.block_most = np.maximum.reduceat(self.impact, starts, axis=1)
         self.stride = int(length.max())
         # Question and answer: the last third of an item's words answers the rest.
-        self.question = [_grams(w[: len(w) - len(w) // 3]) for w in words]
-        self.answer = [_grams(w[len(w) - len(w) // 3 :]) for w in words]
+        # In a short item both reach into each other to fill a triple, as one or two
+        # words alone are in many texts; an item of one or two words counts whole.
+        self.gram = [min(GRAM, len(w)) for w in words]
+        self.question = [_grams(w[: max(len(w) - len(w) // 3, n)], n) for w, n in zip(words, self.gram)]
+        self.answer = [_grams(w[-max(len(w) // 3, n) :], n) for w, n in zip(words, self.gram)]
 
     def matches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) for texts whose words begin at ``first``."""
@@ -80,15 +83,15 @@ class ItemIndex:
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
         for p in np.flatnonzero((most >= LEAST_SCORE).any(axis=1)):
             own = slice(start[p], end[p + 1] if joined[p] else end[p])
-            impact, grams = self.impact[np.unique(term[own])], None
+            impact, grams = self.impact[np.unique(term[own])], {}
             for block in np.flatnonzero(most[p] >= LEAST_SCORE):
                 score = impact[:, block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS].sum(axis=0)
                 for k in np.flatnonzero(score >= LEAST_SCORE):
                     item = block * BLOCK_ITEMS + k
-                    grams = _grams(hashes[own]) if grams is None else grams
-                    question, answer = (
-                        np.isin(part, grams).mean() if len(part) else 1.0 for part in (self.question[item], self.answer[item])
-                    )
+                    size = self.gram[item]
+                    if size not in grams:
+                        grams[size] = _grams(hashes[own], size)
+                    question, answer = (np.isin(part, grams[size]).mean() for part in (self.question[item], self.answer[item]))
                     if min(question, answer) >= LEAST_OVERLAP:
                         key = (int(text[p]), int(item))
                         found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (float(score[k]), float(question), float(answer)))
