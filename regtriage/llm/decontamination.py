@@ -9,7 +9,6 @@ reported whose question and answer both occur in the passage.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regtriage.llm.words import find_words, text_slices, window_hashes
+from regtriage.llm.steps import stored
+from regtriage.llm.words import find_words, ints, text_slices, window_hashes
 from regtriage.workers import ship_package
 
 K1, B = 1.2, 0.75
@@ -30,35 +30,53 @@ LEAST_OVERLAP = 0.5
 GRAM = 3
 # Limits of one index; a larger benchmark is searched in several passes.
 INDEX_ITEMS, INDEX_WORDS = 256, 20_000
-
-
-def _hashes(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return find_words(data, np.array([0, len(data)]), fold_case=True).hash
+LEAST_STRIDE = 16
 
 
 def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(window_hashes(hashes, size))
 
 
+def _stride(length: int) -> int:
+    """Half the length of the passages that are compared with an item of ``length`` words.
+
+    A power of two, so that many items share their passages, with room for a
+    copy that has a quarter more words than the item.
+    """
+    return max(LEAST_STRIDE, 1 << (length * 5 // 4 - 1).bit_length())
+
+
 class ItemIndex:
-    """BM25 impacts of benchmark items, as shares of each item's score for its own text."""
+    """BM25 impacts of benchmark items, as shares of each item's score for its own text.
+
+    ``items`` are ids and word hashes.  ``vocabulary`` has their distinct words in
+    order, and ``holders`` how many items of the whole benchmark have each; its
+    number of items and their mean length are the other two.  So an item's
+    impacts do not depend on the items that share its index.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
-        words = [_hashes(text) for _, text in items]
+    def __init__(
+        self, items: list[tuple[int, np.ndarray]], vocabulary: np.ndarray, holders: np.ndarray, n_items: int, mean_length: float
+    ):
+        items = sorted(items, key=lambda item: _stride(len(item[1])))
+        words = [w for _, w in items]
         self.ids = np.array([i for i, _ in items])
-        self.vocabulary = np.unique(np.concatenate(words))
+        self.vocabulary = vocabulary
         counts = np.zeros((len(self.vocabulary) + 1, len(items)), np.float32)
         for k, own in enumerate(words):
             np.add.at(counts[:, k], np.searchsorted(self.vocabulary, own), 1)
-        length = np.array([len(w) for w in words], np.float32)
-        holders = (counts > 0).sum(axis=1, keepdims=True)
-        idf = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
-        impact = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / length.mean()))
+        length = np.array([len(w) for w in words])
+        idf = np.append(np.log1p((n_items - holders + 0.5) / (holders + 0.5)), 0)[:, None]
+        impact = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
         self.impact = (impact / impact.sum(axis=0)).astype(np.float32)
-        starts = np.arange(0, len(items), BLOCK_ITEMS)
-        self.block_most = np.maximum.reduceat(self.impact, starts, axis=1)
-        self.stride = int(length.max())
+        # For each stride, the first item of each block, the end of the last, and the blocks' maxima.
+        strides = np.array([_stride(len(w)) for w in words])
+        self.groups = []
+        for stride in np.unique(strides):
+            a, b = np.searchsorted(strides, [stride, stride + 1])
+            starts = np.arange(a, b, BLOCK_ITEMS)
+            most = np.maximum.reduceat(self.impact[:, a:b], starts - a, axis=1)
+            self.groups.append((int(stride), np.append(starts, b), most))
         # Question and answer: the last third of an item's words answers the rest.
         # In a short item both reach into each other to fill a triple, as one or two
         # words alone are in many texts; an item of one or two words counts whole.
@@ -70,14 +88,21 @@ class ItemIndex:
         """(text, item, score, question overlap, answer overlap) for texts whose words begin at ``first``."""
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         term = np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
-        # Two consecutive steps of the longest item's length hold any item whole.
-        steps = [np.arange(a, b, self.stride) for a, b in zip(first[:-1], first[1:])]
+        for stride, blocks, block_most in self.groups:
+            yield from self._group_matches(hashes, term, first, stride, blocks, block_most)
+
+    def _group_matches(
+        self, hashes: np.ndarray, term: np.ndarray, first: np.ndarray, stride: int, blocks: np.ndarray, block_most: np.ndarray
+    ) -> Iterator[tuple[int, int, float, float, float]]:
+        """The matches of the items that have one stride."""
+        # Two consecutive steps hold any item whole.
+        steps = [np.arange(a, b, stride) for a, b in zip(first[:-1], first[1:])]
         text = np.repeat(np.arange(len(steps)), [len(s) for s in steps])
         if not len(text):
             return
         start = np.concatenate(steps)
         end = np.minimum(np.append(start[1:], len(hashes)), first[1:][text])
-        most = np.add.reduceat(self.block_most[term], start, axis=0)
+        most = np.add.reduceat(block_most[term], start, axis=0)
         joined = np.append(text[1:] == text[:-1], False)
         most[:-1] += np.where(joined[:-1, None], most[1:], 0)
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
@@ -85,9 +110,9 @@ class ItemIndex:
             own = slice(start[p], end[p + 1] if joined[p] else end[p])
             impact, grams = self.impact[np.unique(term[own])], {}
             for block in np.flatnonzero(most[p] >= LEAST_SCORE):
-                score = impact[:, block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS].sum(axis=0)
+                score = impact[:, blocks[block] : blocks[block + 1]].sum(axis=0)
                 for k in np.flatnonzero(score >= LEAST_SCORE):
-                    item = block * BLOCK_ITEMS + k
+                    item = blocks[block] + k
                     size = self.gram[item]
                     if size not in grams:
                         grams[size] = _grams(hashes[own], size)
@@ -99,21 +124,41 @@ class ItemIndex:
             yield row, int(self.ids[item]), *values
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, data, offsets in text_slices(batch["text"]):
+            words = find_words(data, offsets, fold_case=True)
+            lists = np.split(words.hash.view(np.int64), words.first[1:-1])
+            yield pa.RecordBatch.from_arrays([batch["item_id"].slice(row, len(lists)), ints(lists, pa.int64())], ["item_id", "words"])
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of bounded size over all items that have words."""
-    items: list[tuple[int, str]] = []
-    words = 0
-    for item_id, text in benchmark.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator():
-        size = len(re.findall(r"\S+", text))
-        if not text.split():
-            continue
-        if items and (len(items) == INDEX_ITEMS or words + size > INDEX_WORDS):
-            yield ItemIndex(items)
-            items, words = [], 0
-        items.append((item_id, text))
-        words += size
-    if items:
-        yield ItemIndex(items)
+    """Indexes of bounded size over all items that have words, weighted by the whole benchmark."""
+    spark = benchmark.sparkSession
+    given = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    table = stored(given.mapInArrow(_item_words, "item_id long, words array<long>").where("size(words) > 0"), "benchmark-words")
+    n_items, mean_length = table.agg(F.count("*"), F.avg(F.size("words"))).first()
+    if not n_items:
+        return
+    distinct = table.select(F.explode(F.array_distinct("words")).alias("word"))
+    holders = stored(distinct.groupBy("word").agg(F.count("*").alias("holders")), "benchmark-holders")
+
+    def index(items: list[tuple[int, np.ndarray]]) -> ItemIndex:
+        vocabulary = np.unique(np.concatenate([w for _, w in items]))
+        own = spark.createDataFrame(pa.table({"word": vocabulary.view(np.int64)}))
+        found = holders.join(F.broadcast(own), "word").toArrow()
+        order = np.argsort(found["word"].to_numpy().view(np.uint64))
+        return ItemIndex(items, vocabulary, found["holders"].to_numpy()[order], n_items, mean_length)
+
+    items: list[tuple[int, np.ndarray]] = []
+    size = 0
+    for item_id, words in table.toLocalIterator():
+        if items and (len(items) == INDEX_ITEMS or size + len(words) > INDEX_WORDS):
+            yield index(items)
+            items, size = [], 0
+        items.append((item_id, np.array(words, np.int64).view(np.uint64)))
+        size += len(words)
+    yield index(items)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
