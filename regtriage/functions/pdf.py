@@ -24,7 +24,9 @@ PageReader = Callable[[bytes], list]
 _STREAM = re.compile(rb"<<(.*?)>>\s*stream\r?\n(.*?)\r?\n?endstream", re.S)
 # What this reader cannot turn into text: encryption, fonts with glyph numbers, packed objects.
 _BEYOND = re.compile(rb"/Encrypt|/Identity-H|/ObjStm")
-_NO_CONTENT = re.compile(rb"/Image|/Length1|/XRef|/Metadata|/FontFile")
+_NO_CONTENT = re.compile(
+    rb"/Length1\b|/Type\s*/(?:XRef|Metadata)\b|/Subtype\s*/(?:Image|Type1C|CIDFontType0C|OpenType)\b"
+)
 _TOKEN = re.compile(rb"\(|<<.*?>>|<[0-9A-Fa-f\s]*>|(?<![\w/])(?:T\*|Td|TD|ET)(?!\w)|'|\"", re.S)
 _BRACKET = re.compile(rb"\\.|[()]", re.S)
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f",
@@ -93,6 +95,8 @@ def simple_pdf_pages(data: bytes) -> list[str]:
         raise ValueError("this PDF needs a fuller page reader")
     pages = []
     for head, content in _STREAM.findall(data):
+        # Objects without a stream may come first; only the last one describes this stream.
+        head = re.split(rb"\bobj\b", head)[-1]
         if _NO_CONTENT.search(head):
             continue
         if b"FlateDecode" in head:

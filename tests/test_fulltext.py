@@ -163,3 +163,14 @@ def test_rare_charsets_references_and_quoted_marks(spark):
     df = spark.createDataFrame([(t, bytearray(b), w) for t, b, w in rows], "t string, b binary, want string")
     got = df.select("want", ex.page_text(ex.decode_body("b", "t")).alias("got")).collect()
     assert [r.got for r in got] == [r.want for r in got]
+
+
+def test_pdf_pages_after_other_objects_are_read():
+    stream = b"<< /Length 9 >> stream\nBT (%s) Tj ET\nendstream endobj\n"
+    pdf = (
+        b"%PDF-1.4\n1 0 obj << /Type /Catalog /Metadata 9 0 R >> endobj\n2 0 obj " + stream % b"one"
+        + b"3 0 obj << /Type /Page /Resources << /ProcSet [/PDF /Text /ImageB] >> >> endobj\n4 0 obj " + stream % b"two"
+        + b"5 0 obj << /FontFile2 6 0 R >> endobj\n6 0 obj << /Length1 9 >> stream\n(font)\nendstream endobj\n"
+        + b"7 0 obj << /Subtype /Image /Filter /DCTDecode >> stream\n(image)\nendstream endobj\n%%EOF"
+    )
+    assert simple_pdf_pages(pdf) == ["one", "two"]
