@@ -42,6 +42,25 @@ SENTENCES = {
     "cc-by-sa": "licensed under CC BY-SA 4.0",
     "cc-by-nc": "licensed under CC BY-NC 4.0",
     "cc-by-long": "licensed under a Creative Commons Attribution 4.0 International License",
+    "agpl-terms": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "version-3-bare": "version 3 of the License, or (at your option) any later version",
+    "version-2-bare": "version 2 of the License, or (at your option) any later version",
+    "version-2.1-bare": "version 2.1 of the License, or (at your option) any later version",
+    "only-3": "version 3 of the License",
+    "only-2": "version 2 of the License",
+    "only-2.1": "version 2.1 of the License",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0-notice": "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "cc0-title": "CC0 1.0 Universal",
+    "epl1-notice": "made available under the terms of the Eclipse Public License v1.0",
+    "epl2-notice": "made available under the terms of the Eclipse Public License v2.0",
+    "epl2-number": "made available under the terms of the Eclipse Public License 2.0",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
 }
 
 # Ordered identifiers and the licence they make; other text may stand in between.
@@ -65,11 +84,47 @@ RULES = (
     (("cc-by-long",), "CC-BY-4.0"),
     (("cc-by-sa",), "CC-BY-SA-4.0"),
     (("cc-by-nc",), "CC-BY-NC-4.0"),
+    (("agpl-terms", "version-3"), "AGPL-3.0-or-later"),
+    (("agpl-terms", "version-3-bare"), "AGPL-3.0-or-later"),
+    (("agpl-terms", "only-3"), "AGPL-3.0-only"),
+    (("gpl-terms", "version-3-bare"), "GPL-3.0-or-later"),
+    (("gpl-terms", "version-2-bare"), "GPL-2.0-or-later"),
+    (("gpl-terms", "only-3"), "GPL-3.0-only"),
+    (("gpl-terms", "only-2"), "GPL-2.0-only"),
+    (("lgpl-terms", "version-3-bare"), "LGPL-3.0-or-later"),
+    (("lgpl-terms", "version-2.1-bare"), "LGPL-2.1-or-later"),
+    (("lgpl-terms", "only-3"), "LGPL-3.0-only"),
+    (("lgpl-terms", "only-2.1"), "LGPL-2.1-only"),
+    (("isc-grant",), "ISC"),
+    (("isc-grant-and",), "ISC"),
+    (("0bsd-grant",), "0BSD"),
+    (("unlicense",), "Unlicense"),
+    (("cc0-notice",), "CC0-1.0"),
+    (("cc0-title",), "CC0-1.0"),
+    (("epl1-notice",), "EPL-1.0"),
+    (("epl2-notice",), "EPL-2.0"),
+    (("epl2-number",), "EPL-2.0"),
+    (("zlib-grant",), "Zlib"),
+    (("boost-notice",), "BSL-1.0"),
+    (("boost-grant",), "BSL-1.0"),
 )
 
+# Creative Commons licences by short and long name, in all versions that are in use.
+_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _short, _long in _COMMONS.items():
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        _name = f"cc-{_short.lower()}-{_version}"
+        _new = {_name: f"licensed under CC {_short} {_version}", f"{_name}-long": f"licensed under a Creative Commons {_long} {_version}"}
+        _new = {k: v for k, v in _new.items() if v not in SENTENCES.values()}
+        SENTENCES |= _new
+        RULES += tuple(((k,), f"CC-{_short}-{_version}") for k in _new)
+
 _WORD = re.compile(r"[^\W_]+")
 # Each rule begins with a sentence that has one of these, so other texts need no closer look.
-_TELLING = re.compile(r"(?i)licen|permission|redistribut")
+_TELLING = re.compile(r"(?i)licen|permission|redistribut|public\s+domain|cc0")
 
 
 def _words(text: str) -> list[str]:
