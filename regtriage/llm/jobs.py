@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtriage.llm.decontamination import find_contamination
+from regtriage.llm.exact_copies import mark_exact_copies
 from regtriage.llm.license_scan import scan_licenses
 from regtriage.llm.near_duplicates import near_duplicate_groups
 from regtriage.llm.repeated_passages import remove_repeated_passages
@@ -15,8 +16,11 @@ from regtriage.llm.secret_scan import scan_secrets
 from regtriage.llm.source_mixing import mix_sources
 from regtriage.llm.token_counts import count_tokens
 from regtriage.llm.toxicity import fit_on_labels, held_out, score_toxicity
+from regtriage.llm.vector_codes import LARGEST, compress_vectors
 from regtriage.llm.vector_search import nearest_vectors, scaled_vectors
+from regtriage.llm.vectors import integer_vectors
 from regtriage.llm.web_archive import archive_report, read_archive, write_archive
+from regtriage.llm.whitening import fit_whitening, whiten
 from regtriage.sources.store import new_output_path
 
 
@@ -80,3 +84,26 @@ def web_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_output_path(spark, "web-archive")
     write_archive(_table(spark, data_dir, "pages"), path)
     return archive_report(read_archive(spark, path))
+
+
+def whitening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four strongest principal components, at unit variance."""
+    vectors = integer_vectors(_table(spark, data_dir, "embeddings"), 256)
+    model = fit_whitening(vectors, 4)
+    explained = F.array(*(F.lit(float(x)) for x in model.explained)).cast("array<double>")
+    return whiten(vectors.select("vec_id", "vector"), model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def exact_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the first one with the same text."""
+    return mark_exact_copies(_table(spark, data_dir, "documents"))
+
+
+def vector_code_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with what the code loses."""
+    return compress_vectors(integer_vectors(_table(spark, data_dir, "embeddings"), 4096, LARGEST))
