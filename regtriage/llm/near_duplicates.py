@@ -23,15 +23,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regtriage.llm.components import connected_components
 from regtriage.llm.steps import stored
-from regtriage.llm.words import find_words, ints, text_slices, window_hashes
+from regtriage.llm.words import find_words, ints, mixed, text_slices, window_hashes
 from regtriage.workers import ship_package
 
 SHINGLE = 5
@@ -42,6 +43,12 @@ SKETCH = 128
 SHARED = 67
 # Members of a list that are compared with the same partner.
 SUBLIST = 256
+# Inverted lists are built for one range of hashes after the other, so that the
+# shuffle files of all hashes never lie on the disks at once.
+RANGES = 4
+# Bits of the filter that finds the texts to read again (4 MB).  With many
+# millions of such texts it lets others pass too; a join then drops those.
+FILTER_BITS = 25
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -73,10 +80,47 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = ints(list(shingle_sets(batch["text"])), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["node", "hashes"])
+def _marks(nodes: np.ndarray) -> np.ndarray:
+    """The two bits of the filter that stand for each node."""
+    scrambled = mixed(nodes.astype(np.int64).view(np.uint64))
+    return np.stack([scrambled >> np.uint64(64 - FILTER_BITS), scrambled & np.uint64((1 << FILTER_BITS) - 1)]).astype(np.int64)
+
+
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column node, as 64-bit words; its size is fixed."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << FILTER_BITS, bool)
+        for batch in batches:
+            bits[_marks(batch["node"].to_numpy())] = True
+        words = np.packbits(bits, bitorder="little").view(np.int64)
+        place = np.flatnonzero(words)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(words[place])], ["place", "word"])
+
+    found = nodes.mapInArrow(mark, "place long, word long").groupBy("place").agg(F.bit_or("word").alias("word")).toArrow()
+    words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    words[found["place"].to_numpy()] = found["word"].to_numpy()
+    return words
+
+
+def _full_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, hashes): the full shingle sets of the documents named by the column node.
+
+    Texts never leave their partition: tasks look their ids up in a small filter
+    and pass on only the sets, and the join removes those the filter let through.
+    """
+    spark = documents.sparkSession
+    words = spark.sparkContext.broadcast(_node_filter(nodes))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch["doc_id"].is_valid())
+            marks = _marks(batch["doc_id"].to_numpy())
+            wanted = ((words.value[marks >> 6] >> (marks & 63)) & 1).all(axis=0)
+            batch = batch.filter(pa.array(wanted))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ints(list(shingle_sets(batch["text"])), pa.int64())], ["node", "hashes"])
+
+    found = documents.select("doc_id", "text").mapInArrow(sets, "node long, hashes array<long>")
+    return found.join(nodes.select("node").distinct(), "node", "left_semi")
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
@@ -116,49 +160,45 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _inverted_lists(postings: DataFrame) -> DataFrame:
-    """Keep each document (node) only under the rarest of its hashes (value).
+def _inverted_lists(sets: DataFrame, hashes: str, kept: Column, needed: Column, name: str) -> DataFrame:
+    """(node, size, value, listed, position, kept): each set only under the rarest of its hashes.
 
-    ``kept`` is the number of a document's hashes and ``needed`` how many of
-    them a similar document shares at least.  Position counts from 1 in the
-    order from rare to common.  All documents order their hashes alike, so of
-    two similar ones the first shared hash lies among the first
-    ``kept - needed + 1`` of each.
+    ``sets`` has the columns node, size and ``hashes``; ``kept`` is the number of a
+    set's hashes and ``needed`` how many of them a similar set shares at least.
+    Position counts from 1 in the order from rare to common.  All sets order
+    their hashes alike, so of two similar ones the first shared hash lies among
+    the first ``kept - needed + 1`` of each.
     """
-    common = postings.groupBy("value").agg(F.count("*").alias("listed")).where("listed > 1")
+    def in_range(part: int) -> DataFrame:
+        chosen = F.filter(hashes, lambda h: F.pmod(h, F.lit(RANGES)) == part)
+        postings = sets.select("node", "size", F.explode(chosen).alias("value"))
+        common = postings.groupBy("value").agg(F.count("*").alias("listed")).where("listed > 1")
+        return stored(postings.join(common, "value"), f"{name}-{part}")
+
     by_node = Window.partitionBy("node")
-    return (
-        postings.join(common, "value")
-        .withColumn("own", F.col("kept") - F.count("*").over(by_node))
-        .withColumn("position", F.col("own") + F.row_number().over(by_node.orderBy("listed", "value")))
-        .where("position <= kept - needed + 1")
-        .drop("own", "needed")
+    shared = reduce(DataFrame.unionByName, map(in_range, range(RANGES)))
+    own = F.col("kept") - F.count("*").over(by_node)  # hashes that no other set has are the rarest
+    return stored(
+        shared.withColumn("kept", kept)
+        .withColumn("position", own + F.row_number().over(by_node.orderBy("listed", "value")))
+        .where(F.col("position") <= F.col("kept") - needed + 1),
+        name,
     )
 
 
 def near_duplicate_links(documents: DataFrame, sketches: DataFrame) -> DataFrame:
-    """(node, component) of the linked documents among ``sketches``, one row per distinct set."""
-    kept = F.size("sketch")
-    postings = sketches.select(
-        F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), kept.alias("kept"),
-        F.least(F.ceil(kept * 0.75), F.lit(SHARED)).alias("needed"), F.explode("sketch").alias("value"),
-    )
-    lists = stored(_inverted_lists(postings), "inverted-lists")
-    texts = documents.select("doc_id", "text")
-    small = sketches.select(F.col("doc_id").alias("node"), "sketch")
+    """(node, component) of the linked sets; ``sketches`` has one row (node, size, sketch) for each distinct set."""
+    retained = F.least("size", F.lit(SKETCH))
+    lists = _inverted_lists(sketches, "sketch", retained, F.least(F.ceil(retained * 0.75), F.lit(SHARED)), "inverted-lists")
 
     def both(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(side.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
         return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
-    def full_sets(nodes: DataFrame, name: str) -> DataFrame:
-        chosen = texts.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        return stored(chosen.mapInArrow(_full_sets, "node long, hashes array<long>"), f"sets-{name}")
-
     def confirmed(pairs: DataFrame, name: str, sets: DataFrame | None = None) -> DataFrame:
-        likely = stored(both(pairs, small, "sketch").mapInArrow(_likely_pairs, "a long, b long"), f"likely-{name}")
-        sets = sets or full_sets(likely.select(F.explode(F.array("a", "b")).alias("node")), name)
+        likely = stored(both(pairs, sketches, "sketch").mapInArrow(_likely_pairs, "a long, b long"), f"likely-{name}")
+        sets = sets or stored(_full_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("node"))), f"sets-{name}")
         return stored(both(likely, sets, "hashes").mapInArrow(_similar_pairs, "a long, b long"), f"links-{name}")
 
     # First every member with its list's smallest document and with neighbours
@@ -183,12 +223,12 @@ def near_duplicate_links(documents: DataFrame, sketches: DataFrame) -> DataFrame
     placed = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("value").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l < h")
     apart = stored(placed.join(split, "value", "left_semi").select("node", "component").distinct(), "apart")
-    sets = full_sets(apart, "rest")
+    sets = stored(_full_sets(documents, apart), "sets-rest")
     size = F.size("hashes")
-    postings = sets.join(apart, "node").select(
-        "node", "component", size.alias("kept"), F.ceil(size * 0.75).alias("needed"), F.explode("hashes").alias("value")
+    placed = stored(
+        _inverted_lists(sets.withColumn("size", size), "hashes", F.col("size"), F.ceil(F.col("size") * 0.75), "full-lists").join(apart, "node"),
+        "placed",
     )
-    placed = stored(_inverted_lists(postings), "full-lists")
     a, b = placed.alias("a"), placed.alias("b")
     reach = 1 + F.least(F.col("a.kept") - F.col("a.position"), F.col("b.kept") - F.col("b.position"))
     rest = (
@@ -218,7 +258,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         sketches.where("n_shingles > 0").groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    nodes = sketches.join(classes.select("doc_id"), "doc_id", "left_semi")
+    chosen = sketches.join(classes.select("doc_id"), "doc_id", "left_semi")
+    nodes = stored(chosen.select(F.col("doc_id").alias("node"), F.col("n_shingles").cast("int").alias("size"), "sketch"), "distinct-sketches")
     groups = near_duplicate_links(documents, nodes).withColumnRenamed("node", "doc_id")
     moved = (
         classes.join(groups, "doc_id", "left").where("copies > 1 or component is not null")
