@@ -170,8 +170,7 @@ def _inverted_lists(sets: DataFrame, hashes: str, kept: Column, needed: Column,
     the first ``kept - needed + 1`` of each.
     """
     def in_range(part: int) -> DataFrame:
-        chosen = F.filter(hashes, lambda h: F.pmod(h, F.lit(RANGES)) == part)
-        postings = sets.select("node", "size", F.explode(chosen).alias("value"))
+        postings = sets.select("node", "size", F.explode(hashes).alias("value")).where(F.pmod("value", F.lit(RANGES)) == part)
         common = postings.groupBy("value").agg(F.count("*").alias("listed")).where("listed > 1")
         return stored(postings.join(common, "value"), f"{name}-{part}")
 
