@@ -9,9 +9,13 @@ boosted trees are binary (one-versus-rest for several classes).
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
+    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     OneVsRest,
     RandomForestClassifier,
@@ -20,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regtriage.operators.ranking import seeded_key
+
 SEED = 42
 # Deepest tree MLlib grows; stands for "unlimited depth".
 MAX_TREE_DEPTH = 30
@@ -78,6 +84,56 @@ def mlp(n_features: int, hidden: tuple, n_classes: int, max_iter: int, features:
                                           layers=[n_features, *hidden, n_classes], maxIter=max_iter, seed=SEED)
 
 
+@dataclass
+class EarlyStopping:
+    """Fits a network until it no longer improves on training rows that are set aside.
+
+    The network is fitted in runs of ``every`` iterations, each starting from the
+    weights where the last one ended.  After each run the mean log loss of the
+    rows set aside (``share`` of them, chosen by a seeded hash of ``id_col``) is
+    taken.  ``patience`` runs without a lower loss end the fit, as does the
+    network's own limit of iterations; the weights with the lowest loss are kept.
+    """
+
+    network: MultilayerPerceptronClassifier
+    id_col: str
+    share: float = 0.1
+    every: int = 10
+    patience: int = 2
+
+    def fit(self, train: DataFrame) -> MultilayerPerceptronClassificationModel:
+        return self.fit_with_history(train)[0]
+
+    def fit_with_history(self, train: DataFrame) -> tuple[MultilayerPerceptronClassificationModel, list[tuple[int, float]]]:
+        """The model, and the loss after each number of iterations."""
+        aside = seeded_key(SEED, F.lit("aside"), self.id_col) < int(self.share * 2**63)
+        fitted, held = train.where(~aside).persist(), train.where(aside).persist()
+        most = self.network.getMaxIter()
+        network, best, lowest, history = self.network.copy(), None, math.inf, []
+        try:
+            if held.isEmpty() or fitted.isEmpty():  # too few rows to set any aside
+                return self.network.fit(train), history
+            for done in range(self.every, most + self.every, self.every):
+                model = network.setMaxIter(min(self.every, most - done + self.every)).fit(fitted)
+                loss = log_loss(model.transform(held), self.network.getLabelCol())
+                history.append((min(done, most), loss))
+                if loss < lowest:
+                    best, lowest = model, loss
+                elif len(history) - history.index(min(history, key=lambda h: h[1])) > self.patience:
+                    break
+                network.setInitialWeights(model.weights)
+            return best or model, history
+        finally:
+            fitted.unpersist()
+            held.unpersist()
+
+
+def log_loss(pred: DataFrame, label: str = "label_index") -> float:
+    """Mean negative logarithm of the probability that each row's own class got."""
+    own = F.element_at(vector_to_array("probability"), F.col(label).cast("int") + 1)
+    return float(pred.agg(F.avg(-F.log(F.greatest(own, F.lit(1e-15))))).first()[0])
+
+
 def class1_score(df: DataFrame) -> Column:
     """Probability of class 1 when the model gives probabilities, else its 0/1 prediction."""
     if "probability" in df.columns:

@@ -8,8 +8,11 @@ feature matrix and evaluates with the library's metric operators.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from decimal import Decimal
+from functools import reduce
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,22 +66,21 @@ def fit_rows(rows: DataFrame, id_col: str = "row_id", most: int = FIT_ROWS) -> D
     return train if share >= 1 else train.where(seeded_key(SEED, F.lit("fit"), id_col) < int(share * 2**63))
 
 
-# Rows of sparse TF-IDF vectors per partition of a cached feature matrix.
+# Rows of sparse TF-IDF vectors per partition of a cached feature matrix: at
+# most, and at least if there are idle cores.
 ROWS_PER_PARTITION = 50_000
+FEWEST_ROWS = 500
 
 
-def sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache ``df`` in about ``n_rows / rows_per_partition`` partitions, never fewer than the cores.
+def sized(df: DataFrame, n_rows: int) -> DataFrame:
+    """Cache ``df`` in a number of partitions that suits an iterative fit on ``n_rows`` rows.
 
-    Iterative fits run one Spark job per optimiser step: a matrix split into
-    far more partitions than it needs pays task overhead on every step, one
-    split into fewer than the cores leaves gradient work idle.
+    Such a fit runs one Spark job per optimiser step: a matrix split into far more
+    partitions than it needs pays task overhead on every step, one split into
+    fewer than the cores leaves them idle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(cores, -(-n_rows // rows_per_partition))
-    if df.rdd.getNumPartitions() > target:
-        df = df.coalesce(target)
-    return df.persist()
+    return df.repartition(max(min(cores, -(-n_rows // FEWEST_ROWS)), -(-n_rows // ROWS_PER_PARTITION), 1)).persist()
 
 
 def featurize(train: DataFrame, test: DataFrame, max_features: int | None = None, sublinear: bool = False,
@@ -131,27 +133,30 @@ def logistic_test_scores(spark: SparkSession, data_dir: str, max_iter: int = 100
                          "logistic-scores", train_v, test_v)
 
 
-def forest_test_scores(spark: SparkSession, data_dir: str, preset: str = "weighted") -> DataFrame:
-    """Random forest for applicability: 'weighted' (200 trees, balanced weights) or 'plain' (300)."""
+def forest_test_scores(spark: SparkSession, data_dir: str, preset: str = "weighted", trees: int | None = None) -> DataFrame:
+    """Random forest for applicability on the 10,000 most frequent terms.
+
+    'weighted': 200 trees on plain TF-IDF with balanced class weights; 'plain': 300
+    unweighted trees on sublinear TF-IDF.
+    """
     train, test = applicability_data(spark, data_dir, bigrams=False)
-    weight_col = None
-    if preset == "weighted":
+    weighted = preset == "weighted"
+    if weighted:
         w = sm.balanced_weights(class_sizes(train), "label").select("label", F.col("weight").alias("w"))
         train = train.join(F.broadcast(w), "label")
-        weight_col = "w"
-    _, train_v, test_v = featurize(train, test, max_features=CAPPED_VOCABULARY)
-    trees = 200 if preset == "weighted" else 300
-    out = binary_scores(md.forest(trees, weight_col).fit(train_v), test_v)
+    _, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=not weighted)
+    fitted = md.forest(trees or (200 if weighted else 300), "w" if weighted else None).fit(train_v)
+    out = binary_scores(fitted, test_v)
     return stored_scores(out.select("row_id", "label", "score", M.apply_threshold("score", 0.5).alias("prediction")),
                          "forest-scores", train_v, test_v)
 
 
-def plain_forest_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def plain_forest_test_scores(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """The unweighted random forest of 300 trees for applicability."""
-    return forest_test_scores(spark, data_dir, "plain")
+    return forest_test_scores(spark, data_dir, "plain", trees)
 
 
-def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applicability") -> DataFrame:
+def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applicability", rounds: int = 300) -> DataFrame:
     """Boosted trees (300 rounds, rate 0.1, depth 6) on capped sublinear TF-IDF.
 
     ``applicability``: binary on the 70/30 split.  ``relevance``: one model
@@ -166,7 +171,7 @@ def boosted_test_scores(spark: SparkSession, data_dir: str, task: str = "applica
         rows = write_and_reload(encode(rows, labels), "relevance-rows")
         train, test = fit_rows(rows), rows.where(F.col("split") == "test")
     _, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True)
-    fitted = md.boosted_trees(multiclass=task != "applicability").fit(train_v)
+    fitted = md.boosted_trees(rounds, multiclass=task != "applicability").fit(train_v)
     pred = fitted.transform(test_v)
     score = (md.predicted_score(pred).alias("score") if task == "applicability"
              else md.class_scores(pred).alias("scores"))
@@ -187,7 +192,7 @@ def mlp_test_scores(spark: SparkSession, data_dir: str, preset: str = "applicabi
         rows = write_and_reload(with_terms(encode(rows, labels), "subject", bigrams=True), "relevance-rows")
         train, test = fit_rows(rows), rows.where(F.col("split") == "test")
     tf_model, train_v, test_v = featurize(train, test, bigrams=True)
-    fitted = md.mlp(len(tf_model.vocabulary), hidden, len(labels), 500).fit(train_v)
+    fitted = md.EarlyStopping(md.mlp(len(tf_model.vocabulary), hidden, len(labels), 500), "row_id").fit(train_v)
     pred = fitted.transform(test_v)
     score = md.class1_score(pred).alias("score") if preset == "applicability" else md.class_scores(pred).alias("scores")
     return stored_scores(pred.select("row_id", F.col("label").cast("string").alias("label"), score,
@@ -200,11 +205,31 @@ def relevance_rows_any(subjects: DataFrame) -> DataFrame:
     return subjects.where(F.col("relevance").isin(*tx.RATED_CLASSES)).withColumn("label", F.col("relevance"))
 
 
-def positive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-1 score per test row for the logistic and the neural-network applicability models."""
-    lr = logistic_test_scores(spark, data_dir).select("row_id", F.lit("logistic").alias("model"), "score")
-    nn = mlp_test_scores(spark, data_dir).select("row_id", F.lit("mlp").alias("model"), "score")
-    return lr.unionByName(nn)
+def positive_scores(spark: SparkSession, data_dir: str, trees: int = 200, rounds: int = 300) -> DataFrame:
+    """Class-1 score per test row and applicability model: logistic, forest, boosted_trees and mlp.
+
+    All four share one split; each has the features of its own preset.  The fits
+    are independent and run at the same time.
+    """
+    words, test = applicability_data(spark, data_dir, bigrams=False)
+    pairs, test_pairs = applicability_data(spark, data_dir, bigrams=True)
+    w = sm.balanced_weights(class_sizes(words), "label").select("label", F.col("weight").alias("w"))
+    words = words.join(F.broadcast(w), "label")
+    all_terms, frequent = featurize(words, test), featurize(words, test, CAPPED_VOCABULARY)
+    sublinear = featurize(words, test, CAPPED_VOCABULARY, sublinear=True)
+    bigrams = featurize(pairs, test_pairs, bigrams=True)
+    network = md.EarlyStopping(md.mlp(len(bigrams[0].vocabulary), (50, 30), 2, 500), "row_id")
+    models = {
+        "logistic": (md.logistic(all_terms[1].count(), 1000), all_terms),
+        "forest": (md.forest(trees, "w"), frequent),
+        "boosted_trees": (md.boosted_trees(rounds), sublinear),
+        "mlp": (network, bigrams),
+    }
+    fitted = md.fit_all({name: (estimator, features[1]) for name, (estimator, features) in models.items()}, words)
+    scores = [binary_scores(fitted[name], features[2]).select("row_id", F.lit(name).alias("model"), "score")
+              for name, (_, features) in models.items()]
+    cached = [table for _, features in models.values() for table in features[1:]]
+    return stored_scores(reduce(DataFrame.unionByName, scores), "positive-scores", *cached)
 
 
 def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | None = None) -> DataFrame:
@@ -213,7 +238,7 @@ def train_applicability(spark: SparkSession, data_dir: str, bundle_path: str | N
     train, test = applicability_data(spark, data_dir, bigrams=True)
     tf_model, train_v, test_v = featurize(train, test, bigrams=True)
     n_train, n_test = train_v.count(), test_v.count()
-    fitted = md.mlp(len(tf_model.vocabulary), (50, 30), 2, 500).fit(train_v)
+    fitted = md.EarlyStopping(md.mlp(len(tf_model.vocabulary), (50, 30), 2, 500), "row_id").fit(train_v)
     scored = binary_scores(fitted, test_v).select("row_id", "label", "score").persist()
     best = M.best_f1_threshold(M.pr_curve(scored, "label", "score")).first()
     threshold = float(best["threshold"])
@@ -348,9 +373,9 @@ def relevance_mlp_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return mlp_test_scores(spark, data_dir, "relevance")
 
 
-def relevance_boosted_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def relevance_boosted_test_scores(spark: SparkSession, data_dir: str, rounds: int = 300) -> DataFrame:
     """One-versus-rest boosted trees for relevance, scored on held-out rows."""
-    return boosted_test_scores(spark, data_dir, "relevance")
+    return boosted_test_scores(spark, data_dir, "relevance", rounds)
 
 
 def relevance_mlp_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,28 +401,36 @@ def fulltext_applicability_data(spark: SparkSession, data_dir: str, bigrams: boo
     return fit_rows(rows, "link"), rows.where(F.col("split") == "test")
 
 
-def _binary_model(name: str, n_features: int, n_train: int, plain_trees: int = 300):
-    if name == "logistic":
-        return md.logistic(n_train, 1000)
-    if name == "mlp":
-        return md.mlp(n_features, (10, 5), 2, 300)
-    if name == "forest":
-        return md.forest(plain_trees)
-    if name == "boosted_trees":
-        return md.boosted_trees()
-    raise ValueError(name)
+BINARY_MODELS = ("logistic", "mlp", "forest", "boosted_trees")
+# Model names to compare, or names with estimators of the caller's own.
+Models = tuple[str, ...] | Mapping[str, Estimator]
+
+
+def _estimators(models: Models, n_features: int, n_train: int, n_classes: int = 2, hidden: tuple = (10, 5),
+                max_iter: int = 1000) -> dict:
+    """The estimators to compare; those of the caller read ``features`` and ``label_index``."""
+    if isinstance(models, Mapping):
+        return dict(models)
+    known = {
+        "logistic": lambda: md.logistic(n_train, max_iter),
+        "mlp": lambda: md.mlp(n_features, hidden, n_classes, 300),
+        "forest": lambda: md.forest(300),
+        "boosted_trees": lambda: md.boosted_trees(multiclass=n_classes > 2),
+    }
+    return {name: known[name]() for name in models}
 
 
 def fulltext_applicability_experiment(spark: SparkSession, data_dir: str,
-                                      models=("logistic", "mlp", "forest")) -> DataFrame:
+                                      models: Models = ("logistic", "mlp", "forest")) -> DataFrame:
     """Per model: class reports at the tuned and at the default 0.5 cut-off, plain TF-IDF on full text."""
     train, test = fulltext_applicability_data(spark, data_dir)
     tf_model, train_v, test_v = featurize(train, test, id_col="link")
     n_train = train_v.count()
     w = sm.balanced_weights(class_sizes(train_v), "label").select("label", F.col("weight").alias("w"))
     weighted = train_v.join(F.broadcast(w), "label").persist()
-    estimators = {name: ((md.forest(200, "w"), weighted) if name == "forest" else
-                         _binary_model(name, len(tf_model.vocabulary), n_train)) for name in models}
+    estimators = _estimators(models, len(tf_model.vocabulary), n_train)
+    if "forest" in models and not isinstance(models, Mapping):
+        estimators["forest"] = (md.forest(200, "w"), weighted)
     plain = md.fit_all(estimators, train_v)
     out = None
     for name in models:
@@ -420,15 +453,15 @@ def threshold_report(scored: DataFrame, cutoffs: dict) -> DataFrame:
     return rep.where(F.col("label").isin("0", "1", "accuracy"))
 
 
-BINARY_MODELS = ("logistic", "mlp", "forest", "boosted_trees")
-
+def compare_applicability_models(spark: SparkSession, data_dir: str, models: Models = BINARY_MODELS) -> DataFrame:
+    """Binary models on one split and one capped sublinear feature matrix, ranked by tuned F1.
 
-def compare_applicability_models(spark: SparkSession, data_dir: str, models=BINARY_MODELS) -> DataFrame:
-    """Four binary models on one split and one capped sublinear feature matrix, ranked by tuned F1."""
+    ``models`` names presets, or maps names to MLlib estimators of the caller's own.
+    """
     train, test = fulltext_applicability_data(spark, data_dir)
     tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True, id_col="link")
     n_train = train_v.count()
-    fitted = md.fit_all({name: _binary_model(name, len(tf_model.vocabulary), n_train) for name in models}, train_v)
+    fitted = md.fit_all(_estimators(models, len(tf_model.vocabulary), n_train), train_v)
     scored = None
     for order, name in enumerate(models):
         s = binary_scores(fitted[name], test_v).select(
@@ -449,8 +482,11 @@ def compare_applicability_models(spark: SparkSession, data_dir: str, models=BINA
                         board, scored, train_v, test_v)
 
 
-def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_MODELS) -> DataFrame:
-    """Four multiclass models among applicable full texts, ranked by macro F1."""
+def compare_relevance_models(spark: SparkSession, data_dir: str, models: Models = BINARY_MODELS) -> DataFrame:
+    """Multiclass models among applicable full texts, ranked by macro F1.
+
+    ``models`` names presets, or maps names to MLlib estimators of the caller's own.
+    """
     full = stored_fulltexts(spark, data_dir)
     rows = full.where(F.col("applicable") & F.col("relevance").isNotNull()).withColumn(
         "label", F.col("relevance"))
@@ -460,17 +496,7 @@ def compare_relevance_models(spark: SparkSession, data_dir: str, models=BINARY_M
     train, test = fit_rows(rows, "link"), rows.where(F.col("split") == "test")
     tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True, id_col="link")
     n_train, k = train_v.count(), len(labels)
-    estimators = {}
-    for name in models:
-        if name == "logistic":
-            estimators[name] = md.logistic(n_train, 2000)
-        elif name == "mlp":
-            estimators[name] = md.mlp(len(tf_model.vocabulary), (128, 64), k, 300)
-        elif name == "forest":
-            estimators[name] = md.forest(300)
-        else:
-            estimators[name] = md.boosted_trees(multiclass=True)
-    fitted = md.fit_all(estimators, train_v)
+    fitted = md.fit_all(_estimators(models, len(tf_model.vocabulary), n_train, k, (128, 64), 2000), train_v)
     preds = None
     for order, name in enumerate(models):
         p = fitted[name].transform(test_v).select(

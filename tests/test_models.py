@@ -1,8 +1,13 @@
 """Laws of the model jobs on the sf0.01 tables (slower: each fits MLlib models)."""
 
+import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from regtriage.operators import metrics as M
+from regtriage.operators import models as md
+from regtriage.operators.ranking import seeded_key
 from regtriage.plans import splits as S
 from regtriage.plans import training as T
 from regtriage.plans.features import stored_subjects
@@ -78,3 +83,78 @@ def test_comparison_of_applicability_models(spark, sf001):
     board = T.compare_applicability_models(spark, sf001, models=("logistic", "mlp")).collect()
     assert {(r.model, r["rank"]) for r in board} in ({("logistic", 1), ("mlp", 2)}, {("logistic", 2), ("mlp", 1)})
     assert [r.f1 for r in board if r.best] == [max(r.f1 for r in board)]
+
+
+def _check_scores(spark, data_dir, scores, name="score"):
+    """Exactly the split's test rows, scores in [0, 1], and better than chance."""
+    split = S.stratified_split_job(spark, data_dir).where("split = 'test'").select("row_id", "label")
+    rows = scores.select("row_id", F.col(name).alias("score")).join(split, "row_id", "full")
+    assert rows.where("score is null or label is null or score < 0 or score > 1").count() == 0
+    assert scores.count() == split.count()
+    assert M.roc_auc(rows, "label", "score") > 0.6, scores.first()
+
+
+def test_network_stops_early(spark):
+    """Noise features and half of the labels at random: more iterations only learn the noise."""
+    rows = spark.range(600).selectExpr("id AS row_id", "double(if(rand(1) < 0.3, rand(2) < 0.5, id % 2 = 0)) AS label_index",
+                                       "array(double(id % 2), " + ", ".join(f"randn({k})" for k in range(10, 40)) + ") AS x")
+    train = rows.withColumn("features", array_to_vector("x")).persist()
+    stopping = md.EarlyStopping(md.mlp(31, (8,), 2, 500), "row_id")
+    model, history = stopping.fit_with_history(train)
+    assert [done for done, _ in history] == [10 * (k + 1) for k in range(len(history))] and len(history) < 50
+    best = min(range(len(history)), key=lambda k: history[k][1])
+    assert len(history) - 1 - best == stopping.patience
+    held = train.where(seeded_key(md.SEED, F.lit("aside"), "row_id") < int(0.1 * 2**63))
+    assert 30 < held.count() < 90 and abs(md.log_loss(model.transform(held)) - history[best][1]) < 1e-9
+    assert stopping.fit_with_history(train.where("row_id = 0"))[1] == []  # nothing to set aside
+
+
+@pytest.mark.parametrize("preset", ["weighted", "plain"])
+def test_forest_presets(spark, sf001, preset, monkeypatch):
+    used = []
+    featurize = T.featurize
+    monkeypatch.setattr(T, "featurize", lambda *a, **k: used.append(k) or featurize(*a, **k))
+    _check_scores(spark, sf001, T.forest_test_scores(spark, sf001, preset, trees=20))
+    assert used == [{"sublinear": preset == "plain"}]
+
+
+def test_boosted_trees(spark, sf001):
+    scores = T.boosted_test_scores(spark, sf001, rounds=3)
+    assert scores.where("prediction not in ('0', '1') or score < 0.5").count() == 0
+    relevance = T.relevance_boosted_test_scores(spark, sf001, rounds=2)
+    classes = {r.prediction for r in relevance.select("prediction").distinct().collect()}
+    assert classes and classes <= {"Alta", "Baixa", "Média"}
+    assert {len(r.scores) for r in relevance.collect()} == {3}
+
+
+def test_positive_scores_of_four_models(spark, sf001):
+    scores = T.positive_scores(spark, sf001, trees=20, rounds=15)
+    assert {r.model for r in scores.select("model").distinct().collect()} == set(T.BINARY_MODELS)
+    for model in T.BINARY_MODELS:
+        _check_scores(spark, sf001, scores.where(F.col("model") == model))
+
+
+def test_train_applicability_report(spark, sf001, tmp_path):
+    metrics = {r.metric: r.value for r in T.train_applicability(spark, sf001, str(tmp_path / "bundle")).collect()}
+    split = S.stratified_split_job(spark, sf001)
+    sizes = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    assert (metrics["n_train"], metrics["n_test"]) == (sizes["train"], sizes["test"])
+    assert 0 <= metrics["threshold"] <= 1
+    assert metrics["macro_f1"] > _majority_macro_f1(split.where("split = 'test'"), "label")
+    assert (tmp_path / "bundle" / "model").exists()
+
+
+def test_train_relevance_report(spark, sf001, tmp_path):
+    report = {r.label: r for r in T.train_relevance(spark, sf001, str(tmp_path / "bundle")).collect()}
+    assert set(report) == {"Alta", "Baixa", "Média", "macro avg", "weighted avg", "loss"}
+    test = S.three_way_split_job(spark, sf001).where("split = 'test'")
+    assert report["macro avg"].support == test.count() and report["loss"].f1 > 0
+    assert report["macro avg"].f1 > _majority_macro_f1(test, "label")
+
+
+def test_comparisons_take_estimators_of_the_caller(spark, sf001):
+    own = {"bayes": NaiveBayes(labelCol="label_index"), "logistic": md.logistic(100, 20)}
+    board = T.compare_relevance_models(spark, sf001, own).collect()
+    assert {r.model for r in board} == set(own) and sorted(r["rank"] for r in board) == [1, 2]
+    assert [r.macro_f1 for r in board if r.best] == [max(r.macro_f1 for r in board)]
+    assert {r.model for r in T.compare_applicability_models(spark, sf001, {"bayes": NaiveBayes(labelCol="label_index")}).collect()} == {"bayes"}
