@@ -25,6 +25,9 @@ from regtriage.workers import ship_package
 
 # Vocabulary cap of the capped presets.
 CAPPED_VOCABULARY = 10_000
+# As many of the most frequent terms are joined by broadcast.  Any other term has
+# at most a 10,000th of all (row, term) pairs, so it is no hot join key.
+FREQUENT_TERMS = 10_000
 
 
 def term_counts(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
@@ -69,9 +72,26 @@ def fit_idf(tf: DataFrame, id_col: str, n_docs: int, vocabulary: DataFrame | Non
     return stats.select("term", "doc_count", smoothed_idf(F.col("doc_count"), n_docs).alias("idf"))
 
 
-def tfidf_long(tf: DataFrame, id_col: str, idf: DataFrame, sublinear: bool = False) -> DataFrame:
-    """``(id, term, weight)``: tf × idf, L2-normalised per row; unknown terms are ignored."""
-    j = tf.join(idf.select("term", "idf"), "term")
+def _with_idf(tf: DataFrame, id_col: str, idf: DataFrame) -> DataFrame:
+    """Add ``idf`` to each (id, term); terms that ``idf`` lacks are dropped."""
+    frequent = F.broadcast(idf.orderBy(F.desc("doc_count"), "term").limit(FREQUENT_TERMS).select(
+        F.col("term").alias("_frequent"), F.col("idf").alias("_frequent_idf")))
+    rare = idf.join(frequent, F.col("term") == F.col("_frequent"), "left_anti").select(
+        F.col("term").alias("_rare"), F.col("idf").alias("_rare_idf"))
+    j = tf.join(frequent, F.col("term") == F.col("_frequent"), "left")
+    # What already has its idf goes to the second join under a key that spreads it and matches no term.
+    key = F.when(F.col("_frequent").isNull(), F.col("term")).otherwise(F.concat(F.lit(" "), F.col(id_col).cast("string")))
+    return j.join(rare, key == F.col("_rare"), "left").select(
+        *tf.columns, F.coalesce("_frequent_idf", "_rare_idf").alias("idf")).where("idf is not null")
+
+
+def tfidf_long(tf: DataFrame, id_col: str, idf: DataFrame, sublinear: bool = False, capped: bool = False) -> DataFrame:
+    """``(id, term, weight)``: tf × idf, L2-normalised per row; unknown terms are ignored.
+
+    ``idf`` has the columns term, doc_count and idf.  A ``capped`` one is small
+    enough to be broadcast whole.
+    """
+    j = tf.join(F.broadcast(idf.select("term", "idf")), "term") if capped else _with_idf(tf, id_col, idf)
     tfw = (1.0 + F.log(F.col("tf"))) if sublinear else F.col("tf").cast("double")
     j = j.withColumn("_w", tfw * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(id_col)))

@@ -64,8 +64,7 @@ def subject_tfidf_sublinear(spark: SparkSession, data_dir: str,
     docs, tf = _corpus(spark, data_dir)
     vocab = fx.fit_vocabulary(tf, "row_id", max_features)
     idf = vocab.select("term", fx.smoothed_idf(F.col("doc_count"), docs.count()).alias("idf"))
-    # At most max_features rows: broadcast, so that common terms are no hot join keys.
-    return fx.tfidf_long(tf, "row_id", F.broadcast(idf), sublinear=True)
+    return fx.tfidf_long(tf, "row_id", idf, sublinear=True, capped=True)
 
 
 # ---------------------------------------------------------------------------

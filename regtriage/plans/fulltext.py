@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from regtriage.functions import extract as ex
 from regtriage.functions import text as tx
-from regtriage.functions.pdf import PageReader, pdf_pages, pdf_text, simple_pdf_pages
-from regtriage.plans.assessments import assessments_of, subjects_of, top_per_link
+from regtriage.functions.pdf import PageReader, pdf_pages, pdf_text
+from regtriage.plans.assessments import assessments_of, top_per_link
 from regtriage.sources.store import write_and_reload
 from regtriage.sources.tables import read_table
 
@@ -78,7 +78,7 @@ def page_texts(chosen_links_df: DataFrame) -> DataFrame:
     return pages.select("url", ex.page_text(ex.decode_body("body", "content_type")).alias("text"))
 
 
-def pdf_texts(chosen_links_df: DataFrame, page_reader: PageReader = simple_pdf_pages) -> DataFrame:
+def pdf_texts(chosen_links_df: DataFrame, page_reader: PageReader) -> DataFrame:
     """Text of each usable PDF link response, page by page with ``page_reader``.
 
     Only the PDF rows, and only their bodies, cross into Python.
@@ -88,7 +88,7 @@ def pdf_texts(chosen_links_df: DataFrame, page_reader: PageReader = simple_pdf_p
     return pages.select("url", "pages", pdf_text("pages").alias("text"))
 
 
-def link_texts(chosen_links_df: DataFrame, page_reader: PageReader | None = simple_pdf_pages) -> DataFrame:
+def link_texts(chosen_links_df: DataFrame, page_reader: PageReader | None) -> DataFrame:
     """Text per usable link response: HTML pages, plus PDFs when a reader is given.
 
     One pass over the chosen responses: only PDF bodies are handed to the
@@ -110,24 +110,31 @@ def kept_notices(assessments: DataFrame, base_url: str = tx.DEFAULT_API_BASE) ->
     return top.withColumn("api_url", tx.route_request("doc_type", "doc_number", "origin", base_url))
 
 
-def resolve_text(kept: DataFrame, api_text: DataFrame, link_text: DataFrame) -> DataFrame:
-    """Prefer the API text; fall back to the link's text when the API gave null or ''."""
+def with_api_text(kept: DataFrame, api_text: DataFrame) -> DataFrame:
+    """Add ``api_text``, the text that the notice API gave for the notice's ``api_url``."""
     a = api_text.select(F.col("url").alias("_api_url"), F.col("text").alias("api_text"))
-    lk = link_text.select(F.col("url").alias("_link_url"), F.col("text").alias("link_text"))
     # Notices without an API address match nothing; a key of their own spreads them over all tasks.
     key = F.coalesce(kept["api_url"], F.concat(F.lit("none "), kept["link"]))
-    j = (kept.join(a, key == a["_api_url"], "left")
-         .join(lk, F.col("link") == lk["_link_url"], "left"))
+    return kept.join(a, key == a["_api_url"], "left").drop("_api_url")
+
+
+def resolve_text(kept: DataFrame, api_text: DataFrame, link_text: DataFrame) -> DataFrame:
+    """Prefer the API text; fall back to the link's text when the API gave null or ''."""
+    lk = link_text.select(F.col("url").alias("_link_url"), F.col("text").alias("link_text"))
+    j = with_api_text(kept, api_text).join(lk, F.col("link") == lk["_link_url"], "left")
     use_api = F.col("api_text").isNotNull() & (F.col("api_text") != "")
     return j.withColumns({
         "text": F.when(use_api, F.col("api_text")).otherwise(F.col("link_text")),
         "text_source": F.when(use_api, F.lit("api")).when(F.col("link_text").isNotNull(), F.lit("link")),
-    }).drop("_api_url", "_link_url")
+    }).drop("_link_url")
 
 
 def fulltext_table(assessments: DataFrame, chosen_api_df: DataFrame, chosen_links_df: DataFrame,
-                   page_reader: PageReader = simple_pdf_pages) -> DataFrame:
-    """One row per kept notice link whose text could be obtained, with its labels."""
+                   page_reader: PageReader | None) -> DataFrame:
+    """One row per kept notice link whose text could be obtained, with its labels.
+
+    Without a ``page_reader`` (None), notices that are PDF files have no text.
+    """
     kept = kept_notices(assessments)
     resolved = resolve_text(kept, api_texts(chosen_api_df), link_texts(chosen_links_df, page_reader))
     return resolved.where(F.length("text") > 0).select(
@@ -140,9 +147,8 @@ def refetch_candidates(assessments: DataFrame, chosen_api_df: DataFrame, link_lo
     ``attempts`` counts distinct recorded attempts at the link; ``last_error``
     is the error of its latest attempt.
     """
-    kept = kept_notices(assessments)
-    resolved = kept.join(api_texts(chosen_api_df).withColumnRenamed("url", "api_url"), "api_url", "left")
-    no_api = resolved.where(F.col("text").isNull() | (F.col("text") == "")).select("link")
+    resolved = with_api_text(kept_notices(assessments), api_texts(chosen_api_df))
+    no_api = resolved.where(F.col("api_text").isNull() | (F.col("api_text") == "")).select("link")
     got = link_log.where(usable(link_log)).select(F.col("url").alias("link")).distinct()
     missing = no_api.join(got, "link", "left_anti")
     tried = (link_log.select(F.col("url").alias("link"), "fetched_at", "error")
@@ -188,7 +194,7 @@ def api_fragment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_texts(chosen_api(spark, data_dir))
 
 
-def pdf_page_texts(spark: SparkSession, data_dir: str, page_reader: PageReader = simple_pdf_pages) -> DataFrame:
+def pdf_page_texts(spark: SparkSession, data_dir: str, page_reader: PageReader) -> DataFrame:
     """PDF notices with their page texts and joined text."""
     return pdf_texts(chosen_links(spark, data_dir), page_reader)
 
@@ -205,15 +211,15 @@ def resolved_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("link", "api_url", F.col("text_source").alias("source"), "text")
 
 
-def fulltexts_of(spark: SparkSession, data_dir: str, page_reader: PageReader = simple_pdf_pages) -> DataFrame:
+def fulltexts_of(spark: SparkSession, data_dir: str, page_reader: PageReader | None) -> DataFrame:
     """The full-text table, computed lazily from the stored tables and logs."""
     return fulltext_table(assessments_of(spark, data_dir), chosen_api(spark, data_dir),
                           chosen_links(spark, data_dir), page_reader)
 
 
-def fulltext_table_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def fulltext_table_job(spark: SparkSession, data_dir: str, page_reader: PageReader | None, path: str | None = None) -> DataFrame:
     """Build the full-text table from the stored logs, write it to ``path`` (by default a new folder) and return it."""
-    return write_and_reload(fulltexts_of(spark, data_dir), "fulltexts", path)
+    return write_and_reload(fulltexts_of(spark, data_dir, page_reader), "fulltexts", path)
 
 
 def links_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,15 +228,6 @@ def links_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "link_responses"))
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the assessment, subject and full-text tables."""
-    def count(df, name):
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-    return (count(assessments_of(spark, data_dir), "assessments")
-            .unionByName(count(subjects_of(spark, data_dir), "subjects"))
-            .unionByName(count(fulltexts_of(spark, data_dir), "fulltexts")))
-
-
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL over the stored logs registered as views.
 

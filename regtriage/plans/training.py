@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtriage.functions import text as tx
+from regtriage.functions.pdf import PageReader
 from regtriage.functions.tokens import tokenize, with_bigrams
 from regtriage.operators import metrics as M
 from regtriage.operators import models as md
@@ -388,16 +389,17 @@ def relevance_mlp_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # Full-text experiments and model comparisons.
 
 
-def stored_fulltexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full-text table, stored once per session and data folder."""
-    return stored_once(spark, "fulltexts", data_dir, lambda: fulltexts_of(spark, data_dir))
+def stored_fulltexts(spark: SparkSession, data_dir: str, page_reader: PageReader | None) -> DataFrame:
+    """The full-text table, stored once per session, data folder and page reader."""
+    name = f"fulltexts-{getattr(page_reader, '__qualname__', page_reader)}"
+    return stored_once(spark, name, data_dir, lambda: fulltexts_of(spark, data_dir, page_reader))
 
 
-def fulltext_applicability_data(spark: SparkSession, data_dir: str, bigrams: bool = False):
-    full = stored_fulltexts(spark, data_dir)
+def fulltext_applicability_data(spark: SparkSession, data_dir: str, page_reader: PageReader | None):
+    full = stored_fulltexts(spark, data_dir, page_reader)
     rows = full.withColumn("label", F.col("applicable").cast("int"))
     rows = sm.stratified_split(rows, "label", "link", Decimal("0.3"), SEED)
-    rows = write_and_reload(with_terms(encode(rows, [0, 1]), "text", bigrams), "fulltext-rows")
+    rows = write_and_reload(with_terms(encode(rows, [0, 1]), "text", bigrams=False), "fulltext-rows")
     return fit_rows(rows, "link"), rows.where(F.col("split") == "test")
 
 
@@ -420,10 +422,10 @@ def _estimators(models: Models, n_features: int, n_train: int, n_classes: int =
     return {name: known[name]() for name in models}
 
 
-def fulltext_applicability_experiment(spark: SparkSession, data_dir: str,
+def fulltext_applicability_experiment(spark: SparkSession, data_dir: str, page_reader: PageReader | None = None,
                                       models: Models = ("logistic", "mlp", "forest")) -> DataFrame:
     """Per model: class reports at the tuned and at the default 0.5 cut-off, plain TF-IDF on full text."""
-    train, test = fulltext_applicability_data(spark, data_dir)
+    train, test = fulltext_applicability_data(spark, data_dir, page_reader)
     tf_model, train_v, test_v = featurize(train, test, id_col="link")
     n_train = train_v.count()
     w = sm.balanced_weights(class_sizes(train_v), "label").select("label", F.col("weight").alias("w"))
@@ -453,12 +455,13 @@ def threshold_report(scored: DataFrame, cutoffs: dict) -> DataFrame:
     return rep.where(F.col("label").isin("0", "1", "accuracy"))
 
 
-def compare_applicability_models(spark: SparkSession, data_dir: str, models: Models = BINARY_MODELS) -> DataFrame:
+def compare_applicability_models(spark: SparkSession, data_dir: str, page_reader: PageReader | None = None,
+                                 models: Models = BINARY_MODELS) -> DataFrame:
     """Binary models on one split and one capped sublinear feature matrix, ranked by tuned F1.
 
     ``models`` names presets, or maps names to MLlib estimators of the caller's own.
     """
-    train, test = fulltext_applicability_data(spark, data_dir)
+    train, test = fulltext_applicability_data(spark, data_dir, page_reader)
     tf_model, train_v, test_v = featurize(train, test, CAPPED_VOCABULARY, sublinear=True, id_col="link")
     n_train = train_v.count()
     fitted = md.fit_all(_estimators(models, len(tf_model.vocabulary), n_train), train_v)
@@ -482,12 +485,13 @@ def compare_applicability_models(spark: SparkSession, data_dir: str, models: Mod
                         board, scored, train_v, test_v)
 
 
-def compare_relevance_models(spark: SparkSession, data_dir: str, models: Models = BINARY_MODELS) -> DataFrame:
+def compare_relevance_models(spark: SparkSession, data_dir: str, page_reader: PageReader | None = None,
+                             models: Models = BINARY_MODELS) -> DataFrame:
     """Multiclass models among applicable full texts, ranked by macro F1.
 
     ``models`` names presets, or maps names to MLlib estimators of the caller's own.
     """
-    full = stored_fulltexts(spark, data_dir)
+    full = stored_fulltexts(spark, data_dir, page_reader)
     rows = full.where(F.col("applicable") & F.col("relevance").isNotNull()).withColumn(
         "label", F.col("relevance"))
     labels = sorted_labels(rows)

@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from regtriage.sources.tables import SCHEMAS, stored_files, table_path
 
@@ -41,18 +42,18 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "regtriage", f"{name}-{uuid.uuid4().hex}")
 
 
-def write_and_reload(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write ``df``, log its row count and return the stored table.
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Write ``df`` to ``path``, which must be new, and return its number of rows, counted on the way."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).save(path)
+    return seen.get.get("rows", 0)
 
-    The count of a stored Parquet table comes from file footers, so
-    reporting it costs no second pass over the data.
-    """
-    spark = df.sparkSession
-    path = path or new_output_path(spark, name)
-    df.write.mode("errorifexists").format(fmt).save(path)
-    stored = spark.read.format(fmt).load(path)
-    log.info("table %s: %d rows written to %s", name, stored.count(), path)
-    return stored
+
+def write_and_reload(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write ``df``, log its row count and return the stored table."""
+    path = path or new_output_path(df.sparkSession, name)
+    log.info("table %s: %d rows written to %s", name, write_counted(df, path, fmt), path)
+    return df.sparkSession.read.format(fmt).load(path)
 
 
 # Stored intermediate tables of this session, by session, name and source files.

@@ -69,3 +69,8 @@ def test_norms_are_one(spark, sf001):
     w = P.subject_tfidf(spark, sf001)
     bad = w.groupBy("row_id").agg(F.sum(F.col("weight") ** 2).alias("s")).where(F.abs(F.col("s") - 1) > 1e-9)
     assert bad.count() == 0
+
+
+def test_rare_terms_join_apart_from_frequent_ones(spark, sf001, monkeypatch):
+    monkeypatch.setattr(fx, "FREQUENT_TERMS", 7)
+    assert_same(P.subject_tfidf(spark, sf001), sf001, P.SUBJECT_TFIDF_SQL)

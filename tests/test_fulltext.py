@@ -1,10 +1,10 @@
+import html
 from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
 
 from regtriage.functions import extract as ex
-from regtriage.functions.pdf import simple_pdf_pages
 from regtriage.plans import fulltext as FT
 from tests.compare import assert_same
 
@@ -104,33 +104,8 @@ def test_content_kind_golden(spark):
     assert [r.k for r in df.select(ex.content_kind("ct", "url").alias("k")).collect()] == ["pdf", "pdf", "html"]
 
 
-def test_pdf_reader_and_text(spark):
-    # A made-up two-page PDF with Latin-1 text, and a truncated copy of it.
-    pdf = (b"%PDF-1.4\n1 0 obj << /Length 10 >> stream\nBT (Cr\xe9dito\\) rural) Tj T* (linha  dois) Tj ET\n"
-           b"endstream endobj\n2 0 obj << /Length 5 >> stream\nBT (fim) Tj ET\nendstream endobj\n%%EOF\n")
-    assert simple_pdf_pages(pdf) == ["Crédito) rural\nlinha  dois", "fim"]
-    with pytest.raises(ValueError):
-        simple_pdf_pages(pdf[:40])
-    df = spark.createDataFrame([("u1", "application/pdf", pdf), ("u2", "application/pdf", pdf[:40])],
-                               "url string, content_type string, body binary")
-    chosen = df.select(F.lit("link").alias("kind"), "url", F.lit(True).alias("ok"), "content_type", "body")
-    got = {r.url: r.text for r in FT.pdf_texts(chosen).collect()}
-    assert got == {"u1": "Crédito) rural linha dois fim", "u2": None}
-
-
-def test_pdf_reader_keeps_whole_strings_or_refuses():
-    # Made-up PDFs.
-    def pdf(content, head=b""):
-        return b"%PDF-1.4\n1 0 obj << " + head + b" >> stream\n" + content + b"\nendstream endobj\n%%EOF\n"
-
-    assert simple_pdf_pages(pdf(b"BT (a (b) c) Tj T* <4F 6C E1> Tj T* [(d) -20 (e)] TJ ET")) == ["a (b) c\nOlá\nde"]
-    for unreadable in (pdf(b"BT (a (b) Tj ET"), pdf(b"x", b"/Filter /LZWDecode"), pdf(b"<0001> Tj") + b"/Identity-H %%EOF"):
-        with pytest.raises(ValueError):
-            simple_pdf_pages(unreadable)
-
-
 def test_fulltext_table_rules(spark, sf001):
-    full = FT.fulltexts_of(spark, sf001)
+    full = FT.fulltexts_of(spark, sf001, None)
     resolved = FT.resolved_texts(spark, sf001)
     n = full.count()
     assert n > 0
@@ -144,7 +119,7 @@ def test_fulltext_table_rules(spark, sf001):
 
 def test_refetch_list_has_no_text(spark, sf001):
     listed = FT.links_to_refetch(spark, sf001)
-    full = FT.fulltexts_of(spark, sf001)
+    full = FT.fulltexts_of(spark, sf001, None)
     without_pdfs = FT.resolved_texts(spark, sf001).where(F.length("text") > 0)
     assert listed.count() > 0 and full.count() > 0
     assert listed.join(without_pdfs, "link", "left_semi").count() == 0
@@ -165,12 +140,33 @@ def test_rare_charsets_references_and_quoted_marks(spark):
     assert [r.got for r in got] == [r.want for r in got]
 
 
-def test_pdf_pages_after_other_objects_are_read():
-    stream = b"<< /Length 9 >> stream\nBT (%s) Tj ET\nendstream endobj\n"
-    pdf = (
-        b"%PDF-1.4\n1 0 obj << /Type /Catalog /Metadata 9 0 R >> endobj\n2 0 obj " + stream % b"one"
-        + b"3 0 obj << /Type /Page /Resources << /ProcSet [/PDF /Text /ImageB] >> >> endobj\n4 0 obj " + stream % b"two"
-        + b"5 0 obj << /FontFile2 6 0 R >> endobj\n6 0 obj << /Length1 9 >> stream\n(font)\nendstream endobj\n"
-        + b"7 0 obj << /Subtype /Image /Filter /DCTDecode >> stream\n(image)\nendstream endobj\n%%EOF"
-    )
-    assert simple_pdf_pages(pdf) == ["one", "two"]
+def test_pdf_text_from_the_readers_pages(spark):
+    # Made-up files of a reader that knows pages by line; one of them it cannot read.
+    def lines(data: bytes) -> list:
+        if data == b"broken":
+            raise ValueError("not a file of lines")
+        return [line or None for line in data.decode().split("\n")]
+
+    rows = [("u1", "a  b\n\nc"), ("u2", "broken"), ("u3", "")]
+    chosen = spark.createDataFrame([("link", u, True, "application/pdf", bytearray(b.encode())) for u, b in rows],
+                                   "kind string, url string, ok boolean, content_type string, body binary")
+    assert {r.url: r.text for r in FT.pdf_texts(chosen, lines).collect()} == {"u1": "a b c", "u2": None, "u3": ""}
+    assert {r.url: r.text for r in FT.link_texts(chosen, lines).collect()} == {"u1": "a b c", "u2": None, "u3": ""}
+    assert FT.link_texts(chosen, None).count() == 0
+
+
+def test_references_decode_as_in_browsers(spark):
+    # Made-up text with names of HTML 5, names without semicolon, and escaped references.
+    texts = ["a&comma; &lbrack;b&rbrack; &NotEqualTilde;", "&amp;comma; &AMP;lt; &amp;amp;", "&copy 2020 &eacute;&eacute", "&#44 &#x2c; &#X2C",
+             "&notin; &nosuchname; AT&T &", "&middot;&ndash;&hearts;", None, ""]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", ex.unescape_html("t").alias("got")).collect()
+    assert [r.got for r in found] == [r.t and html.unescape(r.t) for r in found]
+
+
+def test_replies_above_the_size_of_a_variant(spark):
+    # Made-up replies of 130 MB: one valid, one cut off.
+    size = F.lit(130_000_000)
+    body = F.concat(F.lit('{"conteudo":[{"Titulo":1,"Texto":"'), F.expr("repeat('x', 130000000)"), F.lit('"}]'))
+    rows = spark.range(2).select("id", F.when(F.col("id") == 0, F.concat(body, F.lit("}"))).otherwise(body).cast("binary").alias("body"))
+    found = rows.select("id", ex.api_payload_html("body").alias("h")).select("id", (F.length("h") == size).alias("whole")).collect()
+    assert {r.id: r.whole for r in found} == {0: True, 1: None}
