@@ -1,11 +1,13 @@
 """Secrets in texts: known shapes, and literals assigned to sensitive names.
 
-Three patterns find values of known shape.  Beyond them, assignments in source
-code and configuration (``name = "value"``, ``"name": 'value'``, ``name: value``,
-``name: type = "value"``) are read as pairs of a name and a literal.  Names that hold a literal are
-followed through later assignments (``KEY = "..."`` and then ``password = KEY``),
-and each literal is scored by the most sensitive name that it reaches and by how
-much it looks like a real credential.
+Three patterns find values of known shape.  Beyond them, source code and
+configuration are read as pairs of a name and a literal: assignments (with or
+without a type, to a variable, a key or a subscript), arguments (``set("name",
+"value")``) and markup elements.  The value may be a string of any kind, also in
+brackets or among the arguments of a call (``getenv("NAME", "default")``), or a bare
+word.  Names that hold a literal are followed through later assignments (``KEY =
+"..."`` and then ``password = KEY``), and each literal is scored by the most sensitive
+name that it reaches and by how much it looks like a real credential.
 """
 
 from __future__ import annotations
@@ -39,12 +41,23 @@ _TYPED = (
     # Without spaces around it, the sign may be the end of a bare value in Base64.
     r"""(?:=(?=[ \t]*+["'])|(?<=[ \t])=(?=[ \t]))"""
 )
-# A name, perhaps a type, an assignment sign, and a quoted or bare value.
+# A string as source code writes it; its text is in one of five groups.
+_STRING = (
+    r"""(?:[bBfFrRuU]{1,2}(?=["']))?+(?:\"{3}((?:[^"\\]|\\.|"(?!""))*+)"{3}|'{3}((?:[^'\\]|\\.|'(?!''))*+)'{3}"""
+    r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`]*+)`)"""
+)
+# A name (perhaps a key or subscript), perhaps a type, an assignment sign, perhaps
+# open brackets, and a string or a bare value.
 # Possessive quantifiers keep the search linear on very long words and lines.
 _PAIR = re.compile(
-    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?(?:{_TYPED}|[ \t]*+(?::=|=>|:|=(?!=)))[ \t]*+"""
-    r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'#;,<>(){}\[\]]++))"""
+    rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?(?:[ \t]*+\])?+(?:{_TYPED}|[ \t]*+(?::=|=>|:|=(?!=)))[ \t]*+"""
+    rf"""(?:(?:\(\s*+)*+{_STRING}|([^\s"'`#;,<>(){{}}\[\]]++))""", re.S
 )
+# The first two arguments of a call, if both are strings and the first is a name.
+_ARGUMENTS = re.compile(rf"""(?<=\w)\(\s*+["']([A-Za-z_][\w.-]*+)["']\s*+,\s*+{_STRING}""", re.S)
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?+>\s*+([^<>\s](?:[^<>]*[^<>\s])?)\s*+</")
+# Strings and brackets, to read the arguments of a call up to its end.
+_IN_CALL = re.compile(rf"{_STRING}|([()])|\n\s*\n", re.S)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # Whole values that stand for a credential: variables, format fields, names in
 # brackets, runs of x or *, and addresses without a part that could be a key.
@@ -66,6 +79,8 @@ SENSITIVE = {
     "credentials": 0.9, "token": 0.9, "apikey": 0.9, "privatekey": 0.9, "accesskey": 0.9, "auth": 0.7, "pass": 0.7,
 }
 REPORTED = 0.5
+_ANY_SENSITIVE = re.compile("(?i)passw|passphrase|pwd|secret|credential|token|key|auth|pass")
+_CASE_CHANGE = re.compile("[a-z][A-Z]")
 
 
 def name_weight(name: str) -> float:
@@ -76,22 +91,58 @@ def name_weight(name: str) -> float:
 
 
 def literal_strength(value: str) -> float:
-    """0 for placeholders and short or plain words, up to 1 for 40 bits of entropy or more."""
-    if len(value) < 8 or " " in value or value.isalpha() or _TEMPLATE.fullmatch(value) or _PLACEHOLDER.fullmatch(value):
+    """0 for placeholders, short values and plain words, up to 1 for 40 bits of entropy or more."""
+    # Letters alone are words or names, unless their case changes as it does by chance.
+    plain = value.isalpha() and len(_CASE_CHANGE.findall(value)) < 3
+    if len(value) < 8 or " " in value or plain or _TEMPLATE.fullmatch(value) or _PLACEHOLDER.fullmatch(value):
         return 0.0
     counts = Counter(value).values()
     return min(1.0, -sum(n * math.log2(n / len(value)) for n in counts) / 40)
 
 
+def _arguments(text: str, start: int) -> tuple[list[tuple[int, int]], int]:
+    """Spans of the strings in the call whose bracket opens at ``start``, and where the call ends."""
+    found, depth, end = [], 0, len(text)
+    for m in _IN_CALL.finditer(text, start):
+        if m.lastindex is None:  # an empty line ends what was no call
+            end = m.start()
+            break
+        if m[6] is None:
+            found.append(m.span(m.lastindex))
+        else:
+            depth += 1 if m[6] == "(" else -1
+            if not depth:
+                end = m.end()
+                break
+    return found, end
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name."""
+    if not _ANY_SENSITIVE.search(text):
+        return []
     held: dict[str, tuple[int, int]] = {}  # the literal that a name holds
     best: dict[tuple[int, int], float] = {}
+
+    def reaches(span: tuple[int, int], name: str) -> None:
+        best[span] = max(best.get(span, 0.0), name_weight(name))
+
+    read: dict[float, int] = {}  # by weight, how far the arguments of calls have been read
     for m in _PAIR.finditer(text):
-        group = m.lastindex
-        span = held.get(m[4], m.span(4)) if group == 4 else m.span(group)
+        bare = m.lastindex == 7
+        if bare and text.startswith("(", m.end()):
+            weight = name_weight(m[1])
+            if weight and read.get(weight, 0) <= m.end():
+                spans, read[weight] = _arguments(text, m.end())
+                for span in spans:
+                    reaches(span, m[1])
+            continue
+        span = held.get(m[7], m.span(7)) if bare else m.span(m.lastindex)
         held[m[1]] = span
-        best[span] = max(best.get(span, 0.0), name_weight(m[1]))
+        reaches(span, m[1])
+    for pattern in (_ARGUMENTS, _ELEMENT):
+        for m in pattern.finditer(text):
+            reaches(m.span(m.lastindex), m[1])
     return [s for s, weight in best.items() if weight and weight * literal_strength(text[slice(*s)]) >= REPORTED]
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Rates of this many sources are broadcast; beyond it, Spark joins them by key.
 MANY_SOURCES = 10_000
+# A larger rate is divided among several draws, so that no table of chances is long.
+LARGEST_RATE = 500
 
 
 def _poisson_table(rate: Column) -> Column:
@@ -57,22 +59,26 @@ def mix_sources(
     totals = targets.agg(F.sum("weight").alias("all_weights"), F.sum("n").alias("all_rows"))
     share = F.col("weight") / F.greatest("all_weights", F.lit(1e-300))
     wanted = F.lit(rows) if rows is not None else F.col("all_rows")
+    rate = share * wanted / F.col("n")
+    draws = F.greatest(F.ceil(rate / LARGEST_RATE), F.lit(1)).cast("int")
     rates = targets.join(F.broadcast(totals)).select(
-        F.col("source").alias("of_source"), _poisson_table(share * wanted / F.col("n")).alias("chances")
+        F.col("source").alias("of_source"), draws.alias("draws"), _poisson_table(rate / draws).alias("chances")
     )
     few = len(sizes.limit(MANY_SOURCES + 1).select("n").collect()) <= MANY_SOURCES
     rates = F.broadcast(rates) if few else rates
 
-    # A uniform number in [0, 1) from the upper 53 bits of a hash.
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("chances", lambda c: c <= chance))
-    drawn = documents.join(rates, documents["source"].eqNullSafe(rates["of_source"])).withColumn("copies", copies)
-    return _shuffled(
-        drawn.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), seed
-    ).select(*(documents[c] for c in documents.columns))
+    def drawn(total: Column, draw: Column) -> Column:
+        # A uniform number in [0, 1) from the upper 53 bits of a hash.
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", draw), 11) / F.lit(float(1 << 53))
+        return total + F.size(F.filter("chances", lambda c: c <= chance))
 
-
-def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
-    """All rows in random order, over as many partitions as the session shuffles into."""
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return rows.withColumn("place", place).repartition("place").sortWithinPartitions("place")
+    # The row goes along whole, so its columns may have any names.
+    whole_rows = documents.select(F.struct("*").alias("row"))
+    counted = whole_rows.join(rates, F.col("row.source").eqNullSafe(F.col("of_source"))).select(
+        "row", F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), drawn).alias("copies")
+    )
+    place = F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy")
+    return (
+        counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .select("row", place.alias("place")).repartition("place").sortWithinPartitions("place").select("row.*")
+    )

@@ -92,6 +92,9 @@ def _searcher(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         out = []
         if len(candidates) and len(queries):
             width = max(map(len, [*candidates["vector"], *queries["query"]]))
+            # Rows that repeat a vec_id are in the same shard, and the one with the smallest vector counts.
+            candidates = candidates.sort_values("vector", key=lambda v: v.map(tuple)) if candidates["vec_id"].duplicated().any() else candidates
+            candidates = candidates.drop_duplicates("vec_id")
             tree = KdTree(candidates["vec_id"].to_numpy(), matrix(candidates["vector"], width))
             for query_id, floor, query in zip(queries["query_id"], queries["floor"], matrix(queries["query"], width)):
                 ids, scores = tree.search(query_id, query, k, floor)
@@ -117,11 +120,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
 
     Both tables have the columns vec_id and vector (integers).  A row is no match
     for the query with its own id.  Equal scores go by the smaller vec_id; a query
-    with fewer than k candidates gets all.  Shorter vectors count as padded with 0.
+    with fewer than k candidates gets all.  Of rows that repeat a vec_id only the one
+    with the smallest vector counts.  Shorter vectors count as padded with 0.
     Empty tables give an empty result.
     """
     spark = vectors.sparkSession
     ship_package(spark)
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     shards = 1 + vectors.count() // SHARD_ROWS
     blocks = 1 + queries.count() // QUERY_ROWS
     shard, block = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.pmod(F.xxhash64("vec_id"), F.lit(blocks))

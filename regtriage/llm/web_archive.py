@@ -8,10 +8,14 @@ them back into the original records and checks payloads against both digests.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LINE = "\r\n"
+# What a revisit record leaves out: a payload with the digest of an earlier one.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -31,13 +35,14 @@ def _value(header: Column, name: str) -> Column:
     return F.when(found != "", found)
 
 
-def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 0, date: datetime | None = None) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) below ``path``, which must be new.
 
     Of records with equal payloads of at least ``smallest_revisit`` bytes, the one
     with the smallest page_id is the response and the others are revisits that
     refer to it; those with smaller payloads are all responses.  A null html is
-    an empty payload; line breaks in a url are replaced by spaces.
+    an empty payload; line breaks in a url are replaced by spaces.  ``date``, by default
+    the present, is when the pages were captured.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     records = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha256", F.sha2("payload", 256))
@@ -51,12 +56,15 @@ def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 0) -> Non
         F.min("page_id").alias("response"), F.count("*").alias("records")
     ).where("records > 1").drop("records")
     revisit = F.coalesce(F.col("page_id") != F.col("response"), F.lit(False))
+    date = (date or datetime.now(timezone.utc)).astimezone(timezone.utc)
     header = F.concat(
         F.lit(f"WARC/1.1{_LINE}"),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        _header("WARC-Date", F.lit(date.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         _header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "sha1")),
+        F.when(revisit, _header("WARC-Profile", F.lit(_SAME_PAYLOAD))).otherwise(_header("Content-Type", F.lit("text/html"))),
         F.when(revisit, _header("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("response"), F.lit(">")))).otherwise(""),
         _header("Content-Length", F.when(revisit, 0).otherwise(F.col("length"))),
         F.lit(_LINE),

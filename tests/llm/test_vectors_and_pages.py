@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import re
 import tempfile
 
 import numpy as np
@@ -30,6 +31,14 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_repeated_rows_take_one_place(spark):
+    draw = np.random.default_rng(6)
+    once = spark.createDataFrame([(k, draw.integers(-50, 50, 4).tolist()) for k in range(120)], "vec_id long, vector array<long>")
+    want = nearest_vectors(once, once.where("vec_id % 100 = 0")).collect()
+    twice = once.unionByName(once).repartition(3)
+    assert len(want) == 20 and sorted(nearest_vectors(twice, twice.where("vec_id % 100 = 0")).collect()) == sorted(want)
+
+
 def test_archive_round_trip(spark):
     html = {1: "<p>é</p>", 2: "<p>x</p>", 3: "<p>é</p>", 4: None, 5: "", 6: "<p>é</p>", -7: "x" * 100_000}
     pages = spark.createDataFrame([(k, f"http://a/{k}\n", h, "clash") for k, h in html.items()], "page_id long, url string, html string, payload string")
@@ -45,3 +54,8 @@ def test_archive_round_trip(spark):
         assert tuple(r)[1:] == (len(payload), digest, kind, first.get(r.page_id))
     block = {r.page_id: bytes(r.b) for r in records.select("page_id", warc_bytes(records.header, records.payload).alias("b")).collect()}
     assert block[1].endswith("\r\n\r\n<p>é</p>\r\n\r\n".encode()) and b"Content-Length: 0\r\n\r\n\r\n\r\n" in block[3]
+    fields = {r.page_id: dict(line.split(": ", 1) for line in r.header.split("\r\n")[1:] if line) for r in records.collect()}
+    for page_id, header in fields.items():
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= header.keys()
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", header["WARC-Date"])
+        assert ("WARC-Profile" in header) == ("WARC-Refers-To" in header) == (page_id in first)
