@@ -28,8 +28,10 @@ LEAST_SCORE = 0.6
 # Share of the word triples of question and answer that a passage must hold.
 LEAST_OVERLAP = 0.5
 GRAM = 3
-# Limits of one index; a larger benchmark is searched in several passes.
+# Limits of one index.  A larger benchmark has several, which one pass over the
+# documents searches together, as long as they take no more than PASS_BYTES.
 INDEX_ITEMS, INDEX_WORDS = 256, 20_000
+PASS_BYTES = 100_000_000
 LEAST_STRIDE = 16
 
 
@@ -68,15 +70,22 @@ class ItemIndex:
         length = np.array([len(w) for w in words])
         idf = np.append(np.log1p((n_items - holders + 0.5) / (holders + 0.5)), 0)[:, None]
         impact = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_length))
-        self.impact = (impact / impact.sum(axis=0)).astype(np.float32)
-        # For each stride, the first item of each block, the end of the last, and the blocks' maxima.
+        impact = (impact / impact.sum(axis=0)).astype(np.float32)
+        # For each stride, the first item of each block and the blocks' maxima.
         strides = np.array([_stride(len(w)) for w in words])
         self.groups = []
         for stride in np.unique(strides):
             a, b = np.searchsorted(strides, [stride, stride + 1])
             starts = np.arange(a, b, BLOCK_ITEMS)
-            most = np.maximum.reduceat(self.impact[:, a:b], starts - a, axis=1)
-            self.groups.append((int(stride), np.append(starts, b), most))
+            most = np.maximum.reduceat(impact[:, a:b], starts - a, axis=1)
+            self.groups.append((int(stride), starts, most))
+        # For the first item of each block, the words of the block and their impacts on its items.
+        self.blocks = {}
+        for stride, starts, most in self.groups:
+            ends = np.append(starts[1:], np.searchsorted(strides, stride, "right"))
+            for start, end, own in zip(starts.tolist(), ends.tolist(), most.T):
+                held = np.flatnonzero(own)
+                self.blocks[start] = held, impact[held, start:end]
         # Question and answer: the last third of an item's words answers the rest.
         # In a short item both reach into each other to fill a triple, as one or two
         # words alone are in many texts; an item of one or two words counts whole.
@@ -84,6 +93,11 @@ class ItemIndex:
         self.question = [_grams(w[: max(len(w) - len(w) // 3, n)], n) for w, n in zip(words, self.gram)]
         self.answer = [_grams(w[-max(len(w) // 3, n) :], n) for w, n in zip(words, self.gram)]
 
+    def size(self) -> int:
+        """Bytes of the large arrays."""
+        parts = [self.vocabulary, *(most for _, _, most in self.groups), *self.question, *self.answer]
+        return sum(x.nbytes for x in parts) + sum(held.nbytes + own.nbytes for held, own in self.blocks.values())
+
     def matches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) for texts whose words begin at ``first``."""
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -108,11 +122,13 @@ class ItemIndex:
         found: dict[tuple[int, int], tuple[float, float, float]] = {}
         for p in np.flatnonzero((most >= LEAST_SCORE).any(axis=1)):
             own = slice(start[p], end[p + 1] if joined[p] else end[p])
-            impact, grams = self.impact[np.unique(term[own])], {}
-            for block in np.flatnonzero(most[p] >= LEAST_SCORE):
-                score = impact[:, blocks[block] : blocks[block + 1]].sum(axis=0)
+            present, grams = np.zeros(len(self.vocabulary) + 1, bool), {}
+            present[term[own]] = True
+            for block in blocks[most[p] >= LEAST_SCORE].tolist():
+                held, impact = self.blocks[block]
+                score = impact[present[held]].sum(axis=0)
                 for k in np.flatnonzero(score >= LEAST_SCORE):
-                    item = blocks[block] + k
+                    item = block + k
                     size = self.gram[item]
                     if size not in grams:
                         grams[size] = _grams(hashes[own], size)
@@ -172,14 +188,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ship_package(spark)
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
-    def searched(index: ItemIndex) -> DataFrame:
-        shared = spark.sparkContext.broadcast(index)
+    def searched(indexes: list[ItemIndex]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(indexes)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, data, offsets in text_slices(batch["text"]):
                     words = find_words(data, offsets, fold_case=True)
-                    found = list(shared.value.matches(words.hash, words.first))
+                    found = [m for index in shared.value for m in index.matches(words.hash, words.first)]
                     if found:
                         rows, *values = map(list, zip(*found))
                         ids = batch["doc_id"].take(pa.array([row + r for r in rows]))
@@ -188,7 +204,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         names = [part.split()[0] for part in schema.split(", ")]
         return documents.select("doc_id", "text").mapInArrow(search, schema)
 
-    parts = [searched(index) for index in _indexes(benchmark)]
-    if not parts:
+    parts, together, size = [], [], 0
+    for index in _indexes(benchmark):
+        if together and size + index.size() > PASS_BYTES:
+            parts.append(searched(together))
+            together, size = [], 0
+        together.append(index)
+        size += index.size()
+    if not together:
         return spark.createDataFrame([], schema)
+    parts.append(searched(together))
     return reduce(DataFrame.unionByName, parts).select(*(F.col(c) for c in parts[0].columns))
