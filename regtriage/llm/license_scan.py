@@ -30,6 +30,8 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "mit-title": "MIT License Copyright",
     "gpl3-short": "licensed under the GNU General Public License, version 3",
     "gpl2-short": "licensed under the GNU General Public License, version 2",
     "gpl-terms": "under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -69,8 +71,11 @@ RULES = (
     (("apache-short", "apache-use"), "Apache-2.0"),
     (("apache-short",), "Apache-2.0"),
     (("mit-grant", "mit-notice"), "MIT"),
+    (("mit-title", "mit-grant", "mit-notice"), "MIT"),
+    (("mit-title",), "MIT"),
     (("mit-short",), "MIT"),
     (("mit-named",), "MIT"),
+    (("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"), "BSD-4-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("gpl-terms", "version-3"), "GPL-3.0-or-later"),
@@ -122,6 +127,32 @@ for _short, _long in _COMMONS.items():
         SENTENCES |= _new
         RULES += tuple(((k,), f"CC-{_short}-{_version}") for k in _new)
 
+# What texts call a licence when they only name it.
+_NAMES = {
+    "Apache-2.0": ("Apache License 2.0", "Apache 2.0 License", "Apache License v2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+    "GPL-2.0-only": ("GNU General Public License v2.0",),
+    "GPL-3.0-only": ("GNU General Public License v3.0",),
+    "LGPL-3.0-only": ("GNU Lesser General Public License v3.0",),
+    "AGPL-3.0-only": ("GNU Affero General Public License v3.0",),
+    "BSL-1.0": ("Boost Software License 1.0",),
+}
+for _licence, _titles in _NAMES.items():
+    for _sentence in (f"{verb} under the {title}" for title in _titles for verb in ("licensed", "released", "distributed")):
+        if _sentence.lower() not in map(str.lower, SENTENCES.values()):
+            SENTENCES[_sentence.lower().replace(" ", "-")] = _sentence
+            RULES += (((_sentence.lower().replace(" ", "-"),), _licence),)
+
+# Tags that name a licence by its identifier, in the older form without "only" too.
+for _licence in sorted({licence for _, licence in RULES}):
+    for _tag in {_licence, _licence.removesuffix("-only")}:
+        SENTENCES[f"spdx-{_tag}"] = f"SPDX-License-Identifier: {_tag}"
+        RULES += (((f"spdx-{_tag}",), _licence),)
+
 _WORD = re.compile(r"[^\W_]+")
 # Each rule begins with a sentence that has one of these, so other texts need no closer look.
 _TELLING = re.compile(r"(?i)licen|permission|redistribut|public\s+domain|cc0")
