@@ -8,12 +8,13 @@ feature matrix and evaluates with the library's metric operators.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 from functools import reduce
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regtriage.functions import text as tx
@@ -276,20 +277,22 @@ MAX_ROUNDS = 30
 PATIENCE = 4
 
 
-def relevance_training_data(spark: SparkSession, data_dir: str):
-    """Split, oversampled training rows with class weights, and vectors for every split."""
+def relevance_rows(spark: SparkSession, data_dir: str) -> tuple[list, DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Labels, all split rows, distinct training rows, oversampled ones with their class weight ``w``, and the weights."""
     labels = sorted(tx.RATED_CLASSES)
-    subjects = stored_subjects(spark, data_dir)
-    rows = encode(with_terms(relevance_split(subjects), "subject", bigrams=False), labels)
+    rows = encode(with_terms(relevance_split(stored_subjects(spark, data_dir)), "subject", bigrams=False), labels)
     rows = write_and_reload(rows, "relevance-rows")
     train = fit_rows(rows)
-    tf_model = fit_tfidf(train, "row_id", "terms")
     over = write_and_reload(sm.oversample(train.select("row_id", "label"), "label", "row_id", SEED), "oversampled-rows")
-    weights = sm.inverse_frequency_weights(class_sizes(over), "label", labels).select(
-        "label", F.col("weight").alias("w"))
-    train_rows = over.join(train.drop("label"), "row_id").join(F.broadcast(weights), "label")
-    n_over = over.count()
-    train_v = sized(tf_model.to_vectors(train_rows, "terms"), n_over)
+    weights = sm.inverse_frequency_weights(class_sizes(over), "label", labels).select("label", F.col("weight").alias("w"))
+    return labels, rows, train, over.join(train.drop("label"), "row_id").join(F.broadcast(weights), "label"), weights
+
+
+def relevance_training_data(spark: SparkSession, data_dir: str):
+    """Split, oversampled training rows with class weights, and TF-IDF vectors for every split."""
+    labels, rows, train, over, weights = relevance_rows(spark, data_dir)
+    tf_model = fit_tfidf(train, "row_id", "terms")
+    train_v = sized(tf_model.to_vectors(over, "terms"), over.count())
     others = sized(tf_model.to_vectors(rows.where(F.col("split") != "train"), "terms"), tf_model.n_docs)
     return labels, tf_model, train_v, others, weights
 
@@ -369,6 +372,48 @@ def train_relevance(spark: SparkSession, data_dir: str, bundle_path: str | None
     return small_result(rep.unionByName(loss_row), test, train_v, others)
 
 
+# Turns a text column into a column of dense vectors, array<double>.
+Encoder = Callable[[Column], Column]
+HASHED_WIDTH = 128
+
+
+def hashed_words(text: Column) -> Column:
+    """A stand-in for a language model's encoder: word counts by hash, at unit length."""
+    places = F.transform(tokenize(text), lambda t: F.pmod(F.xxhash64(t), F.lit(HASHED_WIDTH)))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(HASHED_WIDTH - 1)), lambda k: F.size(F.filter(places, lambda p: p == k)).cast("double"))
+    norm = F.greatest(F.sqrt(F.aggregate(counts, F.lit(0.0), lambda total, x: total + x * x)), F.lit(1e-12))
+    return F.transform(counts, lambda x: x / norm)
+
+
+def train_relevance_on_embeddings(spark: SparkSession, data_dir: str, encoder: Encoder = hashed_words,
+                                  bundle_path: str | None = None) -> DataFrame:
+    """Fit the relevance classifier on the vectors of ``encoder``, save it, and score the test rows with the saved copy.
+
+    Everything but the features is as in ``train_relevance``.  A null subject counts
+    as empty text; vectors of different lengths are an error.
+    """
+    from regtriage.plans.bundles import EmbeddingBundle
+    labels, rows, _, over, _ = relevance_rows(spark, data_dir)
+    vectors = write_and_reload(rows.select("row_id", encoder(F.coalesce("subject", F.lit(""))).alias("embedding")), "subject-vectors")
+    lengths = [r.n for r in vectors.select(F.size("embedding").alias("n")).distinct().limit(2).collect()]
+    if len(lengths) > 1 or -1 in lengths:
+        raise ValueError("the encoder gives vectors of different lengths")
+    over, others = (side.join(vectors, "row_id").withColumn("features", array_to_vector("embedding"))
+                    for side in (over, rows.where(F.col("split") != "train")))
+    train_v, others = sized(over, over.count()), sized(others, others.count())
+    _, model = select_on_validation(train_v, others.where(F.col("split") == "validation"))
+    test = others.where(F.col("split") == "test").select("row_id", "label", "embedding")
+    bundle = EmbeddingBundle(model, labels)
+    path = bundle.save(spark, bundle_path)
+    scored = EmbeddingBundle.load(spark, path).score(test)
+    changed = scored.join(bundle.score(test).select("row_id", F.col("relevance").alias("before")), "row_id").where("relevance <> before")
+    if not changed.isEmpty():
+        raise RuntimeError("the reloaded classifier changed test predictions")
+    log.info("relevance classifier on embeddings saved to %s", path)
+    return stored_scores(scored.select("row_id", "label", "embedding", "scores", F.col("relevance").alias("prediction")),
+                         "embedding-scores", train_v, others)
+
+
 def relevance_mlp_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relevance network (55, 30) on rated subjects, scored on held-out rows."""
     return mlp_test_scores(spark, data_dir, "relevance")

@@ -158,3 +158,17 @@ def test_comparisons_take_estimators_of_the_caller(spark, sf001):
     assert {r.model for r in board} == set(own) and sorted(r["rank"] for r in board) == [1, 2]
     assert [r.macro_f1 for r in board if r.best] == [max(r.macro_f1 for r in board)]
     assert {r.model for r in T.compare_applicability_models(spark, sf001, {"bayes": NaiveBayes(labelCol="label_index")}).collect()} == {"bayes"}
+
+
+def test_relevance_on_embeddings_of_the_caller(spark, sf001, tmp_path):
+    scores = T.train_relevance_on_embeddings(spark, sf001, bundle_path=str(tmp_path / "bundle")).cache()
+    test = S.three_way_split_job(spark, sf001).where("split = 'test'")
+    assert scores.select("row_id", "label").exceptAll(test.select("row_id", "label")).count() == 0 and scores.count() == test.count()
+    rows = scores.collect()
+    assert {len(r.embedding) for r in rows} == {T.HASHED_WIDTH} and all(abs(sum(r.scores) - 1) < 1e-9 for r in rows)
+    macro = M.macro_metrics(scores, "label", "prediction").first()["macro_f1"]
+    assert macro > _majority_macro_f1(scores, "label")
+    own = T.train_relevance_on_embeddings(spark, sf001, lambda text: F.array(F.length(text).cast("double"), F.lit(1.0)))
+    assert all(r.embedding[1] == 1.0 for r in own.collect())
+    with pytest.raises(ValueError, match="different lengths"):
+        T.train_relevance_on_embeddings(spark, sf001, lambda text: F.array_repeat(F.lit(1.0), F.length(text) % 3))
