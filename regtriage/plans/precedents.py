@@ -1,10 +1,11 @@
-"""Precedents: the assessed notices whose subjects are most like a submitted text."""
+"""Precedents: assessed notices whose subjects equal a submitted text or are most like it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regtriage.functions import text as tx
 from regtriage.functions.tokens import tokenize
 from regtriage.operators import features as fx
 from regtriage.operators.similarity import most_similar
@@ -50,3 +51,25 @@ def find_precedents(requests: DataFrame, subjects: DataFrame, k: int = PRECEDENT
 def precedents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar assessed notices for every submitted text."""
     return find_precedents(read_table(spark, data_dir, "scoring_requests"), stored_subjects(spark, data_dir))
+
+
+def answer_from_assessments(requests: DataFrame, subjects: DataFrame) -> DataFrame:
+    """What the assessments of the very same subject say about each request with text.
+
+    request_id, n_notices, n_applicable, n_not_applicable, relevance (the highest).
+    Case, outer white space and line breaks don't matter.  Redelivered requests count once.
+    """
+    applicable = tx.applicable_label("applicable")
+    rated = F.when(F.col("relevance").isNotNull(), F.struct(tx.relevance_rank("relevance"), "relevance"))
+    answers = subjects.where("subject <> ''").groupBy(F.lower("subject").alias("same")).agg(
+        F.count("*").alias("n_notices"), F.count_if(applicable == 1).alias("n_applicable"),
+        F.count_if(applicable == 0).alias("n_not_applicable"), F.max(rated).alias("highest"))
+    asked = requests.where(F.length(tx.py_strip("text")) > 0).dropDuplicates(["request_id"])
+    joined = asked.select("request_id", F.lower(tx.clean_subject("text")).alias("same")).join(answers, "same", "left")
+    counts = (F.coalesce(c, F.lit(0)).alias(c) for c in ("n_notices", "n_applicable", "n_not_applicable"))
+    return joined.select("request_id", *counts, F.col("highest.relevance").alias("relevance"))
+
+
+def answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers from the subject table for every submitted text."""
+    return answer_from_assessments(read_table(spark, data_dir, "scoring_requests"), stored_subjects(spark, data_dir))

@@ -64,10 +64,12 @@ def http_transport(headers: dict | None = None, referer: Callable[[str], str] |
     return get
 
 
-def site_of(url: str) -> str:
-    """The start page of an address's site, as the page that a request comes from."""
+def notice_page(url: str) -> str:
+    """The page of the notice that an API address asks for; the site's own pages send their requests from there."""
     parts = urllib.parse.urlsplit(url)
-    return f"{parts.scheme}://{parts.netloc}/"
+    asked = dict(urllib.parse.parse_qsl(parts.query))
+    query = urllib.parse.urlencode({"tipo": asked.get("p1", ""), "numero": asked.get("p2", "")})
+    return f"{parts.scheme}://{parts.netloc}/estabilidadefinanceira/exibenormativo?{query}"
 
 
 def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIMEOUT,
@@ -120,7 +122,7 @@ def fetch_notice_texts(spark: SparkSession, assessments: DataFrame, api_log: str
     Both logs are appended to; the link step reads the stored API log, so the
     API is never asked twice for the same run.
     """
-    api_transport = api_transport or http_transport(API_HEADERS, site_of)
+    api_transport = api_transport or http_transport(API_HEADERS, notice_page)
     link_transport = link_transport or http_transport(LINK_HEADERS)
     append_log(fetch(api_requests(assessments), api_transport, timeout), api_log, "api")
     refetch_links(spark, assessments, api_log, link_log, link_transport, timeout)

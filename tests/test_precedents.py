@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from regtriage.functions.text import clean_subject
 from regtriage.operators.similarity import most_similar
 from regtriage.plans.features import stored_subjects
-from regtriage.plans.precedents import precedents_job
+from regtriage.plans.precedents import answers_job, precedents_job
 from regtriage.sources.tables import read_table
 
 
@@ -67,3 +68,22 @@ def test_precedents_equal_all_comparisons(spark, request, which):
         for rank, similarity in enumerate(best, 1):
             assert got[rank].similarity == pytest.approx(similarity, abs=1e-6)
             assert scores[got[rank].link] == pytest.approx(similarity, abs=1e-6)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_answers_of_equal_subjects(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    same = defaultdict(list)
+    for r in stored_subjects(spark, data_dir).collect():
+        if r.subject:
+            same[r.subject.lower()].append(r)
+    order = ["0", "Baixa", "Média", "Alta"]
+    want = {}
+    for r in read_table(spark, data_dir, "scoring_requests").withColumn("clean", clean_subject("text")).collect():
+        if (r.text or "").strip():
+            rows = same[r.clean.lower()]
+            highest = max((order.index(x.relevance) for x in rows if x.relevance in order), default=None)
+            labels = [x.applicable for x in rows]
+            want[r.request_id] = (len(rows), labels.count("Sim"), labels.count("Não"), None if highest is None else order[highest])
+    assert {r.request_id: tuple(r)[1:] for r in answers_job(spark, data_dir).collect()} == want
+    assert which == "odd" or any(n for n, *_ in want.values())

@@ -109,3 +109,8 @@ def test_refetch_only_missing_links(spark, sf001):
     new = after.where(F.col("fetched_at") > F.lit("2026-01-01")).select(F.col("url").alias("link"))
     assert sorted(r.link for r in new.collect()) == sorted(r.link for r in listed.collect())
     assert spark.read.schema(LINK_RESPONSES_SCHEMA).parquet(link_log).count() == before + n
+
+
+def test_api_requests_come_from_the_notices_page():
+    url = "https://api.bc.example/conteudo/app/normativos/exibenormativo?p1=Resolu%C3%A7%C3%A3o+BCB&p2=4.966"
+    assert FE.notice_page(url) == "https://api.bc.example/estabilidadefinanceira/exibenormativo?tipo=Resolu%C3%A7%C3%A3o+BCB&numero=4.966"
