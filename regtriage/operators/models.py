@@ -98,8 +98,8 @@ class EarlyStopping:
     network: MultilayerPerceptronClassifier
     id_col: str
     share: float = 0.1
-    every: int = 10
-    patience: int = 2
+    every: int = 25
+    patience: int = 1
 
     def fit(self, train: DataFrame) -> MultilayerPerceptronClassificationModel:
         return self.fit_with_history(train)[0]

@@ -68,17 +68,45 @@ def with_quantile_bucket(df: DataFrame, col: str, name: str, num_buckets: int |
     return out.withColumn(name, F.col(name).cast("long")).drop(tmp)
 
 
-def global_position(df: DataFrame, order_cols: list, bucket_cols: list[str], name: str = "position") -> DataFrame:
+# Buckets that are counted together where a table has very many.
+_BUCKET_GROUP = 4096
+
+
+def _before(counts: DataFrame, order: list[str], within: list[str]) -> DataFrame:
+    """Add ``_gp_off``: the sum of ``_gp_n`` over all earlier rows of the group ``within``."""
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("_gp_off", F.coalesce(F.sum("_gp_n").over(earlier), F.lit(0)))
+
+
+def _bucket_offsets(counts: DataFrame, bucket_cols: list[str], grows: bool) -> DataFrame:
+    """``_gp_off`` for each bucket: the rows in all buckets before it.
+
+    If the number of buckets ``grows`` with the data, they are summed in groups
+    first, so that the task that puts all in order sees only one row per group.
+    """
+    if not grows:
+        return _before(counts, bucket_cols, [])
+    *outer, last = bucket_cols
+    grouped = counts.withColumn("_gp_group", F.floor(F.col(last) / _BUCKET_GROUP))
+    keys = [*outer, "_gp_group"]
+    groups = _before(grouped.groupBy(*keys).agg(F.sum("_gp_n").alias("_gp_n")), keys, []).select(
+        *[F.col(k).alias(f"_gp_k_{k}") for k in keys], F.col("_gp_off").alias("_gp_start"))
+    inside = _before(grouped, [last], keys)
+    same = [inside[k].eqNullSafe(groups[f"_gp_k_{k}"]) for k in keys]
+    return inside.join(groups, same).select(*bucket_cols, (F.col("_gp_start") + F.col("_gp_off")).alias("_gp_off"))
+
+
+def global_position(df: DataFrame, order_cols: list, bucket_cols: list[str], name: str = "position",
+                    grows: bool = False) -> DataFrame:
     """Add ``name``: 0-based position of each row in the order of ``order_cols``.
 
     ``bucket_cols`` must be non-decreasing in that order (a coarser version of
     it) and ``order_cols`` must order the rows totally, so the result does not
-    depend on partitioning.  The offsets table has one row per bucket.
+    depend on partitioning.  The offsets table has one row per bucket; ``grows``
+    says that their number grows with the data (the last column is then an integer).
     """
     counts = df.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_gp_n"))
-    before = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(c).alias(f"_gp_b_{c}") for c in bucket_cols],
-                            F.coalesce(F.sum("_gp_n").over(before), F.lit(0)).alias("_gp_off"))
+    offsets = _bucket_offsets(counts, bucket_cols, grows).select(*[F.col(c).alias(f"_gp_b_{c}") for c in bucket_cols], "_gp_off")
     # One row per bucket.  Adaptive execution broadcasts it when it is small;
     # otherwise the join shuffles by bucket, which the window below reuses.
     cond = [df[c].eqNullSafe(offsets[f"_gp_b_{c}"]) for c in bucket_cols]

@@ -77,7 +77,7 @@ def unify_assessments(a: DataFrame, b: DataFrame, keep_raw: bool = False) -> Dat
     # sheet_row is unique within a workbook, so fixed-width ranges of it are
     # buckets of bounded size.
     u = u.withColumn("_row_bucket", unique_key_bucket("sheet_row"))
-    u = global_position(u, ["source", "sheet_row"], ["source", "_row_bucket"], name="row_id").drop("_row_bucket")
+    u = global_position(u, ["source", "sheet_row"], ["source", "_row_bucket"], name="row_id", grows=True).drop("_row_bucket")
     extra = []
     if keep_raw:
         u = u.withColumns({"raw_relevance": F.col("relevance"), "raw_area": F.col("area")})

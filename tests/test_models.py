@@ -101,7 +101,7 @@ def test_network_stops_early(spark):
     train = rows.withColumn("features", array_to_vector("x")).persist()
     stopping = md.EarlyStopping(md.mlp(31, (8,), 2, 500), "row_id")
     model, history = stopping.fit_with_history(train)
-    assert [done for done, _ in history] == [10 * (k + 1) for k in range(len(history))] and len(history) < 50
+    assert [done for done, _ in history] == [stopping.every * (k + 1) for k in range(len(history))] and len(history) < 20
     best = min(range(len(history)), key=lambda k: history[k][1])
     assert len(history) - 1 - best == stopping.patience
     held = train.where(seeded_key(md.SEED, F.lit("aside"), "row_id") < int(0.1 * 2**63))

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from regtriage.operators import ranking
 from regtriage.operators import sampling as sm
 from regtriage.plans import splits as S
 from tests.compare import assert_same
@@ -88,3 +89,11 @@ def test_relevance_split_on_data(spark, sf001):
     over = S.oversampled_train(spark, sf001)
     train = out.where("split = 'train'").select("row_id", "label")
     assert over.join(train, ["row_id", "label"], "left_anti").count() == 0
+
+
+def test_positions_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_BUCKET_GROUP", 3)
+    rows = spark.range(1000).selectExpr("if(id % 3 = 0, 'b', 'a') AS source", "id * 7 % 1000 AS key").repartition(5)
+    rows = rows.withColumn("bucket", ranking.unique_key_bucket("key", 10))
+    found = ranking.global_position(rows, ["source", "key"], ["source", "bucket"], grows=True).collect()
+    assert [r.position for r in sorted(found, key=lambda r: (r.source, r.key))] == list(range(1000))
