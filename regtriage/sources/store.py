@@ -13,8 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from regtriage.sources.tables import SCHEMAS, stored_files, table_path
 
@@ -43,10 +42,14 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 
 
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Write ``df`` to ``path``, which must be new, and return its number of rows, counted on the way."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format(fmt).save(path)
-    return seen.get.get("rows", 0)
+    """Write ``df`` to ``path``, which must be new, and return its number of rows.
+
+    The stored files are counted: for Parquet that reads no column.  Observing the
+    rows on the way would spare it, but a session that has observed a table can
+    no longer send fitted MLlib models with a training summary to its tasks.
+    """
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path).count()
 
 
 def write_and_reload(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
