@@ -154,10 +154,10 @@ def test_train_relevance_report(spark, sf001, tmp_path):
 
 def test_comparisons_take_estimators_of_the_caller(spark, sf001):
     own = {"bayes": NaiveBayes(labelCol="label_index"), "logistic": md.logistic(100, 20)}
-    board = T.compare_relevance_models(spark, sf001, own).collect()
+    board = T.compare_relevance_models(spark, sf001, models=own).collect()
     assert {r.model for r in board} == set(own) and sorted(r["rank"] for r in board) == [1, 2]
     assert [r.macro_f1 for r in board if r.best] == [max(r.macro_f1 for r in board)]
-    assert {r.model for r in T.compare_applicability_models(spark, sf001, {"bayes": NaiveBayes(labelCol="label_index")}).collect()} == {"bayes"}
+    assert {r.model for r in T.compare_applicability_models(spark, sf001, models={"bayes": NaiveBayes(labelCol="label_index")}).collect()} == {"bayes"}
 
 
 def test_relevance_on_embeddings_of_the_caller(spark, sf001, tmp_path):
