@@ -10,15 +10,17 @@ by a window that also starts in a document with a smaller doc_id is removed.
 2. Confirmation: neighbouring windows with the same name form a run.  Runs are
    grouped by the hashes of their windows, and the windows of distinct runs by
    their own, which gives the first document of each recurring passage.
-3. Location: documents are dealt into blocks of bounded size.  Each block gets
-   the passages that occur in it, cut from their first documents, compiles them
-   into an Aho-Corasick automaton over words and streams its documents through.
-   A passage quoted everywhere is one entry in each block's automaton.
+3. Location: the passages are cut from their first documents once, in parts of
+   bounded length.  Documents are dealt into blocks of bounded size.  Each block
+   gets the parts that occur in it, compiles them into an Aho-Corasick automaton
+   over words and streams its documents through.  A passage quoted everywhere is
+   one entry in each block's automaton.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -37,6 +39,8 @@ WINDOW = 13
 ANCHOR = 7
 # Every window contains one of the pieces into which a passage is cut.
 PIECE = (WINDOW + 1) // 2
+# Windows that start in one part of a document; passages are cut and sent to blocks by part.
+PART = 256
 # Characters that spell one word for the automaton; enough for 64**4 different words.
 LETTERS = 4
 # Words of the documents in one block, which bounds its automaton.
@@ -116,16 +120,23 @@ def _candidate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the text of overlapping windows out of their first document."""
+    """Cut the text of recurring windows out of their first document, part by part.
+
+    Parts overlap by less than a window, so that each window is whole in the part it starts in.
+    """
     for batch in batches:
-        cut = []
-        for text, spans in zip(batch["text"], batch["spans"]):
+        rows, parts, cut = [], [], []
+        for row, (text, spans) in enumerate(zip(batch["text"], batch["spans"])):
             words = text.as_py().encode().split()
             at = np.unique(np.concatenate([np.arange(s["place"], s["place"] + s["n"]) for s in spans.as_py()]))
-            runs = np.split(at, np.flatnonzero(np.diff(at) > 1) + 1)
-            cut.append([b" ".join(words[run[0] : run[-1] + WINDOW]) for run in runs])
+            runs = np.split(at, np.flatnonzero((np.diff(at) > 1) | (np.diff(at // PART) > 0)) + 1)
+            for part, members in itertools.groupby(runs, lambda run: int(run[0]) // PART):
+                rows.append(row)
+                parts.append(part)
+                cut.append([b" ".join(words[run[0] : run[-1] + WINDOW]) for run in members])
         yield pa.RecordBatch.from_arrays(
-            [batch["block"], batch["doc_id"], pa.array(cut, pa.list_(pa.binary()))], ["block", "first_doc", "passages"]
+            [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(parts, pa.int32()), pa.array(cut, pa.list_(pa.binary()))],
+            ["first_doc", "part", "passages"],
         )
 
 
@@ -154,11 +165,14 @@ def _strip_block(documents: pd.DataFrame, passages: pd.DataFrame) -> pd.DataFram
 
     The automaton holds each passage as consecutive pieces of PIECE words: any
     window of a passage has a whole piece in it.  A piece that is found is
-    extended to both sides for as long as document and passage agree.
+    extended to both sides for as long as document and passage agree, unless all
+    windows around it are known to recur: texts of few distinct words have the
+    same pieces in very many places.
     """
     spelled: dict[bytes, str] = {}
     known: list[tuple[int, str]] = []  # first document and spelling of each passage
-    pieces: dict[str, list[tuple[int, int]]] = {}  # where each piece stands
+    pieces: dict[str, list[tuple[int, int]]] = {}  # where each piece stands, earliest documents first
+    passages = passages.sort_values("first_doc")
     for first_doc, texts in zip(passages["first_doc"], passages["passages"]):
         for text in texts:
             words = text.split()
@@ -178,14 +192,16 @@ def _strip_block(documents: pd.DataFrame, passages: pd.DataFrame) -> pd.DataFram
     for doc_id, text in documents[["doc_id", "text"]].drop_duplicates().itertuples(index=False):
         words = text.encode().split()
         spelling = "".join([spelled.get(w, unknown) for w in words])
-        covered = np.zeros(len(words) + 1, np.int64)
+        recurs = bytearray(max(0, len(words) - WINDOW + 1))  # by window: 1 if an earlier document has it
         reached: dict[tuple[int, int], int] = {}  # by passage and shift: how far it was followed
         for last, places in automaton.iter(spelling):
             end = last // LETTERS + 1
             for number, offset in places:
                 shift = end - PIECE - offset
                 first_doc, passage = known[number]
-                if first_doc >= doc_id or reached.get((number, shift), 0) >= end:
+                if first_doc >= doc_id or recurs.find(0, max(0, end - WINDOW), end - PIECE + 1) < 0:
+                    break
+                if reached.get((number, shift), 0) >= end:
                     continue
                 i, j = end * LETTERS, (offset + PIECE) * LETTERS
                 ahead = _agreement(
@@ -196,9 +212,12 @@ def _strip_block(documents: pd.DataFrame, passages: pd.DataFrame) -> pd.DataFram
                     lambda n: spelling[i - n * LETTERS : i] == passage[j - n * LETTERS : j], min(i, j) // LETTERS
                 )
                 reached[number, shift] = end + ahead
-                if back + ahead >= WINDOW:
-                    covered[end - back] += 1
-                    covered[end + ahead] -= 1
+                new = back + ahead - WINDOW + 1
+                if new > 0:
+                    recurs[end - back : end - back + new] = b"\1" * new
+        covered = np.zeros(len(words) + 1, np.int64)
+        covered[: len(recurs)] += np.frombuffer(recurs, np.uint8)
+        covered[len(covered) - len(recurs) :] -= np.frombuffer(recurs, np.uint8)
         gone = np.cumsum(covered[:-1]) > 0
         kept = [w for w, out in zip(words, gone.tolist()) if not out]
         rows.append((doc_id, _digest(words), len(words) - len(kept), _digest(kept), b" ".join(kept)))
@@ -255,11 +274,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     words = named.join(later, "doc_id", "left_semi").agg(F.sum("n_words")).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id"), F.lit(1 + words // BLOCK_WORDS)).alias("block")
     # The texts are joined under the same column names as below, so that Spark shuffles them once for both.
-    passages = (
-        repeats.groupBy(block, "first_doc").agg(F.collect_set(F.struct("place", "n")).alias("spans"))
-        .withColumnRenamed("first_doc", "doc_id").join(texts, "doc_id").select("block", "doc_id", "text", "spans")
-        .mapInArrow(_passages, "block long, first_doc long, passages array<binary>")
+    cut = (
+        repeats.groupBy("first_doc").agg(F.collect_set(F.struct("place", "n")).alias("spans"))
+        .withColumnRenamed("first_doc", "doc_id").join(texts, "doc_id").select("doc_id", "text", "spans")
+        .mapInArrow(_passages, "first_doc long, part int, passages array<binary>")
     )
+    parts = F.sequence(F.floor(F.col("place") / PART), F.floor((F.col("place") + F.col("n") - 1) / PART))
+    wanted = repeats.select(block, "first_doc", F.explode(parts.cast("array<int>")).alias("part")).distinct()
+    passages = wanted.join(cut, ["first_doc", "part"]).select("block", "first_doc", "passages")
     stripped = (
         texts.join(later, "doc_id", "left_semi").select(block, "doc_id", "text").groupBy("block")
         .cogroup(passages.groupBy("block"))
