@@ -127,6 +127,14 @@ def form_encode(c: Column | str) -> Column:
     return F.replace(F.replace(e, F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
 
 
+def _first_route(doc_type: Column | str, rules) -> tuple[Column, Column]:
+    """Endpoint and type parameter of the first rule that matches the notice type, else null."""
+    t = F.lower(_col(doc_type))
+    matched = [F.when(t.contains(needle), F.struct(F.lit(ep).alias("endpoint"), F.lit(typ).alias("p1"))) for needle, ep, typ in rules]
+    route = F.coalesce(*matched)
+    return route["endpoint"], route["p1"]
+
+
 def route_request(
     doc_type: Column | str,
     number: Column | str,
@@ -135,14 +143,8 @@ def route_request(
     rules=ROUTING_RULES,
 ) -> Column:
     """Notice API URL for a central-bank notice, by the first matching rule, else null."""
-    t = F.lower(_col(doc_type))
     number = _col(number)
-    endpoint = None
-    p1 = None
-    for needle, ep, typ in rules:
-        cond = t.contains(needle)
-        endpoint = F.when(cond, F.lit(ep)) if endpoint is None else endpoint.when(cond, F.lit(ep))
-        p1 = F.when(cond, F.lit(typ)) if p1 is None else p1.when(cond, F.lit(typ))
+    endpoint, p1 = _first_route(doc_type, rules)
     url = F.concat(
         F.lit(base_url.rstrip("/") + "/"), endpoint,
         F.lit("?p1="), form_encode(p1), F.lit("&p2="), form_encode(number),
@@ -150,6 +152,15 @@ def route_request(
     return F.when(is_central_bank(origin) & number.isNotNull(), url)
 
 
+# The page that shows a notice to readers; the notice API expects it as Referer.
+DEFAULT_NOTICE_PAGE = "https://www.bc.example/estabilidadefinanceira/exibenormativo"
+
+
+def notice_page(doc_type: Column | str, number: Column | str, page: str = DEFAULT_NOTICE_PAGE, rules=ROUTING_RULES) -> Column:
+    """The notice's own page, with type and number as they stand; null where no rule matches."""
+    return F.concat(F.lit(f"{page}?tipo="), _first_route(doc_type, rules)[1], F.lit("&numero="), _col(number))
+
+
 def argmax_label(scores: Column | str, labels) -> Column:
     """Class name at the first maximum of a score array (ties go to the earlier class).
 

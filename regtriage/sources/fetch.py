@@ -10,6 +10,7 @@ never repeats a request, and a task retried by Spark at worst repeats a GET.
 from __future__ import annotations
 
 import datetime as dt
+import string
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regtriage.functions import text as tx
+from regtriage.plans.assessments import assessments_of
 from regtriage.plans.fulltext import kept_notices, refetch_candidates, choose_responses
 from regtriage.sources.tables import LINK_RESPONSES_SCHEMA, stored_files
 from regtriage.workers import ship_package
 
-# A transport takes (url, timeout seconds) and returns (status, content type,
-# body bytes); it raises on a failed attempt.
+# A transport takes (url, timeout seconds, page that the request comes from or
+# None) and returns (status, content type, body bytes); it raises on a failed attempt.
 Transport = Callable[[str, float], tuple]
 
 FETCH_TIMEOUT = 20.0
@@ -47,15 +49,17 @@ class HttpError(Exception):
         self.status, self.content_type, self.body = status, content_type, body
 
 
-def http_transport(headers: dict | None = None, referer: Callable[[str], str] | None = None) -> Transport:
-    """GET with ``urllib``; error statuses raise ``HttpError`` with the response kept.
+def request_headers(headers: dict, referer: str | None) -> dict:
+    """The headers with the Referer, if any, in characters that a header may hold."""
+    return {**headers, "Referer": urllib.parse.quote(referer, safe=string.punctuation)} if referer else headers
 
-    ``referer`` gives the page that a requested address belongs to, for servers that ask for it.
-    """
+
+def http_transport(headers: dict | None = None) -> Transport:
+    """GET with ``urllib``; error statuses raise ``HttpError`` with the response kept."""
     hdrs = dict(headers or LINK_HEADERS)
 
-    def get(url: str, timeout: float):
-        req = urllib.request.Request(url, headers={**hdrs, "Referer": referer(url)} if referer else hdrs)
+    def get(url: str, timeout: float, referer: str | None):
+        req = urllib.request.Request(url, headers=request_headers(hdrs, referer))
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 return resp.status, resp.headers.get("Content-Type"), resp.read()
@@ -64,20 +68,15 @@ def http_transport(headers: dict | None = None, referer: Callable[[str], str] |
     return get
 
 
-def notice_page(url: str) -> str:
-    """The page of the notice that an API address asks for; the site's own pages send their requests from there."""
-    parts = urllib.parse.urlsplit(url)
-    asked = dict(urllib.parse.parse_qsl(parts.query))
-    query = urllib.parse.urlencode({"tipo": asked.get("p1", ""), "numero": asked.get("p2", "")})
-    return f"{parts.scheme}://{parts.netloc}/estabilidadefinanceira/exibenormativo?{query}"
-
-
 def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIMEOUT,
           num_partitions: int | None = None, attempt_col: str | None = None) -> DataFrame:
-    """One log row per requested ``(kind, url)``: status, content type, body, error, time, attempt."""
+    """One log row per requested ``(kind, url)``: status, content type, body, error, time, attempt.
+
+    Requests with a column ``referer`` are sent as coming from that page.
+    """
     ship_package(requests.sparkSession)
     n = num_partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    cols = ["kind", "url"] + ([attempt_col] if attempt_col else [])
+    cols = ["kind", "url"] + ([attempt_col] if attempt_col else []) + (["referer"] if "referer" in requests.columns else [])
     reqs = requests.select(*cols).repartition(n, "url")
 
     def run(batches):
@@ -86,7 +85,7 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIME
             for rec in pdf.to_dict("records"):
                 status = ctype = body = err = None
                 try:
-                    status, ctype, body = transport(rec["url"], timeout)
+                    status, ctype, body = transport(rec["url"], timeout, rec.get("referer"))
                 except HttpError as e:
                     status, ctype, body, err = e.status, e.content_type, e.body, str(e)
                 except Exception as e:
@@ -100,11 +99,23 @@ def fetch(requests: DataFrame, transport: Transport, timeout: float = FETCH_TIME
     return reqs.mapInPandas(run, LOG_SCHEMA)
 
 
-def api_requests(assessments: DataFrame, base_url: str = tx.DEFAULT_API_BASE) -> DataFrame:
-    """Distinct notice API URLs of the kept (best-rated per link) notices."""
-    kept = kept_notices(assessments, base_url)
-    return kept.where(F.col("api_url").isNotNull()).select(F.lit("api").alias("kind"),
-                                                           F.col("api_url").alias("url")).distinct()
+def plan_requests(assessments: DataFrame, base_url: str = tx.DEFAULT_API_BASE, page: str = tx.DEFAULT_NOTICE_PAGE) -> DataFrame:
+    """kind, url, referer, fallback, n_notices: every request that a full fetch of the kept notices may need.
+
+    'api' requests come first and name the notice's own page as referer.  The 'link'
+    of a notice with an API address is a ``fallback``, requested only if the API gives no text.
+    """
+    kept = kept_notices(assessments, base_url).select("link", "api_url", tx.notice_page("doc_type", "doc_number", page).alias("page"))
+    api = kept.where("api_url is not null").groupBy("api_url").agg(F.min("page").alias("referer"), F.count("*").alias("n_notices"))
+    api = api.select(F.lit("api").alias("kind"), F.col("api_url").alias("url"), "referer", F.lit(False).alias("fallback"), "n_notices")
+    links = kept.select(F.lit("link").alias("kind"), F.col("link").alias("url"), F.lit(None).cast("string").alias("referer"),
+                        F.col("api_url").isNotNull().alias("fallback"), F.lit(1).cast("long").alias("n_notices"))
+    return api.unionByName(links)
+
+
+def plan_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that fetching all notices of both workbooks may need."""
+    return plan_requests(assessments_of(spark, data_dir))
 
 
 def append_log(log: DataFrame, path: str, kind: str) -> None:
@@ -122,9 +133,9 @@ def fetch_notice_texts(spark: SparkSession, assessments: DataFrame, api_log: str
     Both logs are appended to; the link step reads the stored API log, so the
     API is never asked twice for the same run.
     """
-    api_transport = api_transport or http_transport(API_HEADERS, notice_page)
+    api_transport = api_transport or http_transport(API_HEADERS)
     link_transport = link_transport or http_transport(LINK_HEADERS)
-    append_log(fetch(api_requests(assessments), api_transport, timeout), api_log, "api")
+    append_log(fetch(plan_requests(assessments).where("kind = 'api'"), api_transport, timeout), api_log, "api")
     refetch_links(spark, assessments, api_log, link_log, link_transport, timeout)
 
 

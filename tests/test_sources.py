@@ -1,13 +1,15 @@
 import os
 import tempfile
+import urllib.parse
 import zipfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regtriage.plans import exports as X
 from regtriage.plans.assessments import assessments_of, subjects_of
-from regtriage.plans.fulltext import links_to_refetch
+from regtriage.plans.fulltext import kept_notices, links_to_refetch
 from regtriage.sources import csv_io
 from regtriage.sources import fetch as FE
 from regtriage.sources.tables import LINK_RESPONSES_SCHEMA, read_table
@@ -76,7 +78,7 @@ def make_transport():
     # Built inside a function so that Spark ships it by value to the Python workers.
     http_error = FE.HttpError
 
-    def transport(url, timeout):
+    def transport(url, timeout, referer):
         if url.endswith("/500"):
             raise http_error(503, "text/html", b"busy", "Service Unavailable")
         if "/conteudo/app/" in url:
@@ -111,6 +113,25 @@ def test_refetch_only_missing_links(spark, sf001):
     assert spark.read.schema(LINK_RESPONSES_SCHEMA).parquet(link_log).count() == before + n
 
 
-def test_api_requests_come_from_the_notices_page():
-    url = "https://api.bc.example/conteudo/app/normativos/exibenormativo?p1=Resolu%C3%A7%C3%A3o+BCB&p2=4.966"
-    assert FE.notice_page(url) == "https://api.bc.example/estabilidadefinanceira/exibenormativo?tipo=Resolu%C3%A7%C3%A3o+BCB&numero=4.966"
+def test_planned_requests(spark, sf001):
+    plan = FE.plan_requests_job(spark, sf001).collect()
+    kept = kept_notices(assessments_of(spark, sf001)).collect()
+    links = {r.url: r for r in plan if r.kind == "link"}
+    api = {r.url: r for r in plan if r.kind == "api"}
+    assert len(links) + len(api) == len(plan)
+    assert {(r.link, r.api_url is not None) for r in kept} == {(r.url, r.fallback) for r in links.values()}
+    assert Counter(r.api_url for r in kept if r.api_url) == {url: r.n_notices for url, r in api.items()}
+    for url, r in api.items():  # the page names the same type and number as the address, but unencoded
+        asked = dict(urllib.parse.parse_qsl(urllib.parse.urlsplit(url).query, keep_blank_values=True))
+        assert r.referer == f"https://www.bc.example/estabilidadefinanceira/exibenormativo?tipo={asked['p1']}&numero={asked['p2']}"
+        assert not r.fallback
+    assert all(r.referer is None and r.n_notices == 1 for r in links.values())
+
+
+def test_requests_name_the_page_they_come_from(spark):
+    requests = spark.createDataFrame([("api", "u1", "https://x.example/?tipo=Resolução&numero= 4"), ("link", "u2", None)],
+                                     "kind string, url string, referer string")
+    log = FE.fetch(requests, lambda url, timeout, referer: (200, referer, b""), num_partitions=1).collect()
+    assert {r.url: r.content_type for r in log} == {"u1": "https://x.example/?tipo=Resolução&numero= 4", "u2": None}
+    sent = FE.request_headers({"Accept": "*/*"}, "https://x.example/?tipo=Resolução&numero= 4")
+    assert sent == {"Accept": "*/*", "Referer": "https://x.example/?tipo=Resolu%C3%A7%C3%A3o&numero=%204"}
