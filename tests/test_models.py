@@ -172,3 +172,11 @@ def test_relevance_on_embeddings_of_the_caller(spark, sf001, tmp_path):
     assert all(r.embedding[1] == 1.0 for r in own.collect())
     with pytest.raises(ValueError, match="different lengths"):
         T.train_relevance_on_embeddings(spark, sf001, lambda text: F.array_repeat(F.lit(1.0), F.length(text) % 3))
+
+
+def test_hashed_words_read_the_text_once(spark):
+    texts = spark.createDataFrame([("Crédito rural e crédito",), ("",)], "text string")
+    vectors = texts.select(T.hashed_words(F.col("text")).alias("v"))
+    assert vectors._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    first, empty = (r.v for r in vectors.collect())
+    assert abs(sum(x * x for x in first) - 1) < 1e-9 and set(empty) == {0.0} and len(empty) == T.HASHED_WIDTH
