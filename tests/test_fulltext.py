@@ -170,3 +170,10 @@ def test_replies_above_the_size_of_a_variant(spark):
     rows = spark.range(2).select("id", F.when(F.col("id") == 0, F.concat(body, F.lit("}"))).otherwise(body).cast("binary").alias("body"))
     found = rows.select("id", ex.api_payload_html("body").alias("h")).select("id", (F.length("h") == size).alias("whole")).collect()
     assert {r.id: r.whole for r in found} == {0: True, 1: None}
+
+
+def test_page_markup_is_removed_once(spark):
+    pages = spark.createDataFrame([("<p>a&nbsp;&amp;\u2003b</p>\n<noscript>c</noscript> &#150; d \x96",), (None,)], "html string")
+    texts = pages.select(ex.page_text("html").alias("text"))
+    assert texts._jdf.queryExecution().optimizedPlan().toString().count("<noscript") == 1
+    assert [r.text for r in texts.collect()] == ["a & b \u2013 d \u2013", None]
