@@ -180,3 +180,13 @@ def test_hashed_words_read_the_text_once(spark):
     assert vectors._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
     first, empty = (r.v for r in vectors.collect())
     assert abs(sum(x * x for x in first) - 1) < 1e-9 and set(empty) == {0.0} and len(empty) == T.HASHED_WIDTH
+
+
+def test_network_reads_bounded_partitions(spark):
+    """Each partition that a fit keeps in memory has few enough rows for their dense copies."""
+    rows = spark.range(0, 600, 1, 1).selectExpr("id AS row_id", "double(id % 2) AS label_index", "array_repeat(double(id % 2), 98) AS x")
+    train = rows.withColumn("features", array_to_vector("x"))
+    stopping = md.EarlyStopping(md.mlp(98, (2,), 2, 5), "row_id", partition_bytes=80_000)  # 100 rows
+    assert max(len(part) for part in stopping.spread(train).rdd.glom().collect()) <= 110
+    assert md.EarlyStopping(stopping.network, "row_id").spread(train).rdd.getNumPartitions() == 1
+    assert stopping.fit(train).numFeatures == 98
