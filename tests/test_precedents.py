@@ -4,17 +4,23 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from regtriage.functions.text import clean_subject
+from regtriage.operators import similarity
 from regtriage.operators.similarity import most_similar
 from regtriage.plans.features import stored_subjects
 from regtriage.plans.precedents import answers_job, precedents_job
+from regtriage.sources.store import shared_dir
 from regtriage.sources.tables import read_table
 
 
-def test_search_equals_all_comparisons(spark):
+@pytest.mark.parametrize("block", [1_000_000, 90])
+def test_search_equals_all_comparisons(spark, monkeypatch, block):
+    monkeypatch.setattr(similarity, "QUERY_BLOCK", block, raising=False)
+    monkeypatch.setattr(similarity, "ROW_BLOCK", 2 * block, raising=False)
     draw = random.Random(8)
     terms = [f"t{k}" for k in range(60)]
 
@@ -33,6 +39,17 @@ def test_search_equals_all_comparisons(spark):
     assert most_similar(frames[0], frames[1].limit(0), 4).count() == 0
 
 
+def test_search_does_not_store_all_pairs(spark):
+    def stored():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before = stored()
+    queries = spark.range(1200).selectExpr("id AS query", "explode(array('de', 'para')) AS term", "sqrt(0.5D) AS weight")
+    found = most_similar(queries, queries.withColumnRenamed("query", "row"), 3).collect()
+    assert sorted((r.query, r.row) for r in found) == [(q, row) for q in range(1200) for row in range(3)]
+    assert stored() - before < 300_000
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_precedents_equal_all_comparisons(spark, request, which):
     data_dir = request.getfixturevalue(which)
