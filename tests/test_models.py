@@ -1,5 +1,6 @@
 """Laws of the model jobs on the sf0.01 tables (slower: each fits MLlib models)."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regtriage.operators import metrics as M
 from regtriage.operators import models as md
+from regtriage.operators import networks
 from regtriage.operators.ranking import seeded_key
 from regtriage.plans import splits as S
 from regtriage.plans import training as T
@@ -190,3 +192,22 @@ def test_network_reads_bounded_partitions(spark):
     assert max(len(part) for part in stopping.spread(train).rdd.glom().collect()) <= 110
     assert md.EarlyStopping(stopping.network, "row_id").spread(train).rdd.getNumPartitions() == 1
     assert stopping.fit(train).numFeatures == 98
+
+
+def test_network_on_sparse_vectors(spark):
+    """Above ``dense_bytes`` a fit reads only the entries of the vectors; its gradient is that of MLlib's log loss."""
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS row_id", "double(id % 2) AS label_index", "array(double(id % 2), double(id % 3), 0D) AS x")
+    train = rows.withColumn("features", array_to_vector("x")).persist()
+    network = md.mlp(3, (4,), 2, 16)
+    model, history = md.EarlyStopping(network, "row_id", every=8, dense_bytes=0).fit_with_history(train)
+    assert [done for done, _ in history] == [8, 16] and md.log_loss(model.transform(train)) < 0.1
+    packs = networks.packed(train, network)
+    weights = networks.first_weights(network)
+    loss, slope = networks.loss_and_gradient(packs, 400, [3, 4, 2], weights)
+    start = networks.fit(spark, network.copy().setMaxIter(0), packs)
+    assert abs(md.log_loss(start.transform(train)) - loss) < 1e-9
+    for k in (0, 7, 13, 20):
+        ahead = weights + 1e-4 * (np.arange(len(weights)) == k)
+        assert abs((networks.loss_and_gradient(packs, 400, [3, 4, 2], ahead)[0] - loss) / 1e-4 - slope[k]) < 1e-4
+    packs.unpersist()
+    train.unpersist()
