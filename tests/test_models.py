@@ -2,8 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier, NaiveBayes
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from regtriage.operators import metrics as M
@@ -211,3 +211,32 @@ def test_network_on_sparse_vectors(spark):
         assert abs((networks.loss_and_gradient(packs, 400, [3, 4, 2], ahead)[0] - loss) / 1e-4 - slope[k]) < 1e-4
     packs.unpersist()
     train.unpersist()
+
+
+def test_boosted_trees_equal_those_of_mllib(spark):
+    """With few distinct values, negative ones too, both trainers know the same splits."""
+    rows = spark.range(0, 800, 1, 4).selectExpr(
+        "id AS row_id", "double((id % 7 < 3) != (id % 11 = 2) OR id % 13 = 5) AS label_index",
+        "array(double(id % 7), double(id % 11) - 5, double(id % 13 = 5), double(id % 5)) AS x")
+    rows = rows.withColumn("features", array_to_vector("x")).persist()
+    known = GBTClassifier(labelCol="label_index", maxIter=12, maxDepth=4).fit(rows).transform(rows)
+    found = md.boosted_trees(12, depth=4).fit(rows).transform(rows)
+    for name in ("rawPrediction", "probability"):
+        pairs = known.select("row_id", vector_to_array(name).alias("a")).join(found.select("row_id", vector_to_array(name).alias("b")), "row_id").collect()
+        assert len(pairs) == 800 and max(abs(p.a[1] - p.b[1]) for p in pairs) < 1e-6
+    assert known.select("row_id", "prediction").exceptAll(found.select("row_id", "prediction")).isEmpty()
+    rows.unpersist()
+
+
+def test_boosted_trees_of_all_classes_share_their_jobs(spark):
+    rows = spark.range(0, 300, 1, 2).selectExpr("double(id % 3) AS label_index", "array(double(id % 3), double(id % 4)) AS x")
+    rows = rows.withColumn("features", array_to_vector("x")).persist()
+    jobs = []
+    for rounds in (1, 4):
+        spark.sparkContext.setJobGroup(f"boosted-{rounds}", "fit")
+        model = md.boosted_trees(rounds, depth=3, multiclass=True).fit(rows)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosted-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 3 * 3  # one for each level of a tree
+    assert model.transform(rows).where("prediction != label_index").isEmpty()
+    rows.unpersist()
